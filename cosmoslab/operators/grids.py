@@ -224,3 +224,54 @@ def merge_grids(cells: DataFrame, shape: str = "bins", value: str = "value") ->
     return (cells.groupBy(shape, "i", "j")
             .agg(F.sum(F.col(value).cast("double")).alias(value),
                  F.count(F.lit(1)).cast("int").alias("n_grids")))
+
+
+# Display limits of log counts used for the saved projection images.
+LOG_DISPLAY_MIN, LOG_DISPLAY_MAX = 5.0, 13.0
+PALETTE_LEVELS = 256
+
+
+def fixed_log_norm(value: Column, vmin: float = LOG_DISPLAY_MIN, vmax: float = LOG_DISPLAY_MAX) -> Column:
+    """``ln(1 + value)`` mapped linearly from ``[vmin, vmax]`` to ``[0, 1]`` and clamped."""
+    n = (F.log1p(value) - F.lit(vmin)) / F.lit(vmax - vmin)
+    return F.least(F.greatest(n, F.lit(0.0)), F.lit(1.0))
+
+
+def normalize_grid(cells: DataFrame, grid: str = "path", value: str = "value") -> DataFrame:
+    """Each cell mapped to [0, 1] three ways: fixed log limits, linear min-max, and
+    log min-max over the grid's positive values (non-positive cells NULL).
+
+    Per-grid statistics are one row per grid; they are broadcast back to the
+    cells, so a large grid is never gathered into one task.
+    """
+    v = F.col(value)
+    stats = cells.groupBy(grid).agg(
+        F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+        F.min(F.when(v > 0, v)).alias("_plo"), F.max(F.when(v > 0, v)).alias("_phi"))
+    j = cells.join(F.broadcast(stats), grid)
+    linear = F.when(F.col("_hi") != F.col("_lo"), (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    log = F.when((v > 0) & (F.col("_phi") != F.col("_plo")),
+                 (F.log10(v) - F.log10("_plo")) / (F.log10("_phi") - F.log10("_plo")))
+    return j.select(grid, "i", "j", fixed_log_norm(v).alias("fixed_norm"), linear.alias("linear_norm"),
+                    log.alias("log_norm"))
+
+
+def palette_level(norm: Column, levels: int = PALETTE_LEVELS) -> Column:
+    """Palette level of a value in [0, 1]: ``min(levels - 1, floor(norm * levels))``."""
+    return F.least(F.floor(norm * F.lit(levels)), F.lit(levels - 1)).cast("int")
+
+
+def colorize_grid(cells: DataFrame, palettes: DataFrame, grid: str = "path", value: str = "value",
+                  max_palette_rows: int = 1_000_000) -> DataFrame:
+    """Colour every cell through every palette: ``(grid, palette, i, j, level, r, g, b)``.
+
+    Most cells of a count grid are empty and share level 0, so a shuffle join
+    on the level would put them in one task. The palette table (256 levels per
+    palette) is broadcast instead, after checking its size; above the limit
+    the join is left to adaptive execution, which splits skewed partitions.
+    """
+    pal = palettes.select("palette", "level", "r", "g", "b").distinct()
+    n_rows = pal.limit(max_palette_rows + 1).count()
+    pal = F.broadcast(pal) if n_rows <= max_palette_rows else pal
+    lv = cells.select(grid, "i", "j", palette_level(fixed_log_norm(F.col(value))).alias("level"))
+    return lv.join(pal, "level").select(grid, "palette", "i", "j", "level", "r", "g", "b")
