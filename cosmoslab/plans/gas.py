@@ -11,9 +11,10 @@ from cosmoslab.operators.deliveries import current_cells, current_particles
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.tables import read_table, snapshot_header
 
-# Relative standard deviation of the distinct-count sketch: a 2 percent bound
-# is four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch's bucket count: relative standard error is
+# about 1.04 / 2^(k/2), 0.4 percent at k = 16, so a 2 percent bound is five
+# standard errors.
+DISTINCT_LG_K = 16
 # Quantile sketch accuracy: rank error about 1 / accuracy of the count.
 MEDIAN_ACCURACY = 10000
 
@@ -86,16 +87,18 @@ def surface_density_map(spark: SparkSession, root: str, bins: int = 600) -> Data
 
 
 def approx_distinct_particles(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct particles and gas cells delivered (HyperLogLog++ sketches).
+    """Estimated distinct particles and gas cells delivered (HyperLogLog sketches).
 
-    Each sketch is merged from per-partition partial sketches, so neither
-    table is shuffled by id.
+    Each partition builds a sketch of the ids it holds; sketches merge in the
+    final aggregate, so neither table is shuffled by id and the state is a few
+    tens of kilobytes whatever the number of rows.
     """
-    n_gas = (read_table(spark, root, "gas_cells")
-             .select(F.approx_count_distinct("cell_id", DISTINCT_RSD)).scalar())
+    def estimate(key: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(key, DISTINCT_LG_K)).cast("long")
+    n_gas = read_table(spark, root, "gas_cells").select(estimate("cell_id")).scalar()
     return (read_table(spark, root, "dm_particles")
-            .select(F.approx_count_distinct("particle_id", DISTINCT_RSD).cast("long").alias("n_particles"))
-            .select("n_particles", n_gas.cast("long").alias("n_cells")))
+            .select(estimate("particle_id").alias("n_particles"))
+            .select("n_particles", n_gas.alias("n_cells")))
 
 
 def approx_halo_temperature_median(spark: SparkSession, root: str) -> DataFrame:
