@@ -1,0 +1,92 @@
+"""Scan of per-file ``.npy`` coordinate arrays (N x 3 float64, cMpc/h).
+
+A Python data source: the driver lists the files and reads only their
+headers, then cuts every file into row ranges of ``rowsPerPartition`` rows.
+Each range is one input partition, read by an executor through a memory map
+and returned as Arrow batches, so one large file is spread over many tasks
+and no task holds more than its range. The files must be on a file system the
+executors can open by path.
+"""
+
+from __future__ import annotations
+
+import glob as globmod
+import re
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "path STRING, row BIGINT, x DOUBLE, y DOUBLE, z DOUBLE"
+DEFAULT_ROWS_PER_PARTITION = 1 << 22
+BATCH_ROWS = 1 << 16
+# File number in names such as snapshot-99.17.npy or snap_099.17.npy.
+FILE_NUMBER = r"\.([0-9]+)\.npy$"
+
+
+@dataclass
+class RowRange(InputPartition):
+    path: str
+    start: int
+    stop: int
+
+
+def _rows(path: str) -> int:
+    arr = np.load(path, mmap_mode="r")
+    if arr.ndim != 2 or arr.shape[1] != 3:
+        raise ValueError(f"{path}: expected an N x 3 array, found shape {arr.shape}")
+    return int(arr.shape[0])
+
+
+class NpyCoordinatesReader(DataSourceReader):
+    def __init__(self, options):
+        self.pattern = options["path"]
+        self.step = int(options.get("rowsPerPartition", DEFAULT_ROWS_PER_PARTITION))
+
+    def partitions(self):
+        parts = []
+        for path in sorted(globmod.glob(self.pattern)):
+            n = _rows(path)
+            parts += [RowRange(path, a, min(a + self.step, n)) for a in range(0, n, self.step)]
+        return parts or [RowRange("", 0, 0)]
+
+    def read(self, partition: RowRange):
+        if partition.stop <= partition.start:
+            return
+        arr = np.load(partition.path, mmap_mode="r")
+        for a in range(partition.start, partition.stop, BATCH_ROWS):
+            b = min(a + BATCH_ROWS, partition.stop)
+            block = np.asarray(arr[a:b], dtype=np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([partition.path] * (b - a)), pa.array(np.arange(a, b, dtype=np.int64)),
+                 pa.array(block[:, 0]), pa.array(block[:, 1]), pa.array(block[:, 2])],
+                names=["path", "row", "x", "y", "z"])
+
+
+class NpyCoordinates(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "npy_coordinates"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return NpyCoordinatesReader(self.options)
+
+
+def scan_npy(spark: SparkSession, pattern: str, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> DataFrame:
+    """``(file_id, row, x, y, z)`` of every array matched by the glob ``pattern``."""
+    spark.dataSource.register(NpyCoordinates)
+    df = (spark.read.format("npy_coordinates").option("path", pattern)
+          .option("rowsPerPartition", str(int(rows_per_partition))).load())
+    return df.select(F.regexp_extract("path", FILE_NUMBER, 1).try_cast("int").alias("file_id"),
+                     "row", "x", "y", "z")
+
+
+def file_number(path: str) -> int | None:
+    m = re.search(FILE_NUMBER, path)
+    return int(m.group(1)) if m else None
