@@ -61,6 +61,15 @@ def bin_index(v: Column | str, lo: Column | Number, hi: Column | Number, bins: i
 
     ``lo`` and ``hi`` may be literals or columns (per-file or per-grid ranges).
     """
+    return F.when(in_range(v, lo, hi), bin_of_in_range(v, lo, hi, bins))
+
+
+def bin_of_in_range(v: Column | str, lo: Column | Number, hi: Column | Number, bins: int) -> Column:
+    """Bin of a value already known to lie in ``[lo, hi]`` (filter with ``in_range`` first).
+
+    Grids filter rows on the cheap range test and then compute this, so the
+    filter never carries the bin arithmetic.
+    """
     v, lo_c, hi_c = _c(v), _c(lo), _c(hi)
     n = int(bins)
     step = (hi_c - lo_c) / F.lit(float(n))
@@ -70,7 +79,7 @@ def bin_index(v: Column | str, lo: Column | Number, hi: Column | Number, bins: i
     exact = (F.when(v < low_edge, guess - 1)
              .when((guess < n - 1) & (v >= high_edge), guess + 1)
              .otherwise(guess))
-    return F.when(in_range(v, lo_c, hi_c), exact.cast("int"))
+    return exact.cast("int")
 
 
 def auto_range(lo: Column, hi: Column) -> tuple[Column, Column]:

@@ -46,3 +46,16 @@ def current_particles(raw: DataFrame, columns: Sequence[str] | None = None) -> D
 def current_cells(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current row of every gas cell."""
     return latest_rows(raw, GAS_KEY, columns)
+
+
+def latest_rows_where(df: DataFrame, key: str, columns: Sequence[str], condition, ts: str = TS) -> DataFrame:
+    """Current rows that satisfy ``condition``, deduplicating only ids that could.
+
+    An id whose current row satisfies the condition has at least one row that
+    does, so the ids with such a row are a complete candidate set. The
+    condition on the raw rows reaches the Parquet scan; for a selective
+    condition (one halo) the candidate ids are few, and only their rows are
+    shuffled for the latest-row aggregate. The result is exact.
+    """
+    ids = df.where(condition).select(key).distinct()
+    return latest_rows(df.join(ids, key, "left_semi"), key, columns, ts).where(condition)

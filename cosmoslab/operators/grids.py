@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cosmoslab.functions.binning import Axis, auto_range, bin_index
+from cosmoslab.functions.binning import Axis, auto_range, bin_index, bin_of_in_range, in_range
 from cosmoslab.functions.units import finite
 from cosmoslab.operators.points import PLANE_AXES, PLANES, check_axis, slab_filter
 
@@ -25,9 +25,10 @@ BOX_MPC = Axis(0.0, 205.0, 500)
 
 def _binned(df: DataFrame, u: str, v: str, u_axis: Axis, v_axis: Axis,
             keep: Sequence[str | Column] = ()) -> DataFrame:
-    i = bin_index(F.col(u), u_axis.lo, u_axis.hi, u_axis.bins).alias("i")
-    j = bin_index(F.col(v), v_axis.lo, v_axis.hi, v_axis.bins).alias("j")
-    return df.select(*keep, i, j).where(F.col("i").isNotNull() & F.col("j").isNotNull())
+    inside = in_range(u, u_axis.lo, u_axis.hi) & in_range(v, v_axis.lo, v_axis.hi)
+    i = bin_of_in_range(F.col(u), u_axis.lo, u_axis.hi, u_axis.bins).alias("i")
+    j = bin_of_in_range(F.col(v), v_axis.lo, v_axis.hi, v_axis.bins).alias("j")
+    return df.where(inside).select(*keep, i, j)
 
 
 def histogram2d(df: DataFrame, u: str, v: str, u_axis: Axis, v_axis: Axis,
@@ -142,10 +143,12 @@ def histogram2d_auto(df: DataFrame, u: str, v: str, bins: int = 500) -> DataFram
     v_lo, v_hi = auto_range(F.col("_r.c"), F.col("_r.d"))
     ranged = clean.withColumn("_r", rng).select(
         u, v, u_lo.alias("u_min"), u_hi.alias("u_max"), v_lo.alias("v_min"), v_hi.alias("v_max"))
-    binned = ranged.select(bin_index(F.col(u), F.col("u_min"), F.col("u_max"), bins).alias("i"),
-                           bin_index(F.col(v), F.col("v_min"), F.col("v_max"), bins).alias("j"),
-                           "u_min", "u_max", "v_min", "v_max")
-    return (binned.where(F.col("i").isNotNull() & F.col("j").isNotNull())
+    inside = in_range(u, F.col("u_min"), F.col("u_max")) & in_range(v, F.col("v_min"), F.col("v_max"))
+    binned = ranged.where(inside).select(
+        bin_of_in_range(F.col(u), F.col("u_min"), F.col("u_max"), bins).alias("i"),
+        bin_of_in_range(F.col(v), F.col("v_min"), F.col("v_max"), bins).alias("j"),
+        "u_min", "u_max", "v_min", "v_max")
+    return (binned
             .groupBy("i", "j", "u_min", "u_max", "v_min", "v_max")
             .agg(F.count(F.lit(1)).alias("count"))
             .select("i", "j", "count", "u_min", "u_max", "v_min", "v_max"))
@@ -194,9 +197,11 @@ def stacked_histogram(points: DataFrame, bins: int = 500, axis: str = "z", lo: f
     clean = points.where(finite("x") & finite("y") & finite("z"))
     in_slab = slab_filter(clean, axis, lo, hi, closed).select(key, u, v)
     joined = in_slab.join(_per_file_ranges(in_slab, (u, v), key), key)
-    return (joined.select(bin_index(F.col(u), F.col(f"_{u}_lo"), F.col(f"_{u}_hi"), bins).alias("i"),
-                          bin_index(F.col(v), F.col(f"_{v}_lo"), F.col(f"_{v}_hi"), bins).alias("j"))
-            .where(F.col("i").isNotNull() & F.col("j").isNotNull())
+    inside = (in_range(u, F.col(f"_{u}_lo"), F.col(f"_{u}_hi"))
+              & in_range(v, F.col(f"_{v}_lo"), F.col(f"_{v}_hi")))
+    return (joined.where(inside)
+            .select(bin_of_in_range(F.col(u), F.col(f"_{u}_lo"), F.col(f"_{u}_hi"), bins).alias("i"),
+                    bin_of_in_range(F.col(v), F.col(f"_{v}_lo"), F.col(f"_{v}_hi"), bins).alias("j"))
             .groupBy("i", "j").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosmoslab.functions.binning import auto_range, bin_index
+from cosmoslab.functions.binning import auto_range, bin_of_in_range, in_range
 from cosmoslab.functions.units import finite
 
 
@@ -25,8 +25,9 @@ def histogram1d(values: DataFrame, col: str, bins: int) -> DataFrame:
     clean = values.where(finite(col)).select(F.col(col).cast("double").alias("v"))
     rng = clean.select(F.struct(F.min("v").alias("a"), F.max("v").alias("b")).alias("r")).scalar()
     lo, hi = auto_range(F.col("_r.a"), F.col("_r.b"))
-    counts = (clean.withColumn("_r", rng).select(bin_index(F.col("v"), lo, hi, bins).alias("bin"))
-              .where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
+    counts = (clean.withColumn("_r", rng).where(in_range("v", lo, hi))
+              .select(bin_of_in_range(F.col("v"), lo, hi, bins).alias("bin"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     spark: SparkSession = values.sparkSession
     step = (hi - lo) / F.lit(float(bins))
     all_bins = (spark.range(bins).select(F.col("id").cast("int").alias("bin")).withColumn("_r", rng)

@@ -17,7 +17,7 @@ from cosmoslab.functions.units import HUBBLE
 from cosmoslab.operators import catalogs as cat
 from cosmoslab.operators import histograms as hist
 from cosmoslab.operators import trees
-from cosmoslab.operators.deliveries import current_cells
+from cosmoslab.operators.deliveries import latest_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.tables import read_table, snapshot_header
 
@@ -101,8 +101,9 @@ def catalog_counts(spark: SparkSession, root: str, halo: int = 0) -> DataFrame:
     Four global counts computed as scalar subqueries of one single-row select.
     """
     halos, subs = _cats(spark, root)
-    cells = current_cells(read_table(spark, root, "gas_cells"), ["halo_id"])
-    n_gas = cells.where(F.col("halo_id") == F.lit(int(halo))).select(F.count(F.lit(1))).scalar()
+    cells = latest_rows_where(read_table(spark, root, "gas_cells"), "cell_id", ["halo_id"],
+                              F.col("halo_id") == F.lit(int(halo)))
+    n_gas = cells.select(F.count(F.lit(1))).scalar()
     return (halos.select(F.count(F.lit(1)).alias("n_halos"),
                          F.count_if(F.col("first_sub") != -1).alias("n_centrals"))
             .select(subs.select(F.count(F.lit(1))).scalar().alias("n_subhalos"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.operators import gas as G
-from cosmoslab.operators.deliveries import current_cells, current_particles
+from cosmoslab.operators.deliveries import current_cells, current_particles, latest_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.tables import read_table, snapshot_header
 
@@ -23,6 +23,18 @@ def cells(spark: SparkSession, root: str, cols=G.GAS_FIELDS) -> DataFrame:
     return current_cells(read_table(spark, root, "gas_cells"), list(cols))
 
 
+def halo_cells(spark: SparkSession, root: str, halo: int, cols=G.GAS_FIELDS) -> DataFrame:
+    """Current gas cells of one halo, deduplicating only cells ever delivered in it."""
+    return latest_rows_where(read_table(spark, root, "gas_cells"), "cell_id", list(cols),
+                             F.col("halo_id") == F.lit(int(halo)))
+
+
+def halo_particles(spark: SparkSession, root: str, halo: int, cols) -> DataFrame:
+    """Current dark-matter particles of one halo, deduplicating only candidates."""
+    return latest_rows_where(read_table(spark, root, "dm_particles"), "particle_id", list(cols),
+                             F.col("halo_id") == F.lit(int(halo)))
+
+
 def gas_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Each current gas cell's temperature as log10 kelvin."""
     return G.with_temperature(cells(spark, root, ["internal_energy", "electron_abundance"])).select(
@@ -31,20 +43,20 @@ def gas_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def halo_members(spark: SparkSession, root: str, halo: int = 0) -> DataFrame:
     """Current dark-matter particles and gas cells of one halo, with raw positions."""
-    dm = current_particles(read_table(spark, root, "dm_particles"), ["halo_id", "x", "y", "z"])
-    return G.halo_members(dm, cells(spark, root, ["halo_id", "x", "y", "z"]), halo)
+    dm = halo_particles(spark, root, halo, ["halo_id", "x", "y", "z"])
+    return G.halo_members(dm, halo_cells(spark, root, halo, ["halo_id", "x", "y", "z"]), halo)
 
 
 def recenter_on_halo(spark: SparkSession, root: str, halo: int = 0) -> DataFrame:
     """Gas member offsets from the halo centre, without wrap-around."""
-    c = cells(spark, root, ["halo_id", "x", "y", "z"])
+    c = halo_cells(spark, root, halo, ["halo_id", "x", "y", "z"])
     return G.recenter(c, read_table(spark, root, "halos"), halo).select("cell_id", "dx", "dy", "dz")
 
 
 def recenter_on_halo_periodic(spark: SparkSession, root: str, halo: int = 0) -> DataFrame:
     """Gas member offsets from the halo centre, wrapped into the periodic box."""
     box = snapshot_header(spark, root).box_size
-    c = cells(spark, root, ["halo_id", "x", "y", "z"])
+    c = halo_cells(spark, root, halo, ["halo_id", "x", "y", "z"])
     return G.recenter(c, read_table(spark, root, "halos"), halo, box).select("cell_id", "dx", "dy", "dz")
 
 
@@ -62,14 +74,14 @@ def halo_particle_counts(spark: SparkSession, root: str) -> DataFrame:
 def halo_temperature_map(spark: SparkSession, root: str, halo: int = 0, half_width: float = 500.0,
                          bins: int = 300) -> DataFrame:
     """Mean log temperature of a halo's gas on pixels around its centre."""
-    c = G.with_temperature(cells(spark, root))
+    c = G.with_temperature(halo_cells(spark, root, halo))
     rec = G.recenter(c, read_table(spark, root, "halos"), halo)
     return G.temperature_map(rec, half_width, bins)
 
 
 def halo_temperature_histogram(spark: SparkSession, root: str, halo: int = 0, bins: int = 50) -> DataFrame:
     """Histogram of a halo's gas log temperatures in equal bins."""
-    c = G.with_temperature(cells(spark, root)).where(F.col("halo_id") == F.lit(int(halo)))
+    c = G.with_temperature(halo_cells(spark, root, halo))
     return G.temperature_histogram(c, bins)
 
 

@@ -80,9 +80,31 @@ def require_columns(df: DataFrame, required: dict[str, str], table: str = "input
     return df
 
 
+# Table DataFrames and header rows already read in a session, by path. Listing
+# files and reading Parquet footers happens on the driver for every read; jobs
+# over the same snapshot reuse one DataFrame per table instead.
+_TABLES: dict[tuple[int, str], DataFrame] = {}
+_HEADERS: dict[tuple[int, str, int], Row] = {}
+
+
+def forget_tables() -> None:
+    """Drop remembered tables and headers (after the tables under a root change)."""
+    _TABLES.clear()
+    _HEADERS.clear()
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` under ``root``, checking its schema when it is a known table."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read table ``name`` under ``root``, checking its schema when it is a known table.
+
+    The DataFrame is remembered for the session, so later jobs skip the file
+    listing; call ``forget_tables`` when the files under ``root`` change.
+    """
+    path = table_path(root, name)
+    key = (id(spark), path)
+    df = _TABLES.get(key)
+    if df is None:
+        df = spark.read.parquet(path)
+        _TABLES[key] = df
     if check and name in SCHEMAS:
         require_columns(df, SCHEMAS[name], name)
     return df
@@ -94,8 +116,11 @@ def snapshot_header(spark: SparkSession, root: str, snap: int = DEFAULT_SNAP) ->
     The header table holds one row per snapshot, so this brings back a single
     row of scalars that the jobs use as literals.
     """
-    rows = (read_table(spark, root, "snap_headers")
-            .where(F.col("snap") == F.lit(snap)).limit(1).collect())
-    if not rows:
-        raise ValueError(f"snapshot {snap} has no header")
-    return rows[0]
+    key = (id(spark), root.rstrip("/"), int(snap))
+    if key not in _HEADERS:
+        rows = (read_table(spark, root, "snap_headers")
+                .where(F.col("snap") == F.lit(snap)).limit(1).collect())
+        if not rows:
+            raise ValueError(f"snapshot {snap} has no header")
+        _HEADERS[key] = rows[0]
+    return _HEADERS[key]
