@@ -81,7 +81,10 @@ def merger_pairs(nodes: DataFrame, snap: int = ROOT_SNAP) -> DataFrame:
                                                      F.col("node_id").alias("desc_node_id"))
     links = nodes.select(F.col("node_id").alias("desc_node_id"), F.col("first_prog").alias("first_prog_id"))
     descs = branch.join(links, "desc_node_id").where(F.col("first_prog_id") != NONE)
-    progs = nodes.select(F.col("descendant").alias("desc_node_id"), F.col("node_id").alias("sibling_id"))
+    # Roots have no descendant (-1); dropping them keeps that key from
+    # gathering every root into one task.
+    progs = (nodes.where(F.col("descendant") != NONE)
+             .select(F.col("descendant").alias("desc_node_id"), F.col("node_id").alias("sibling_id")))
     pairs = descs.join(progs, "desc_node_id").where(F.col("sibling_id") != F.col("first_prog_id"))
     peaks = _peaks(nodes)
     pf = peaks.select(F.col("node_id").alias("first_prog_id"), "snap", F.col("peak_star_mass").alias("peak_first"))

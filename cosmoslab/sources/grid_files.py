@@ -40,6 +40,11 @@ def parse_grid_texts(texts: DataFrame, path: str = "path", content: str = "conte
         F.regexp_extract(path, GRID_NAME, 4).try_cast("int").alias("bins"),
         lines.alias("_lines"))
     per_line = named.select("path", "axis", "lo", "hi", "bins", F.posexplode("_lines").alias("i", "_line"))
+    # A grid text arrives as one row; spreading its lines over tasks lets many
+    # tasks split numbers instead of one task per file.
+    spark = texts.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_line = per_line.repartition(n_tasks)
     per_value = per_line.select("path", "axis", "lo", "hi", "bins", "i",
                                 F.posexplode(F.split("_line", ",", -1)).alias("j", "_tok"))
     return (per_value.where(F.trim("_tok") != "")
