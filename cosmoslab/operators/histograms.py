@@ -65,9 +65,11 @@ def running_bins(values: DataFrame, col: str, bin_size: float,
     k = (F.when(F.col("v") < lo + guess * delta, guess - 1)
          .when((guess < n_checked - 2) & (F.col("v") >= lo + (guess + 1) * delta), guess + 1)
          .otherwise(guess))
-    bin_col = (F.when(F.col("v") == hi, n_checked - 1)
-               .when((F.col("v") >= lo) & (F.col("v") < hi), k))
-    return ranged.select(bin_col.cast("int").alias("bin"), "v", *keep).where(F.col("bin").isNotNull())
+    bin_col = F.when(F.col("v") == hi, n_checked - 1).otherwise(k)
+    # Values below the minimum (zeros, which the minimum ignores) have no bin;
+    # the cheap range test is applied before the bin arithmetic.
+    return (ranged.where((F.col("v") >= lo) & (F.col("v") <= hi))
+            .select(bin_col.cast("int").alias("bin"), "v", *keep))
 
 
 def running_histogram(values: DataFrame, col: str, bin_size: float) -> DataFrame:
