@@ -162,6 +162,12 @@ def galaxy_property_table(spark: SparkSession, root: str) -> DataFrame:
                     "gas_fraction", "n_mergers"))
 
 
+def save_galaxy_property_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the galaxy table (Parquet) and return it as read back."""
+    galaxy_property_table(spark, root).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 H = q.dbl(HUBBLE)
@@ -273,3 +279,16 @@ HALO_MASS_FUNCTION_SQL = (
     "FROM m WHERE log_m IS NOT NULL) "
     f"SELECT bin, bin * {q.dbl(HMF_BIN_DEX)} AS bin_lo, count(*) AS count, count(*) / ((SELECT power(box_size / 1000.0, 3) "
     f"FROM snap_headers WHERE snap = 99) * {q.dbl(HMF_BIN_DEX)}) AS phi FROM b GROUP BY bin")
+
+
+def _galaxy_property_table_sql() -> str:
+    from cosmoslab.plans.trees import COUNT_MERGERS_SQL
+    return (
+        f"WITH mc AS ({COUNT_MERGERS_SQL}), memb AS ({INGEST_CATALOGS_SQL}), gf AS ({GAS_FRACTION_SQL}) "
+        f"SELECT s.subhalo_id, s.halo_id, {STAR_MSUN} AS star_mass_msun, {SSFR_EXPR} AS ssfr, "
+        f"{QUENCHED_EXPR} AS quenched, coalesce(memb.is_central, false) AS is_central, gf.gas_fraction, "
+        "mc.n_mergers FROM subhalos s LEFT JOIN memb ON memb.subhalo_id = s.subhalo_id "
+        "LEFT JOIN gf ON gf.subhalo_id = s.subhalo_id LEFT JOIN mc ON mc.root_subhalo_id = s.subhalo_id")
+
+
+GALAXY_PROPERTY_TABLE_SQL = _galaxy_property_table_sql()

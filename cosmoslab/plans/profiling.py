@@ -151,3 +151,22 @@ SELECT_FILES_SQL = (
     f"SELECT file_id, path, n_bytes, modified_at FROM ({LATEST_LISTING_SQL}) WHERE file_id >= 0 AND file_id < 600")
 
 SELECT_SNAPSHOT_SQL = "SELECT * FROM snap_headers ORDER BY abs(redshift - 0.0), snap LIMIT 1"
+
+
+def save_file_extents_report(spark: SparkSession, root: str, out_dir: str, snap: int = DEFAULT_SNAP) -> DataFrame:
+    """Write the extents report as one tab-separated file with a header, ordered by file id.
+
+    The report has one row per expected file, so it is small enough for one
+    writer; the global sort keeps file order inside that file.
+    """
+    report = file_extents_report(spark, root, snap)
+    (report.orderBy("file_id").coalesce(1).write.mode("overwrite")
+     .option("sep", "\t").option("header", True).csv(out_dir))
+    return report
+
+
+def save_quarantine_list(spark: SparkSession, root: str, out_dir: str, snap: int = DEFAULT_SNAP) -> DataFrame:
+    """Write the files whose status is not ``ok`` (inputs are left untouched)."""
+    status = snapshot_file_status(spark, root, snap)
+    status.where(F.col("status") != "ok").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -228,3 +228,13 @@ SCALE_COORDINATES_SQL = (
 
 SLAB_FILTER_SQL = (
     f"SELECT * FROM ({SCALE_COORDINATES_SQL}) WHERE z >= 0.0 AND z < 10.0")
+
+
+def save_sampled_slab_projection(spark: SparkSession, root: str, out_dir: str, k: int = 100, seed: int = 7,
+                                 axis: str = "z", lo: float = 0.0, hi: float = 10.0) -> DataFrame:
+    """Write the preview grid and the drawn file ids next to it (``grid/`` and ``drawn_files/``)."""
+    draw_files(read_table(spark, root, "snap_files"), k, seed).write.mode("overwrite").parquet(f"{out_dir}/drawn_files")
+    drawn = F.broadcast(spark.read.parquet(f"{out_dir}/drawn_files"))
+    pts = scaled_particles(spark, root, extra=["file_id"]).join(drawn, "file_id", "left_semi")
+    grids.slab_projection(pts, axis, lo, hi).select("i", "j", "count").write.mode("overwrite").parquet(f"{out_dir}/grid")
+    return spark.read.parquet(f"{out_dir}/grid")

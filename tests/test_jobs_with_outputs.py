@@ -179,3 +179,25 @@ def test_plans_stay_in_the_jvm_and_sweeps_scan_once(spark):
     from cosmoslab.operators.points import raw_slab_prefilter
     q = clean.where(raw_slab_prefilter(F.col("z"), 0.0, 10.0))
     assert "PushedFilters: [IsNotNull(z), GreaterThanOrEqual(z" in q._jdf.queryExecution().executedPlan().toString()
+
+
+def test_extents_report_is_one_ordered_tsv_with_header(spark):
+    from cosmoslab.plans import profiling
+    root, out = data_dir("sf0.001"), scratch() + "/report"
+    report = profiling.save_file_extents_report(spark, root, out).toPandas().sort_values("file_id")
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    text = pd.read_csv(os.path.join(out, files[0]), sep="\t")
+    assert list(text.columns) == list(report.columns)
+    assert list(text.file_id) == sorted(text.file_id) == list(report.file_id)
+    assert text.len.isna().sum() == report.len.isna().sum()
+
+
+def test_quarantine_list_and_sampled_grid_record_their_inputs(spark):
+    from cosmoslab.plans import profiling
+    root, out = data_dir("sf0.01"), scratch()
+    q = profiling.save_quarantine_list(spark, root, out + "/quarantine").toPandas()
+    assert len(q) and (q.status != "ok").all()
+    grid = projections.save_sampled_slab_projection(spark, root, out + "/sample", k=2, seed=3)
+    drawn = spark.read.parquet(out + "/sample/drawn_files").count()
+    assert drawn == 2 and grid.count() > 0

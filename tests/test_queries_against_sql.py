@@ -37,6 +37,7 @@ JOBS = [
     ("stellar_mass_function", catalogs.stellar_mass_function, catalogs.STELLAR_MASS_FUNCTION_SQL),
     ("quenched_fraction_by_mass", catalogs.quenched_fraction_by_mass, catalogs.QUENCHED_FRACTION_BY_MASS_SQL),
     ("halo_mass_function", catalogs.halo_mass_function, catalogs.HALO_MASS_FUNCTION_SQL),
+    ("galaxy_property_table", catalogs.galaxy_property_table, catalogs.GALAXY_PROPERTY_TABLE_SQL),
     ("main_branch_history", trees.main_branch_history, trees.MAIN_BRANCH_HISTORY_SQL),
     ("peak_past_mass", trees.peak_past_mass, trees.PEAK_PAST_MASS_SQL),
     ("merger_pairs", trees.merger_pairs, trees.MERGER_PAIRS_SQL),
