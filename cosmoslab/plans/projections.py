@@ -133,6 +133,21 @@ def sampled_slab_projection(spark: SparkSession, root: str, k: int = 100, seed:
     return grids.slab_projection(pts, axis, lo, hi).select("i", "j", "count")
 
 
+def slab_projection_from_clean(spark: SparkSession, clean_dir: str, axis: str = "z", lo: float = 0.0,
+                               hi: float = 10.0, bins: int = 500) -> DataFrame:
+    """Flagship grid over an ingested clean table (one current row per particle).
+
+    No deduplication is needed, and a slightly wider filter in raw units sits
+    beside the exact scaled test: it reaches the Parquet scan, so files and row
+    groups whose z range misses the slab are skipped. Ingest drops positions
+    outside ``[0, L)``, so a particle lying exactly on the box's upper face
+    (counted by the closed last bin over raw deliveries) is not counted here.
+    """
+    clean = spark.read.parquet(clean_dir).select("particle_id", "x", "y", "z")
+    near = clean.where(points.raw_slab_prefilter(F.col(axis), lo, hi))
+    return grids.slab_projection(points.scale_coordinates(near), axis, lo, hi, Axis(0.0, 205.0, bins))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CURRENT_DM = q.latest("dm_particles", "particle_id")

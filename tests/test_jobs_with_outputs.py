@@ -201,3 +201,12 @@ def test_quarantine_list_and_sampled_grid_record_their_inputs(spark):
     grid = projections.save_sampled_slab_projection(spark, root, out + "/sample", k=2, seed=3)
     drawn = spark.read.parquet(out + "/sample/drawn_files").count()
     assert drawn == 2 and grid.count() > 0
+
+
+def test_projection_from_the_clean_table_equals_the_flagship(spark):
+    root, out = data_dir("sf0.001"), scratch()
+    ingest.run_ingest_dm_particles(spark, root, out)
+    got = projections.slab_projection_from_clean(spark, out + "/status=clean")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(z" in plan
+    assert_frames_match(got.toPandas(), projections.slab_projection(spark, root).toPandas())
