@@ -43,13 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named in ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach. Only when the setting is
-    unset (a local session, as in tests) does this create a fresh folder of its
-    own and record it in the session, so later calls agree.
+    unset in a local session (as in tests) does this create a fresh folder of
+    its own and record it in the session, so later calls agree. A cluster
+    session without the setting is an error: a folder on the driver's disk is
+    not reachable from executors and does not survive losing the machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         spark.sparkContext.setCheckpointDir(value)
         return value
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3) "
+                         "that every executor can reach")
     value = tempfile.mkdtemp(prefix="cosmoslab-ckpt-")
     spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)

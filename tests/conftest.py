@@ -8,7 +8,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cosmoslab.session import build_session  # noqa: E402
+from cosmoslab.session import build_session
 
 TABLES = ["dm_particles", "gas_cells", "halos", "subhalos", "tree_nodes", "snap_files",
           "snap_headers", "grid_texts", "palettes"]
