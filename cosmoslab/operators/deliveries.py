@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DM_KEY = "particle_id"
@@ -48,14 +48,33 @@ def current_cells(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return latest_rows(raw, GAS_KEY, columns)
 
 
-def latest_rows_where(df: DataFrame, key: str, columns: Sequence[str], condition, ts: str = TS) -> DataFrame:
-    """Current rows that satisfy ``condition``, deduplicating only ids that could.
-
-    An id whose current row satisfies the condition has at least one row that
-    does, so the ids with such a row are a complete candidate set. The
-    condition on the raw rows reaches the Parquet scan; for a selective
-    condition (one halo) the candidate ids are few, and only their rows are
-    shuffled for the latest-row aggregate. The result is exact.
+def latest_rows_where(df: DataFrame, key: str, columns: Sequence[str], condition: Column,
+                      ts: str = TS) -> DataFrame:
+    """Current rows that satisfy ``condition`` (a test of the row's own values).
+
+    Two phases keep the one full shuffle narrow. The latest ``ts`` of every id
+    is a hash aggregate over ``(key, ts)`` alone: 16 bytes a row, with copies
+    and re-deliveries collapsed map-side before the shuffle. The rows that
+    satisfy the condition are the candidates: a current row that satisfies it
+    is among them, and a candidate is current exactly when its ``ts`` is its
+    id's latest. Candidates join the latest times on the id only, so the join
+    reuses the aggregate's hash partitioning and only candidate rows cross the
+    network; copies of one current row then collapse in a grouping on that
+    same partitioning. The condition on raw columns reaches the Parquet scan.
+    The result is exact, and the wide columns of rows that fail the condition
+    are never shuffled (a slab keeps a few percent of the rows, one halo
+    fewer still).
     """
-    ids = df.where(condition).select(key).distinct()
-    return latest_rows(df.join(ids, key, "left_semi"), key, columns, ts).where(condition)
+    columns = [c for c in columns if c not in (key, ts)]
+    latest = df.select(key, ts).groupBy(key).agg(F.max(ts).alias("_latest"))
+    candidates = df.where(condition).select(key, ts, *columns)
+    # ``>=`` against the maximum means equality; unlike ``==`` it does not
+    # become a second join key, which would break the reuse of the id
+    # partitioning and re-shuffle every id.
+    current = (candidates.join(latest, key)
+               .where(F.col(ts) >= F.col("_latest"))
+               .drop("_latest"))
+    # Rows equal in id and ts are copies, so any one of them is the row.
+    return (current.groupBy(key)
+            .agg(*[F.first(c).alias(c) for c in columns], F.max(ts).alias(ts))
+            .select(key, *columns, ts))

@@ -6,7 +6,9 @@ Only the id, ``written_at`` and the coordinates a job needs are read.
 
 At scale the latest-row aggregate is the one full shuffle of a job (it
 carries 40 bytes per particle, less after map-side collapsing of copies); the
-grid aggregate after it shuffles partial cell counts only. A production
+grid aggregate after it shuffles partial cell counts only. Slab jobs shuffle
+less: the latest delivery time of every particle (16 bytes a row) plus the
+rows of the slab, which the Parquet scan already narrows. A production
 pipeline runs ``ingest_dm_particles`` once and points these operators at the
 clean table, where the slab filter reaches the Parquet scan.
 """
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from cosmoslab.functions.binning import Axis
 from cosmoslab.functions.quantize import to_half, to_int32
 from cosmoslab.operators import grids, points
-from cosmoslab.operators.deliveries import current_particles
+from cosmoslab.functions.units import to_mpc
+from cosmoslab.operators.deliveries import DM_KEY, current_particles, latest_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.listing import sample_files as draw_files
 from cosmoslab.sources.tables import read_table
@@ -37,11 +40,28 @@ def scaled_particles(spark: SparkSession, root: str, cols: Sequence[str] = ("x",
     return points.scale_coordinates(cur, cols)
 
 
+def slab_particles(spark: SparkSession, root: str, axis: str = "z", lo: float = 0.0, hi: float = 10.0,
+                   closed: str = "left", extra: Sequence[str] = ()) -> DataFrame:
+    """Current particles whose scaled coordinate on ``axis`` lies in the slab,
+    with positions in cMpc/h: ``(particle_id, extra..., x, y, z)``.
+
+    The slab test runs on the raw rows before deduplication (see
+    ``latest_rows_where``): only the ids and delivery times of all rows are
+    shuffled, plus the slab's candidate rows. A wider test in raw ckpc/h on
+    the bare column reaches the Parquet scan, so row groups whose range on
+    ``axis`` misses the slab are skipped; the exact test is on ``c * 0.001``.
+    """
+    c = F.col(points.check_axis(axis))
+    in_slab = points.raw_slab_prefilter(c, lo, hi) & points.slab_condition(to_mpc(c), lo, hi, closed)
+    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], in_slab)
+    return points.scale_coordinates(cur, ("x", "y", "z")).select(DM_KEY, *extra, "x", "y", "z")
+
+
 def slab_projection(spark: SparkSession, root: str, axis: str = "z", lo: float = 0.0,
                     hi: float = 10.0, bins: int = 500) -> DataFrame:
     """Flagship: particles of the slab ``lo <= c < hi`` (cMpc/h) counted on a
     ``bins`` x ``bins`` grid over [0, 205] of the other two axes."""
-    pts = scaled_particles(spark, root)
+    pts = slab_particles(spark, root, axis, lo, hi)
     return grids.slab_projection(pts, axis, lo, hi, Axis(0.0, 205.0, bins))
 
 
@@ -69,7 +89,7 @@ def per_file_projections(spark: SparkSession, root: str, bins: int = 500) -> Dat
 def stacked_histogram(spark: SparkSession, root: str, bins: int = 500, lo: float = 100.0,
                       hi: float = 105.0) -> DataFrame:
     """Legacy per-file-range grid of the closed slab ``lo <= z <= hi`` (cMpc/h)."""
-    pts = scaled_particles(spark, root, extra=["file_id"])
+    pts = slab_particles(spark, root, "z", lo, hi, "both", extra=["file_id"])
     return grids.stacked_histogram(pts, bins, "z", lo, hi, "both")
 
 
@@ -83,7 +103,7 @@ def slab_sweep(spark: SparkSession, root: str, axis: str = "z", start: float = 0
 def resolution_sweep(spark: SparkSession, root: str, bins: Sequence[int] = (250, 125, 100, 50),
                      lo: float = 100.0, hi: float = 105.0) -> DataFrame:
     """The closed slab ``lo <= z <= hi`` at several resolutions, in one pass."""
-    pts = scaled_particles(spark, root)
+    pts = slab_particles(spark, root, "z", lo, hi, "both")
     return grids.resolution_sweep(pts, bins, "z", lo, hi, "both")
 
 
@@ -109,8 +129,7 @@ def scale_coordinates(spark: SparkSession, root: str) -> DataFrame:
 def slab_filter(spark: SparkSession, root: str, axis: str = "z", lo: float = 0.0,
                 hi: float = 10.0, closed: str = "left") -> DataFrame:
     """Particles whose scaled coordinate on ``axis`` lies in the slab."""
-    pts = scaled_particles(spark, root)
-    return points.slab_filter(pts, axis, lo, hi, closed).select("particle_id", "x", "y", "z")
+    return slab_particles(spark, root, axis, lo, hi, closed)
 
 
 def quantize_coordinates(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +148,7 @@ def sampled_slab_projection(spark: SparkSession, root: str, k: int = 100, seed:
     semi-join on the particles' current file.
     """
     drawn = F.broadcast(draw_files(read_table(spark, root, "snap_files"), k, seed))
-    pts = scaled_particles(spark, root, extra=["file_id"]).join(drawn, "file_id", "left_semi")
+    pts = slab_particles(spark, root, axis, lo, hi, extra=["file_id"]).join(drawn, "file_id", "left_semi")
     return grids.slab_projection(pts, axis, lo, hi).select("i", "j", "count")
 
 
@@ -250,6 +269,6 @@ def save_sampled_slab_projection(spark: SparkSession, root: str, out_dir: str, k
     """Write the preview grid and the drawn file ids next to it (``grid/`` and ``drawn_files/``)."""
     draw_files(read_table(spark, root, "snap_files"), k, seed).write.mode("overwrite").parquet(f"{out_dir}/drawn_files")
     drawn = F.broadcast(spark.read.parquet(f"{out_dir}/drawn_files"))
-    pts = scaled_particles(spark, root, extra=["file_id"]).join(drawn, "file_id", "left_semi")
+    pts = slab_particles(spark, root, axis, lo, hi, extra=["file_id"]).join(drawn, "file_id", "left_semi")
     grids.slab_projection(pts, axis, lo, hi).select("i", "j", "count").write.mode("overwrite").parquet(f"{out_dir}/grid")
     return spark.read.parquet(f"{out_dir}/grid")
