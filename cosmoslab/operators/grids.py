@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cosmoslab.functions.binning import Axis, auto_range, bin_index, bin_of_in_range, in_range
 from cosmoslab.functions.units import finite
-from cosmoslab.operators.points import PLANE_AXES, PLANES, check_axis, slab_filter
+from cosmoslab.operators.points import PLANE_AXES, PLANES, check_axis, slab_condition, slab_filter
 
 # The box in cMpc/h and the flagship resolution.
 BOX_MPC = Axis(0.0, 205.0, 500)
@@ -67,6 +67,25 @@ def slab_projection(points: DataFrame, axis: str = "z", lo: float = 0.0, hi: flo
                         F.lit(float(hi)).alias("hi"), "i", "j", "count")
 
 
+def slab_projections(points: DataFrame, axes: Sequence[str] = ("x", "y", "z"), lo: float = 0.0,
+                     hi: float = 10.0, grid: Axis = BOX_MPC, closed: str = "left") -> DataFrame:
+    """The slab projection along several axes in one scan and one aggregation.
+
+    A point yields one ``(axis, u, v)`` entry per axis whose slab holds it
+    (at most three, usually none or one), and the grid aggregation is keyed by
+    the axis as well as the cell. Returns the rows of ``slab_projection`` for
+    every axis: ``(axis, lo, hi, i, j, count)``.
+    """
+    entries = []
+    for a in axes:
+        u, v = PLANES[check_axis(a)]
+        entries.append(F.when(slab_condition(F.col(a), lo, hi, closed),
+                              F.struct(F.lit(a).alias("axis"), F.col(u).alias("u"), F.col(v).alias("v"))))
+    planar = points.select(F.explode(F.array_compact(F.array(*entries))).alias("_p")).select("_p.*")
+    cells = histogram2d(planar, "u", "v", grid, grid, by=["axis"])
+    return cells.select("axis", F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"), "i", "j", "count")
+
+
 def slab_edges(start: float, stop: float, width: float) -> list[tuple[float, float]]:
     """Slabs ``[start + k w, min(start + (k + 1) w, stop))`` for every k with a start below stop."""
     if width <= 0:

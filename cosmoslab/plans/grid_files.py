@@ -45,6 +45,17 @@ def save_slab_projection(spark: SparkSession, root: str, out_dir: str, axis: str
     return cells
 
 
+def save_slab_projection_all_axes(spark: SparkSession, root: str, out_dir: str, lo: float = 0.0,
+                                  hi: float = 10.0, bins: int = 500) -> DataFrame:
+    """Compute the slab projections along x, y and z in one pass and write each as
+    dense CSV under ``out_dir/axis=../lo=../hi=..`` (empty slabs write zeros)."""
+    cells = projections.slab_projection_all_axes(spark, root, lo, hi, bins)
+    keys = ["axis", "lo", "hi"]
+    grid_keys = spark.createDataFrame([(a, float(lo), float(hi)) for a in "xyz"], "axis string, lo double, hi double")
+    gf.write_grid_csv(gf.dense_lines(cells, grid_keys, keys, bins), out_dir, keys)
+    return cells
+
+
 # ---------------------------------------------------------------- reference SQL
 
 IMPORT_SAVED_GRIDS_SQL = (

@@ -16,8 +16,9 @@ clean table, where the slab filter reaches the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.functions.binning import Axis
@@ -51,12 +52,38 @@ def slab_particles(spark: SparkSession, root: str, axis: str = "z", lo: float =
     the bare column reaches the Parquet scan, so row groups whose range on
     ``axis`` misses the slab are skipped; the exact test is on ``c * 0.001``.
     """
+    return _current_in_slabs(spark, root, [axis], lo, hi, closed, extra)
+
+
+def _in_slab(axis: str, lo: float, hi: float, closed: str) -> Column:
     c = F.col(points.check_axis(axis))
-    in_slab = points.raw_slab_prefilter(c, lo, hi) & points.slab_condition(to_mpc(c), lo, hi, closed)
-    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], in_slab)
+    return points.raw_slab_prefilter(c, lo, hi) & points.slab_condition(to_mpc(c), lo, hi, closed)
+
+
+def _current_in_slabs(spark: SparkSession, root: str, axes: Sequence[str], lo: float, hi: float,
+                      closed: str = "left", extra: Sequence[str] = ()) -> DataFrame:
+    """Current particles lying in the slab along any of ``axes``, scaled to cMpc/h."""
+    # Each exact test implies its raw pre-filter, so AND-ing the OR of the bare
+    # pre-filters changes nothing but lets the Parquet scan evaluate it.
+    near = reduce(lambda a, b: a | b, [points.raw_slab_prefilter(F.col(a), lo, hi) for a in axes])
+    cond = near & reduce(lambda a, b: a | b, [_in_slab(a, lo, hi, closed) for a in axes])
+    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond)
     return points.scale_coordinates(cur, ("x", "y", "z")).select(DM_KEY, *extra, "x", "y", "z")
 
 
+def slab_projection_all_axes(spark: SparkSession, root: str, lo: float = 0.0, hi: float = 10.0,
+                             bins: int = 500) -> DataFrame:
+    """The flagship slab projected along x, y and z from one scan.
+
+    Equal to the union of ``slab_projection`` for the three axes, but the
+    particles are read and deduplicated once: the Parquet scan keeps rows in
+    any of the three slabs (the OR of three range filters reaches it), and
+    the grid aggregation is keyed by axis and cell.
+    """
+    pts = _current_in_slabs(spark, root, ("x", "y", "z"), lo, hi)
+    return grids.slab_projections(pts, ("x", "y", "z"), lo, hi, Axis(0.0, 205.0, bins))
+
+
 def slab_projection(spark: SparkSession, root: str, axis: str = "z", lo: float = 0.0,
                     hi: float = 10.0, bins: int = 500) -> DataFrame:
     """Flagship: particles of the slab ``lo <= c < hi`` (cMpc/h) counted on a
@@ -186,6 +213,13 @@ SLAB_PROJECTION_SQL = (
     "SELECT 'z' AS axis, 0.0::DOUBLE AS lo, 10.0::DOUBLE AS hi, i, j, count(*) AS count "
     "FROM b WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j")
 
+SLAB_PROJECTION_ALL_AXES_SQL = (
+    f"WITH cur AS ({CURRENT_DM}) "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS axis, 0.0::DOUBLE AS lo, 10.0::DOUBLE AS hi, i, j, count(*) AS count "
+        f"FROM ({_slab_sql(a, 0.0, 10.0, 500)}) WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j"
+        for a in "xyz"))
+
 HISTOGRAM2D_SQL = (
     f"WITH cur AS ({CURRENT_DM}), b AS (SELECT {q.bin_expr('x', 0.0, 205000.0, 500)} AS i, "
     f"{q.bin_expr('y', 0.0, 205000.0, 500)} AS j FROM cur) "

@@ -210,3 +210,21 @@ def test_projection_from_the_clean_table_equals_the_flagship(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(z" in plan
     assert_frames_match(got.toPandas(), projections.slab_projection(spark, root).toPandas())
+
+
+def test_all_axes_projection_equals_three_single_axis_jobs_and_saves_three_grids(spark):
+    root, out = data_dir("odd"), scratch()
+    got = projections.slab_projection_all_axes(spark, root)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Or(" in plan and "ArrowEvalPython" not in plan
+    union = None
+    for axis in "xyz":
+        one = projections.slab_projection(spark, root, axis=axis)
+        union = one if union is None else union.unionByName(one)
+    assert_frames_match(got.toPandas(), union.toPandas())
+    grid_files.save_slab_projection_all_axes(spark, root, out)
+    for axis in "xyz":
+        back = gf.parse_grid_texts(gf.read_grid_files(spark, f"{out}/axis={axis}/lo=0.0/hi=10.0/*")).toPandas()
+        assert len(back) == 500 * 500
+        expected = got.where(F.col("axis") == axis).toPandas()
+        assert back.value.sum() == expected["count"].sum()

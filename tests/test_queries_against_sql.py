@@ -10,6 +10,7 @@ from conftest import assert_frames_match, data_dir, duck
 
 JOBS = [
     ("slab_projection", projections.slab_projection, projections.SLAB_PROJECTION_SQL),
+    ("slab_projection_all_axes", projections.slab_projection_all_axes, projections.SLAB_PROJECTION_ALL_AXES_SQL),
     ("histogram2d", projections.histogram2d, projections.HISTOGRAM2D_SQL),
     ("histogram2d_auto", projections.histogram2d_auto, projections.HISTOGRAM2D_AUTO_SQL),
     ("per_file_projections", projections.per_file_projections, projections.PER_FILE_PROJECTIONS_SQL),
