@@ -17,9 +17,9 @@ from cosmoslab.functions.units import HUBBLE
 from cosmoslab.operators import catalogs as cat
 from cosmoslab.operators import histograms as hist
 from cosmoslab.operators import trees
-from cosmoslab.operators.deliveries import latest_rows_where
+from cosmoslab.operators.deliveries import current_rows_where
 from cosmoslab.plans import sqltext as q
-from cosmoslab.sources.tables import read_table, snapshot_header
+from cosmoslab.sources.tables import read_table, snapshot_header, table_bytes
 
 SMF_BIN_DEX = 0.15
 HMF_BIN_DEX = 0.1
@@ -101,8 +101,8 @@ def catalog_counts(spark: SparkSession, root: str, halo: int = 0) -> DataFrame:
     Four global counts computed as scalar subqueries of one single-row select.
     """
     halos, subs = _cats(spark, root)
-    cells = latest_rows_where(read_table(spark, root, "gas_cells"), "cell_id", ["halo_id"],
-                              F.col("halo_id") == F.lit(int(halo)))
+    cells = current_rows_where(read_table(spark, root, "gas_cells"), "cell_id", ["halo_id"],
+                               F.col("halo_id") == F.lit(int(halo)), table_bytes(root, "gas_cells"))
     n_gas = cells.select(F.count(F.lit(1))).scalar()
     return (halos.select(F.count(F.lit(1)).alias("n_halos"),
                          F.count_if(F.col("first_sub") != -1).alias("n_centrals"))

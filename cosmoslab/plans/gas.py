@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.operators import gas as G
-from cosmoslab.operators.deliveries import current_cells, current_particles, latest_rows_where
+from cosmoslab.operators.deliveries import current_cells, current_particles, current_rows_where
 from cosmoslab.plans import sqltext as q
-from cosmoslab.sources.tables import read_table, snapshot_header
+from cosmoslab.sources.tables import read_table, snapshot_header, table_bytes
 
 # log2 of the HyperLogLog sketch's bucket count: relative standard error is
 # about 1.04 / 2^(k/2), 0.4 percent at k = 16, so a 2 percent bound is five
@@ -25,14 +25,14 @@ def cells(spark: SparkSession, root: str, cols=G.GAS_FIELDS) -> DataFrame:
 
 def halo_cells(spark: SparkSession, root: str, halo: int, cols=G.GAS_FIELDS) -> DataFrame:
     """Current gas cells of one halo, deduplicating only cells ever delivered in it."""
-    return latest_rows_where(read_table(spark, root, "gas_cells"), "cell_id", list(cols),
-                             F.col("halo_id") == F.lit(int(halo)))
+    return current_rows_where(read_table(spark, root, "gas_cells"), "cell_id", list(cols),
+                              F.col("halo_id") == F.lit(int(halo)), table_bytes(root, "gas_cells"))
 
 
 def halo_particles(spark: SparkSession, root: str, halo: int, cols) -> DataFrame:
     """Current dark-matter particles of one halo, deduplicating only candidates."""
-    return latest_rows_where(read_table(spark, root, "dm_particles"), "particle_id", list(cols),
-                             F.col("halo_id") == F.lit(int(halo)))
+    return current_rows_where(read_table(spark, root, "dm_particles"), "particle_id", list(cols),
+                              F.col("halo_id") == F.lit(int(halo)), table_bytes(root, "dm_particles"))
 
 
 def gas_temperature(spark: SparkSession, root: str) -> DataFrame:

@@ -25,10 +25,10 @@ from cosmoslab.functions.binning import Axis
 from cosmoslab.functions.quantize import to_half, to_int32
 from cosmoslab.operators import grids, points
 from cosmoslab.functions.units import to_mpc
-from cosmoslab.operators.deliveries import DM_KEY, current_particles, latest_rows_where
+from cosmoslab.operators.deliveries import DM_KEY, current_particles, current_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.listing import sample_files as draw_files
-from cosmoslab.sources.tables import read_table
+from cosmoslab.sources.tables import read_table, table_bytes
 
 BOX_KPC = Axis(0.0, 205000.0, 500)
 
@@ -46,9 +46,9 @@ def slab_particles(spark: SparkSession, root: str, axis: str = "z", lo: float =
     """Current particles whose scaled coordinate on ``axis`` lies in the slab,
     with positions in cMpc/h: ``(particle_id, extra..., x, y, z)``.
 
-    The slab test runs on the raw rows before deduplication (see
-    ``latest_rows_where``): only the ids and delivery times of all rows are
-    shuffled, plus the slab's candidate rows. A wider test in raw ckpc/h on
+    On a large table the slab test runs on the raw rows before deduplication
+    (see ``latest_rows_where``): only the ids and delivery times of all rows
+    are shuffled, plus the slab's candidate rows. A wider test in raw ckpc/h on
     the bare column reaches the Parquet scan, so row groups whose range on
     ``axis`` misses the slab are skipped; the exact test is on ``c * 0.001``.
     """
@@ -67,7 +67,8 @@ def _current_in_slabs(spark: SparkSession, root: str, axes: Sequence[str], lo: f
     # pre-filters changes nothing but lets the Parquet scan evaluate it.
     near = reduce(lambda a, b: a | b, [points.raw_slab_prefilter(F.col(a), lo, hi) for a in axes])
     cond = near & reduce(lambda a, b: a | b, [_in_slab(a, lo, hi, closed) for a in axes])
-    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond)
+    cur = current_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond,
+                             table_bytes(root, "dm_particles"))
     return points.scale_coordinates(cur, ("x", "y", "z")).select(DM_KEY, *extra, "x", "y", "z")
 
 

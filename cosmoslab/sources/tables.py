@@ -110,6 +110,33 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return df
 
 
+def table_bytes(root: str, name: str) -> int | None:
+    """Total size of the files of table ``name`` under ``root``, or None when
+    the file system cannot be listed from Python (the caller then treats the
+    table as large). One metadata listing on the driver; no data is read.
+    """
+    path = table_path(root, name)
+    key = ("bytes", path)
+    if key not in _TABLES:
+        _TABLES[key] = _listed_bytes(path)
+    return _TABLES[key]
+
+
+def _listed_bytes(path: str) -> int | None:
+    try:
+        from pyarrow import fs as pafs
+        filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path))
+        info = filesystem.get_file_info(inner)
+        if info.type == pafs.FileType.File:
+            return int(info.size)
+        if info.type != pafs.FileType.Directory:
+            return None
+        listed = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
+        return sum(int(i.size or 0) for i in listed if i.type == pafs.FileType.File)
+    except (ImportError, OSError, ValueError):
+        return None
+
+
 def snapshot_header(spark: SparkSession, root: str, snap: int = DEFAULT_SNAP) -> Row:
     """Return the header row of one snapshot (box size, scale factor, h, file count).
 

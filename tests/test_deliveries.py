@@ -6,7 +6,9 @@ import math
 
 from pyspark.sql import functions as F
 
-from cosmoslab.operators.deliveries import latest_rows, latest_rows_where
+from cosmoslab.operators.deliveries import FILTER_FIRST_SETTING, latest_rows, latest_rows_where
+from cosmoslab.plans import catalogs, gas, projections
+from conftest import assert_frames_match, data_dir
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = T0 + dt.timedelta(hours=36)
@@ -57,3 +59,19 @@ def test_one_row_per_id_with_latest_time(spark):
     got = {r.particle_id: r.written_at for r in out.collect()}
     assert len(got) == out.count()
     assert got[6] == T1 and got[3] == T1 and got[4] == T0
+
+
+def test_both_plans_of_filtered_jobs_agree(spark):
+    root = data_dir("odd")
+    jobs = [projections.slab_projection, projections.slab_projection_all_axes, projections.stacked_histogram,
+            projections.slab_filter, gas.halo_members, gas.halo_temperature_map, catalogs.catalog_counts]
+    small_plan = [job(spark, root).toPandas() for job in jobs]
+    spark.conf.set(FILTER_FIRST_SETTING, "0")
+    try:
+        for job, expected in zip(jobs, small_plan):
+            df = job(spark, root)
+            assert_frames_match(df.toPandas(), expected)
+        plan = projections.slab_projection(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<particle_id:bigint,written_at:timestamp>" in plan
+    finally:
+        spark.conf.unset(FILTER_FIRST_SETTING)
