@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cosmoslab.operators import trees as T
+from cosmoslab.operators.deliveries import FILTER_FIRST_SETTING
 from cosmoslab.plans import grid_files, ingest, projections, streams
 from cosmoslab.sources import cache, grid_files as gf
 from cosmoslab.sources.listing import sample_files
@@ -215,8 +216,12 @@ def test_projection_from_the_clean_table_equals_the_flagship(spark):
 def test_all_axes_projection_equals_three_single_axis_jobs_and_saves_three_grids(spark):
     root, out = data_dir("odd"), scratch()
     got = projections.slab_projection_all_axes(spark, root)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "Or(" in plan and "ArrowEvalPython" not in plan
+    spark.conf.set(FILTER_FIRST_SETTING, "0")
+    try:
+        plan = projections.slab_projection_all_axes(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(FILTER_FIRST_SETTING)
+    assert "PushedFilters: [Or(" in plan and "ArrowEvalPython" not in plan
     union = None
     for axis in "xyz":
         one = projections.slab_projection(spark, root, axis=axis)
