@@ -84,13 +84,15 @@ def require_columns(df: DataFrame, required: dict[str, str], table: str = "input
 # files and reading Parquet footers happens on the driver for every read; jobs
 # over the same snapshot reuse one DataFrame per table instead.
 _TABLES: dict[tuple[int, str], DataFrame] = {}
+_SIZES: dict[str, int | None] = {}
 _HEADERS: dict[tuple[int, str, int], Row] = {}
 
 
 def forget_tables() -> None:
-    """Drop remembered tables and headers (after the tables under a root change)."""
+    """Drop remembered tables, sizes and headers (after the tables under a root change)."""
     _TABLES.clear()
     _HEADERS.clear()
+    _SIZES.clear()
 
 
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
@@ -116,10 +118,9 @@ def table_bytes(root: str, name: str) -> int | None:
     table as large). One metadata listing on the driver; no data is read.
     """
     path = table_path(root, name)
-    key = ("bytes", path)
-    if key not in _TABLES:
-        _TABLES[key] = _listed_bytes(path)
-    return _TABLES[key]
+    if path not in _SIZES:
+        _SIZES[path] = _listed_bytes(path)
+    return _SIZES[path]
 
 
 def _listed_bytes(path: str) -> int | None:
