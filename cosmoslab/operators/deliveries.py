@@ -94,7 +94,8 @@ def current_rows_where(df: DataFrame, key: str, columns: Sequence[str], conditio
 
     Large (or unknown-size) inputs use ``latest_rows_where``, whose one full
     shuffle carries only ids and times; small inputs use one ``latest_rows``
-    aggregate followed by the filter. Both give the same rows.
+    aggregate followed by the filter. Both give the same rows. The condition
+    may refer only to ``key``, ``ts`` and ``columns``, which both plans keep.
     """
     threshold = int(df.sparkSession.conf.get(FILTER_FIRST_SETTING, str(FILTER_FIRST_MIN_BYTES)))
     if input_bytes is not None and input_bytes < threshold:
