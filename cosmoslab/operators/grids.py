@@ -128,6 +128,29 @@ def slab_sweep(points: DataFrame, axis: str = "z", start: float = 0.0, stop: flo
                          "i", "j", "count")
 
 
+def slab_sweeps(points: DataFrame, axes: Sequence[str] = ("x", "y", "z"), start: float = 0.0,
+                stop: float = 205.0, width: float = 10.0, grid: Axis = BOX_MPC) -> DataFrame:
+    """The slab sweep along several axes in one scan and one aggregation.
+
+    Each point yields one ``(axis, slab, u, v)`` entry per axis on which it
+    lies inside ``[start, stop)``, so the aggregation input is at most
+    ``len(axes)`` rows per point and the shuffle carries partial cell counts.
+    Returns ``(axis, slab_lo, slab_hi, i, j, count)``; empty slabs give no rows.
+    """
+    entries = []
+    for a in axes:
+        u, v = PLANES[check_axis(a)]
+        k = slab_index(F.col(a), start, stop, width)
+        entries.append(F.when(k.isNotNull(), F.struct(F.lit(a).alias("axis"), k.alias("_k"),
+                                                      F.col(u).alias("u"), F.col(v).alias("v"))))
+    planar = points.select(F.explode(F.array_compact(F.array(*entries))).alias("_p")).select("_p.*")
+    counts = histogram2d(planar, "u", "v", grid, grid, by=["axis", "_k"])
+    s, w = F.lit(float(start)), F.lit(float(width))
+    return counts.select("axis", (s + F.col("_k") * w).alias("slab_lo"),
+                         F.least(s + (F.col("_k") + 1) * w, F.lit(float(stop))).alias("slab_hi"),
+                         "i", "j", "count")
+
+
 def resolution_sweep(points: DataFrame, bins: Sequence[int] = (250, 125, 100, 50),
                      axis: str = "z", lo: float = 100.0, hi: float = 105.0,
                      closed: str = "both", box: tuple[float, float] = (0.0, 205.0)) -> DataFrame:

@@ -128,6 +128,14 @@ def slab_sweep(spark: SparkSession, root: str, axis: str = "z", start: float = 0
     return grids.slab_sweep(pts, axis, start, stop, width, Axis(0.0, 205.0, bins))
 
 
+def slab_sweep_all_axes(spark: SparkSession, root: str, start: float = 0.0, stop: float = 205.0,
+                        width: float = 10.0, bins: int = 500) -> DataFrame:
+    """One grid per consecutive half-open slab along each of x, y and z, from
+    one scan and one deduplication: ``(axis, slab_lo, slab_hi, i, j, count)``."""
+    pts = scaled_particles(spark, root)
+    return grids.slab_sweeps(pts, ("x", "y", "z"), start, stop, width, Axis(0.0, 205.0, bins))
+
+
 def resolution_sweep(spark: SparkSession, root: str, bins: Sequence[int] = (250, 125, 100, 50),
                      lo: float = 100.0, hi: float = 105.0) -> DataFrame:
     """The closed slab ``lo <= z <= hi`` at several resolutions, in one pass."""
@@ -274,6 +282,17 @@ SLAB_SWEEP_SQL = (
     "SELECT slab_lo, slab_hi, i, j, count(*) AS count FROM b "
     "WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY slab_lo, slab_hi, i, j")
 
+SLAB_SWEEP_ALL_AXES_SQL = (
+    f"WITH cur AS ({CURRENT_DM}), c AS (SELECT {q.mpc('x')} AS x, {q.mpc('y')} AS y, "
+    f"{q.mpc('z')} AS z FROM cur), s AS (SELECT range AS k, k * 10.0 AS slab_lo, "
+    "least((k + 1) * 10.0, 205.0) AS slab_hi FROM range(0, 21)), b AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS axis, slab_lo, slab_hi, {q.bin_expr(u, 0.0, 205.0, 500)} AS i, "
+        f"{q.bin_expr(v, 0.0, 205.0, 500)} AS j FROM c JOIN s ON c.{a} >= s.slab_lo AND c.{a} < s.slab_hi"
+        for a, (u, v) in points.PLANES.items())
+    + ") SELECT axis, slab_lo, slab_hi, i, j, count(*) AS count FROM b "
+    "WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY axis, slab_lo, slab_hi, i, j")
+
 RESOLUTION_SWEEP_SQL = (
     f"WITH cur AS ({CURRENT_DM}), b AS ("
     + " UNION ALL ".join(

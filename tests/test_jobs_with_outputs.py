@@ -172,8 +172,9 @@ def test_plans_stay_in_the_jvm_and_sweeps_scan_once(spark):
                grid_files.recolor_saved_grids(spark, root)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    sweep = projections.slab_sweep(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert sweep.count("FileScan parquet") == 1
+    for sweep_job in (projections.slab_sweep, projections.slab_sweep_all_axes):
+        sweep = sweep_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert sweep.count("FileScan parquet") == 1
     clean_dir = scratch()
     ingest.run_ingest_dm_particles(spark, root, clean_dir)
     clean = spark.read.parquet(clean_dir + "/status=clean")

@@ -16,6 +16,7 @@ JOBS = [
     ("per_file_projections", projections.per_file_projections, projections.PER_FILE_PROJECTIONS_SQL),
     ("stacked_histogram", projections.stacked_histogram, projections.STACKED_HISTOGRAM_SQL),
     ("slab_sweep", projections.slab_sweep, projections.SLAB_SWEEP_SQL),
+    ("slab_sweep_all_axes", projections.slab_sweep_all_axes, projections.SLAB_SWEEP_ALL_AXES_SQL),
     ("resolution_sweep", projections.resolution_sweep, projections.RESOLUTION_SWEEP_SQL),
     ("crop_viewport", projections.crop_viewport, projections.CROP_VIEWPORT_SQL),
     ("project_points", projections.project_points, projections.PROJECT_POINTS_SQL),
