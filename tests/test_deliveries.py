@@ -75,3 +75,21 @@ def test_both_plans_of_filtered_jobs_agree(spark):
         assert "ReadSchema: struct<particle_id:bigint,written_at:timestamp>" in plan
     finally:
         spark.conf.unset(FILTER_FIRST_SETTING)
+
+
+def test_filter_first_plan_shuffles_each_side_once(spark):
+    # With broadcasts off, as for two large sides, the join back must reuse the
+    # id partitioning of the latest-time aggregate: one exchange of all ids
+    # and times, one of the candidates, none between the join and the dedupe.
+    spark.conf.set(FILTER_FIRST_SETTING, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = projections.slab_projection(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(FILTER_FIRST_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(particle_id") == 2
+    assert plan.count("Exchange hashpartitioning(written_at") == 0
+    assert "SortMergeJoin [particle_id" in plan
