@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cosmoslab.operators.deliveries import FILTER_FIRST_SETTING, latest_rows, latest_rows_where
 from cosmoslab.plans import catalogs, gas, projections
+from cosmoslab.sources.tables import forget_tables, table_bytes
 from conftest import assert_frames_match, data_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -93,3 +94,15 @@ def test_filter_first_plan_shuffles_each_side_once(spark):
     assert plan.count("Exchange hashpartitioning(particle_id") == 2
     assert plan.count("Exchange hashpartitioning(written_at") == 0
     assert "SortMergeJoin [particle_id" in plan
+
+
+def test_table_sizes_come_from_the_file_listing(tmp_path):
+    folder = tmp_path / "dm_particles.parquet"
+    folder.mkdir()
+    (folder / "part-0.parquet").write_bytes(b"x" * 100)
+    (folder / "part-1.parquet").write_bytes(b"x" * 23)
+    (tmp_path / "halos.parquet").write_bytes(b"x" * 7)
+    forget_tables()
+    assert table_bytes(str(tmp_path), "dm_particles") == 123
+    assert table_bytes(str(tmp_path), "halos") == 7
+    assert table_bytes(str(tmp_path), "absent") is None
