@@ -78,26 +78,3 @@ def latest_rows_where(df: DataFrame, key: str, columns: Sequence[str], condition
     return (current.groupBy(key)
             .agg(*[F.first(c).alias(c) for c in columns], F.max(ts).alias(ts))
             .select(key, *columns, ts))
-
-
-# Inputs below this size deduplicate in one aggregate and filter afterwards:
-# there the second scan, extra stage and join of ``latest_rows_where`` cost
-# more than the narrower shuffle saves. Sessions may override it with the
-# setting ``cosmoslab.dedupe.filterFirstMinBytes``.
-FILTER_FIRST_MIN_BYTES = 256 * 1024 * 1024
-FILTER_FIRST_SETTING = "cosmoslab.dedupe.filterFirstMinBytes"
-
-
-def current_rows_where(df: DataFrame, key: str, columns: Sequence[str], condition: Column,
-                       input_bytes: int | None, ts: str = TS) -> DataFrame:
-    """Current rows satisfying ``condition``, choosing the plan by input size.
-
-    Large (or unknown-size) inputs use ``latest_rows_where``, whose one full
-    shuffle carries only ids and times; small inputs use one ``latest_rows``
-    aggregate followed by the filter. Both give the same rows. The condition
-    may refer only to ``key``, ``ts`` and ``columns``, which both plans keep.
-    """
-    threshold = int(df.sparkSession.conf.get(FILTER_FIRST_SETTING, str(FILTER_FIRST_MIN_BYTES)))
-    if input_bytes is not None and input_bytes < threshold:
-        return latest_rows(df, key, columns, ts).where(condition)
-    return latest_rows_where(df, key, columns, condition, ts)

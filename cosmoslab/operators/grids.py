@@ -264,11 +264,13 @@ def crop_viewport(cells: DataFrame, u_axis: Axis, v_axis: Axis, u_lo: float, u_h
 def merge_grids(cells: DataFrame, shape: str = "bins", value: str = "value") -> DataFrame:
     """Add grids of equal shape cell by cell: ``(shape, i, j, value, n_grids)``.
 
-    Grids of different shapes never meet because the shape is a grouping key.
+    Grids of different shapes never meet because the shape is a grouping key; a
+    grid whose shape is not known is an error.
     Each grid has at most one value per cell, so the row count is the number
     of grids added.
     """
-    return (cells.groupBy(shape, "i", "j")
+    known = F.coalesce(F.col(shape), F.raise_error(F.lit("a grid without a known shape")).cast(cells.schema[shape].dataType))
+    return (cells.withColumn(shape, known).groupBy(shape, "i", "j")
             .agg(F.sum(F.col(value).cast("double")).alias(value),
                  F.count(F.lit(1)).cast("int").alias("n_grids")))
 
@@ -288,14 +290,14 @@ def normalize_grid(cells: DataFrame, grid: str = "path", value: str = "value") -
     """Each cell mapped to [0, 1] three ways: fixed log limits, linear min-max, and
     log min-max over the grid's positive values (non-positive cells NULL).
 
-    Per-grid statistics are one row per grid; they are broadcast back to the
-    cells, so a large grid is never gathered into one task.
+    Per-grid statistics are one row per grid; adaptive execution broadcasts them
+    while they are small and splits a large grid otherwise.
     """
     v = F.col(value)
     stats = cells.groupBy(grid).agg(
         F.min(value).alias("_lo"), F.max(value).alias("_hi"),
         F.min(F.when(v > 0, v)).alias("_plo"), F.max(F.when(v > 0, v)).alias("_phi"))
-    j = cells.join(F.broadcast(stats), grid)
+    j = cells.join(stats, grid)
     linear = F.when(F.col("_hi") != F.col("_lo"), (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     log = F.when((v > 0) & (F.col("_phi") != F.col("_plo")),
                  (F.log10(v) - F.log10("_plo")) / (F.log10("_phi") - F.log10("_plo")))
@@ -308,17 +310,19 @@ def palette_level(norm: Column, levels: int = PALETTE_LEVELS) -> Column:
     return F.least(F.floor(norm * F.lit(levels)), F.lit(levels - 1)).cast("int")
 
 
-def colorize_grid(cells: DataFrame, palettes: DataFrame, grid: str = "path", value: str = "value",
-                  max_palette_rows: int = 1_000_000) -> DataFrame:
+# Parts that the cells of one level are dealt to when they meet the palettes.
+LEVEL_PARTS = 32
+
+
+def colorize_grid(cells: DataFrame, palettes: DataFrame, grid: str = "path", value: str = "value") -> DataFrame:
     """Colour every cell through every palette: ``(grid, palette, i, j, level, r, g, b)``.
 
-    Most cells of a count grid are empty and share level 0, so a shuffle join
-    on the level would put them in one task. The palette table (256 levels per
-    palette) is broadcast instead, after checking its size; above the limit
-    the join is left to adaptive execution, which splits skewed partitions.
+    Most cells of a count grid are empty and share level 0. The join is
+    therefore on the level and a part that the cell's place decides; the small
+    palette table is repeated for each part.
     """
-    pal = palettes.select("palette", "level", "r", "g", "b").distinct()
-    n_rows = pal.limit(max_palette_rows + 1).count()
-    pal = F.broadcast(pal) if n_rows <= max_palette_rows else pal
-    lv = cells.select(grid, "i", "j", palette_level(fixed_log_norm(F.col(value))).alias("level"))
-    return lv.join(pal, "level").select(grid, "palette", "i", "j", "level", "r", "g", "b")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LEVEL_PARTS - 1)))
+    pal = palettes.select("palette", "level", "r", "g", "b").distinct().withColumn("part", parts)
+    lv = cells.select(grid, "i", "j", palette_level(fixed_log_norm(F.col(value))).alias("level"),
+                      F.pmod(F.hash("i", "j"), F.lit(LEVEL_PARTS)).alias("part"))
+    return lv.join(pal, ["level", "part"]).select(grid, "palette", "i", "j", "level", "r", "g", "b")

@@ -36,23 +36,24 @@ def recolor_saved_grids(spark: SparkSession, root: str) -> DataFrame:
 def save_slab_projection(spark: SparkSession, root: str, out_dir: str, axis: str = "z",
                          lo: float = 0.0, hi: float = 10.0, bins: int = 500) -> DataFrame:
     """Compute the flagship grid and write it as dense CSV (``bins`` lines of ``bins``
-    raw counts) under ``out_dir/axis=../lo=../hi=..``; returns the sparse grid."""
+    raw counts) under ``out_dir/axis=../lo=../hi=../bins=..``; returns the sparse grid."""
     cells = projections.slab_projection(spark, root, axis, lo, hi, bins)
-    keys = ["axis", "lo", "hi"]
+    keys = ["axis", "lo", "hi", "bins"]
     grid_keys = spark.range(1).select(F.lit(axis).alias("axis"), F.lit(float(lo)).alias("lo"),
-                                      F.lit(float(hi)).alias("hi"))
-    gf.write_grid_csv(gf.dense_lines(cells, grid_keys, keys, bins), out_dir, keys)
+                                      F.lit(float(hi)).alias("hi"), F.lit(bins).alias("bins"))
+    gf.write_grid_csv(gf.dense_lines(cells.withColumn("bins", F.lit(bins)), grid_keys, keys, bins), out_dir, keys)
     return cells
 
 
 def save_slab_projection_all_axes(spark: SparkSession, root: str, out_dir: str, lo: float = 0.0,
                                   hi: float = 10.0, bins: int = 500) -> DataFrame:
     """Compute the slab projections along x, y and z in one pass and write each as
-    dense CSV under ``out_dir/axis=../lo=../hi=..`` (empty slabs write zeros)."""
+    dense CSV under ``out_dir/axis=../lo=../hi=../bins=..`` (empty slabs write zeros)."""
     cells = projections.slab_projection_all_axes(spark, root, lo, hi, bins)
-    keys = ["axis", "lo", "hi"]
-    grid_keys = spark.createDataFrame([(a, float(lo), float(hi)) for a in "xyz"], "axis string, lo double, hi double")
-    gf.write_grid_csv(gf.dense_lines(cells, grid_keys, keys, bins), out_dir, keys)
+    keys = ["axis", "lo", "hi", "bins"]
+    grid_keys = spark.createDataFrame([(a, float(lo), float(hi), bins) for a in "xyz"],
+                                      "axis string, lo double, hi double, bins int")
+    gf.write_grid_csv(gf.dense_lines(cells.withColumn("bins", F.lit(bins)), grid_keys, keys, bins), out_dir, keys)
     return cells
 
 

@@ -25,10 +25,10 @@ from cosmoslab.functions.binning import Axis
 from cosmoslab.functions.quantize import to_half, to_int32
 from cosmoslab.operators import grids, points
 from cosmoslab.functions.units import to_mpc
-from cosmoslab.operators.deliveries import DM_KEY, current_particles, current_rows_where
+from cosmoslab.operators.deliveries import DM_KEY, current_particles, latest_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.listing import sample_files as draw_files
-from cosmoslab.sources.tables import read_table, table_bytes
+from cosmoslab.sources.tables import read_table
 
 BOX_KPC = Axis(0.0, 205000.0, 500)
 
@@ -67,8 +67,7 @@ def _current_in_slabs(spark: SparkSession, root: str, axes: Sequence[str], lo: f
     # pre-filters changes nothing but lets the Parquet scan evaluate it.
     near = reduce(lambda a, b: a | b, [points.raw_slab_prefilter(F.col(a), lo, hi) for a in axes])
     cond = near & reduce(lambda a, b: a | b, [_in_slab(a, lo, hi, closed) for a in axes])
-    cur = current_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond,
-                             table_bytes(root, "dm_particles"))
+    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond)
     return points.scale_coordinates(cur, ("x", "y", "z")).select(DM_KEY, *extra, "x", "y", "z")
 
 
@@ -188,17 +187,17 @@ def sampled_slab_projection(spark: SparkSession, root: str, k: int = 100, seed:
     return grids.slab_projection(pts, axis, lo, hi).select("i", "j", "count")
 
 
-def slab_projection_from_clean(spark: SparkSession, clean_dir: str, axis: str = "z", lo: float = 0.0,
-                               hi: float = 10.0, bins: int = 500) -> DataFrame:
-    """Flagship grid over an ingested clean table (one current row per particle).
+def slab_projection_from_ingested(spark: SparkSession, ingest_dir: str, axis: str = "z", lo: float = 0.0,
+                                  hi: float = 10.0, bins: int = 500) -> DataFrame:
+    """Flagship grid over the output of the particle ingest (one current row per particle).
 
     No deduplication is needed, and a slightly wider filter in raw units sits
     beside the exact scaled test: it reaches the Parquet scan, so files and row
-    groups whose z range misses the slab are skipped. Ingest drops positions
-    outside ``[0, L)``, so a particle lying exactly on the box's upper face
-    (counted by the closed last bin over raw deliveries) is not counted here.
+    groups whose z range misses the slab are skipped. Clean and quarantined
+    rows are both read: a particle exactly on the box's upper face is
+    quarantined, yet the closed last bin counts it.
     """
-    clean = spark.read.parquet(clean_dir).select("particle_id", "x", "y", "z")
+    clean = spark.read.parquet(ingest_dir).select("particle_id", "x", "y", "z")
     near = clean.where(points.raw_slab_prefilter(F.col(axis), lo, hi))
     return grids.slab_projection(points.scale_coordinates(near), axis, lo, hi, Axis(0.0, 205.0, bins))
 

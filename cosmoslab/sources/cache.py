@@ -1,28 +1,31 @@
 """Incremental coordinate cache: convert each snapshot file once into scaled
 coordinates, and again only when the file changes.
 
-The cache is a Parquet table of scaled positions partitioned by ``file_id``
-plus a manifest of ``(path, n_bytes, modified_at)`` for every converted file.
-A file needs work when its current listing entry is readable and either has
-no manifest entry (``convert``) or differs from it in size or modification
-time (``reconvert``). Converted partitions are overwritten in place (dynamic
-partition overwrite) and the manifest is appended only after the data commit,
-so a stopped run redoes at most the files it had not recorded, and a rerun
-with nothing changed plans no work.
+The cache holds the latest rows of each file under ``data/run=<id>/file_id=<n>``
+and a manifest of ``(path, n_bytes, modified_at, file_id, run)``. A file needs
+work when its current listing entry is readable and either has no manifest entry
+(``convert``) or differs from it in size or modification time (``reconvert``).
+Files are converted in groups, and each group enters the manifest when its data
+are complete, so a stopped run redoes one group at most. A converted file is
+replaced as a whole, even by no rows, because its manifest entry names the run to
+read. Particles that several files hold are settled on reading.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cosmoslab.operators.deliveries import current_particles, latest_rows
+from cosmoslab.operators.deliveries import latest_rows
 from cosmoslab.operators.points import scale_coordinates
 
-MANIFEST_SCHEMA = "path STRING, n_bytes BIGINT, modified_at TIMESTAMP"
+MANIFEST_SCHEMA = "path STRING, n_bytes BIGINT, modified_at TIMESTAMP, file_id INT, run STRING"
+ROW_SCHEMA = "particle_id BIGINT, x DOUBLE, y DOUBLE, z DOUBLE, written_at TIMESTAMP, run STRING, file_id INT"
+GROUP_FILES = 50  # files converted between two manifest entries
 
 
 def current_listing_by_path(listing: DataFrame) -> DataFrame:
@@ -55,30 +58,41 @@ def read_manifest(spark: SparkSession, cache_dir: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def refresh_cache(spark: SparkSession, listing: DataFrame, raw_particles: DataFrame, cache_dir: str) -> DataFrame:
-    """Convert the files that need it; returns the plan that was carried out.
+def refresh_cache(spark: SparkSession, listing: DataFrame, raw_particles: DataFrame, cache_dir: str,
+                  group_files: int = GROUP_FILES) -> DataFrame:
+    """Convert the files that need it, in groups; returns the plan that was carried out.
 
-    The plan has one row per file, so it is small; it is materialised once
-    (written next to the manifest) and the particles are semi-joined to the
-    planned file ids, broadcast.
+    The plan has one row per file. It is written once, so that later groups do
+    not depend on the manifest that earlier ones extend.
     """
-    plan_dir = os.path.join(cache_dir, "last_plan")
-    plan_cache_work(listing, read_manifest(spark, cache_dir)).write.mode("overwrite").parquet(plan_dir)
+    plan_dir = os.path.join(cache_dir, "plans", uuid.uuid4().hex)
+    (plan_cache_work(listing, read_manifest(spark, cache_dir))
+     .join(current_listing_by_path(listing).select("path", "n_bytes", "modified_at"), "path")
+     .write.parquet(plan_dir))
     plan = spark.read.parquet(plan_dir)
-    if plan.limit(1).count() == 0:
-        return plan
-    ids = F.broadcast(plan.select("file_id").distinct())
-    pts = scale_coordinates(current_particles(raw_particles, ["file_id", "x", "y", "z"]))
-    (pts.join(ids, "file_id", "left_semi").repartitionByRange("file_id", "z")
+    n_groups = -(-plan.count() // group_files)
+    for group in range(n_groups):
+        convert_files(plan.where(F.pmod(F.xxhash64("path"), F.lit(n_groups)) == group), raw_particles, cache_dir)
+    return plan.select("path", "file_id", "action")
+
+
+def convert_files(files: DataFrame, raw_particles: DataFrame, cache_dir: str) -> None:
+    """Write the latest rows of each planned file, then record the files in the manifest."""
+    run = uuid.uuid4().hex
+    rows = raw_particles.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    latest = rows.groupBy("file_id", "particle_id").agg(
+        *(F.max_by(c, "written_at").alias(c) for c in "xyz"), F.max("written_at").alias("written_at"))
+    (scale_coordinates(latest).withColumn("run", F.lit(run)).repartitionByRange("file_id", "z")
      .sortWithinPartitions("file_id", "z")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
-     .parquet(os.path.join(cache_dir, "data")))
-    cur = current_listing_by_path(listing).select("path", "n_bytes", "modified_at")
-    (cur.join(plan.select("path"), "path", "left_semi")
+     .write.mode("append").partitionBy("run", "file_id").parquet(os.path.join(cache_dir, "data")))
+    (files.select("path", "n_bytes", "modified_at", "file_id", F.lit(run).alias("run"))
      .write.mode("append").parquet(os.path.join(cache_dir, "manifest")))
-    return plan
 
 
 def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
-    """The cached scaled coordinates ``(particle_id, x, y, z, written_at, file_id)``."""
-    return spark.read.parquet(os.path.join(cache_dir, "data"))
+    """The cached scaled coordinates ``(particle_id, x, y, z, written_at, file_id)``, one row per particle."""
+    runs = latest_rows(read_manifest(spark, cache_dir), "path", ["file_id", "run"], ts="modified_at")
+    data = spark.read.schema(ROW_SCHEMA).parquet(os.path.join(cache_dir, "data"))
+    current = data.join(runs.select("run", "file_id"), ["run", "file_id"], "left_semi").drop("run")
+    return latest_rows(current, "particle_id", ["x", "y", "z", "file_id"]).select(
+        "particle_id", "x", "y", "z", "written_at", "file_id")

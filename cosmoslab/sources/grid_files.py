@@ -13,15 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Saved grid names: hist2d_{axis}_{lo}_{hi}_{bins}_log.csv (the counts are raw).
 GRID_NAME = r"hist2d_([xyz])_(-?[0-9]+)_(-?[0-9]+)_([0-9]+)_log\.csv$"
+# Folders of grids that this library saves.
+GRID_FOLDER = r"/axis=([xyz])/lo=(-?[0-9]+)(?:\.0)?/hi=(-?[0-9]+)(?:\.0)?/bins=([0-9]+)/"
 # Number format of saved grids (18 digits after the point, exponent form).
 NUMBER_FORMAT = "%.18e"
 
 
+def _named(path: str, part: int) -> Column:
+    """A part of the grid's name, from the file name or else from its folders."""
+    return F.when(F.col(path).rlike(GRID_FOLDER), F.regexp_extract(path, GRID_FOLDER, part)).otherwise(
+        F.regexp_extract(path, GRID_NAME, part))
+
+
 def parse_grid_texts(texts: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """One row per number: ``(path, axis, lo, hi, bins, i, j, value)``.
 
@@ -34,10 +42,8 @@ def parse_grid_texts(texts: DataFrame, path: str = "path", content: str = "conte
     lines = F.when((n > 0) & (F.element_at(lines, -1) == F.lit("")), F.slice(lines, 1, n - 1)).otherwise(lines)
     named = texts.select(
         F.col(path).alias("path"),
-        F.regexp_extract(path, GRID_NAME, 1).alias("axis"),
-        F.regexp_extract(path, GRID_NAME, 2).try_cast("int").alias("lo"),
-        F.regexp_extract(path, GRID_NAME, 3).try_cast("int").alias("hi"),
-        F.regexp_extract(path, GRID_NAME, 4).try_cast("int").alias("bins"),
+        _named(path, 1).alias("axis"), _named(path, 2).try_cast("int").alias("lo"),
+        _named(path, 3).try_cast("int").alias("hi"), _named(path, 4).try_cast("int").alias("bins"),
         lines.alias("_lines"))
     per_line = named.select("path", "axis", "lo", "hi", "bins", F.posexplode("_lines").alias("i", "_line"))
     # A grid text arrives as one row; spreading its lines over tasks lets many
@@ -81,7 +87,8 @@ def write_grid_csv(lines: DataFrame, out_dir: str, keys: Sequence[str]) -> None:
     """Write each grid's lines, in line order, to its own folder ``key=value/...`` under ``out_dir``.
 
     All lines of a grid go to one task (a grid is at most ``n`` lines), sorted
-    by line number, so each grid folder holds one ordered text file.
+    by line number, so each grid folder holds one ordered text file. A grid
+    replaces the one saved earlier under the same keys; others stay.
     """
     (lines.repartition(*keys).sortWithinPartitions(*keys, "i")
-     .select(*keys, "line").write.mode("overwrite").partitionBy(*keys).text(out_dir))
+     .select(*keys, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(out_dir))

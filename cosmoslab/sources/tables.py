@@ -80,75 +80,25 @@ def require_columns(df: DataFrame, required: dict[str, str], table: str = "input
     return df
 
 
-# Table DataFrames and header rows already read in a session, by path. Listing
-# files and reading Parquet footers happens on the driver for every read; jobs
-# over the same snapshot reuse one DataFrame per table instead.
-_TABLES: dict[tuple[int, str], DataFrame] = {}
-_SIZES: dict[str, int | None] = {}
-_HEADERS: dict[tuple[int, str, int], Row] = {}
-
-
-def forget_tables() -> None:
-    """Drop remembered tables, sizes and headers (after the tables under a root change)."""
-    _TABLES.clear()
-    _HEADERS.clear()
-    _SIZES.clear()
-
-
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read table ``name`` under ``root``, checking its schema when it is a known table.
 
-    The DataFrame is remembered for the session, so later jobs skip the file
-    listing; call ``forget_tables`` when the files under ``root`` change.
+    The files are listed on every call, so deliveries that arrive during a
+    session are in the next job's input.
     """
-    path = table_path(root, name)
-    key = (id(spark), path)
-    df = _TABLES.get(key)
-    if df is None:
-        df = spark.read.parquet(path)
-        _TABLES[key] = df
+    df = spark.read.parquet(table_path(root, name))
     if check and name in SCHEMAS:
         require_columns(df, SCHEMAS[name], name)
     return df
 
 
-def table_bytes(root: str, name: str) -> int | None:
-    """Total size of the files of table ``name`` under ``root``, or None when
-    the file system cannot be listed from Python (the caller then treats the
-    table as large). One metadata listing on the driver; no data is read.
-    """
-    path = table_path(root, name)
-    if path not in _SIZES:
-        _SIZES[path] = _listed_bytes(path)
-    return _SIZES[path]
-
-
-def _listed_bytes(path: str) -> int | None:
-    try:
-        from pyarrow import fs as pafs
-        filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path))
-        info = filesystem.get_file_info(inner)
-        if info.type == pafs.FileType.File:
-            return int(info.size)
-        if info.type != pafs.FileType.Directory:
-            return None
-        listed = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
-        return sum(int(i.size or 0) for i in listed if i.type == pafs.FileType.File)
-    except (ImportError, OSError, ValueError):
-        return None
-
-
 def snapshot_header(spark: SparkSession, root: str, snap: int = DEFAULT_SNAP) -> Row:
     """Return the header row of one snapshot (box size, scale factor, h, file count).
 
     The header table holds one row per snapshot, so this brings back a single
     row of scalars that the jobs use as literals.
     """
-    key = (id(spark), root.rstrip("/"), int(snap))
-    if key not in _HEADERS:
-        rows = (read_table(spark, root, "snap_headers")
-                .where(F.col("snap") == F.lit(snap)).limit(1).collect())
-        if not rows:
-            raise ValueError(f"snapshot {snap} has no header")
-        _HEADERS[key] = rows[0]
-    return _HEADERS[key]
+    rows = read_table(spark, root, "snap_headers").where(F.col("snap") == F.lit(snap)).limit(1).collect()
+    if not rows:
+        raise ValueError(f"snapshot {snap} has no header")
+    return rows[0]

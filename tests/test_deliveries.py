@@ -6,10 +6,10 @@ import math
 
 from pyspark.sql import functions as F
 
-from cosmoslab.operators.deliveries import FILTER_FIRST_SETTING, latest_rows, latest_rows_where
-from cosmoslab.plans import catalogs, gas, projections
-from cosmoslab.sources.tables import forget_tables, table_bytes
-from conftest import assert_frames_match, data_dir
+from cosmoslab.operators.deliveries import latest_rows, latest_rows_where
+from cosmoslab.plans import projections
+from cosmoslab.sources.tables import read_table
+from conftest import data_dir
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = T0 + dt.timedelta(hours=36)
@@ -62,33 +62,15 @@ def test_one_row_per_id_with_latest_time(spark):
     assert got[6] == T1 and got[3] == T1 and got[4] == T0
 
 
-def test_both_plans_of_filtered_jobs_agree(spark):
-    root = data_dir("odd")
-    jobs = [projections.slab_projection, projections.slab_projection_all_axes, projections.stacked_histogram,
-            projections.slab_filter, gas.halo_members, gas.halo_temperature_map, catalogs.catalog_counts]
-    small_plan = [job(spark, root).toPandas() for job in jobs]
-    spark.conf.set(FILTER_FIRST_SETTING, "0")
-    try:
-        for job, expected in zip(jobs, small_plan):
-            df = job(spark, root)
-            assert_frames_match(df.toPandas(), expected)
-        plan = projections.slab_projection(spark, root)._jdf.queryExecution().executedPlan().toString()
-        assert "ReadSchema: struct<particle_id:bigint,written_at:timestamp>" in plan
-    finally:
-        spark.conf.unset(FILTER_FIRST_SETTING)
-
-
 def test_filter_first_plan_shuffles_each_side_once(spark):
     # With broadcasts off, as for two large sides, the join back must reuse the
     # id partitioning of the latest-time aggregate: one exchange of all ids
     # and times, one of the candidates, none between the join and the dedupe.
-    spark.conf.set(FILTER_FIRST_SETTING, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = projections.slab_projection(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset(FILTER_FIRST_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning(particle_id") == 2
@@ -96,13 +78,10 @@ def test_filter_first_plan_shuffles_each_side_once(spark):
     assert "SortMergeJoin [particle_id" in plan
 
 
-def test_table_sizes_come_from_the_file_listing(tmp_path):
-    folder = tmp_path / "dm_particles.parquet"
-    folder.mkdir()
-    (folder / "part-0.parquet").write_bytes(b"x" * 100)
-    (folder / "part-1.parquet").write_bytes(b"x" * 23)
-    (tmp_path / "halos.parquet").write_bytes(b"x" * 7)
-    forget_tables()
-    assert table_bytes(str(tmp_path), "dm_particles") == 123
-    assert table_bytes(str(tmp_path), "halos") == 7
-    assert table_bytes(str(tmp_path), "absent") is None
+def test_deliveries_during_a_session_are_read(spark, tmp_path):
+    rows = read_table(spark, data_dir("sf0.001"), "dm_particles")
+    folder = str(tmp_path / "dm_particles.parquet")
+    rows.where("particle_id % 2 = 0").write.parquet(folder)
+    first = projections.scale_coordinates(spark, str(tmp_path)).count()
+    rows.where("particle_id % 2 = 1").write.mode("append").parquet(folder)
+    assert first < projections.scale_coordinates(spark, str(tmp_path)).count() == rows.select("particle_id").distinct().count()

@@ -1,16 +1,17 @@
 """Jobs that write: ingest with quarantine, streams over many files in any
 order, the incremental cache, grid CSV files; plus sampling and plan shape."""
 
+import datetime as dt
 import os
 import random
 import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from cosmoslab.operators import trees as T
-from cosmoslab.operators.deliveries import FILTER_FIRST_SETTING
+from cosmoslab.operators import grids, trees as T
 from cosmoslab.plans import grid_files, ingest, projections, streams
 from cosmoslab.sources import cache, grid_files as gf
 from cosmoslab.sources.listing import sample_files
@@ -101,6 +102,50 @@ def test_cache_converts_once_and_reconverts_a_changed_file(spark):
                                 "file_id", "left_semi").select("particle_id").distinct().count()
 
 
+def test_cache_follows_moved_particles_and_resumes_by_groups(spark, monkeypatch):
+    # Made-up files: particle 1 moves from file 0 to file 1, and file 2 becomes empty.
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    out = scratch()
+
+    def listing(at):
+        return spark.createDataFrame([(f"f{i}", i, 10, at, 1, 1) for i in range(3)],
+                                     "path string, file_id int, n_bytes long, modified_at timestamp, "
+                                     "n_dm_declared long, n_gas_declared long")
+
+    def rows(*data):
+        return spark.createDataFrame([(i, f, 1.0, 1.0, 1.0, at) for i, f, at in data],
+                                     "particle_id long, file_id int, x double, y double, z double, written_at timestamp")
+    before = rows((1, 0, t0), (2, 0, t0), (3, 1, t0), (4, 2, t0))
+    convert, done = cache.convert_files, []
+
+    def stops_after_one(*args):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(convert(*args))
+    monkeypatch.setattr(cache, "convert_files", stops_after_one)
+    with pytest.raises(RuntimeError):
+        cache.refresh_cache(spark, listing(t0), before, out, group_files=1)
+    monkeypatch.setattr(cache, "convert_files", convert)
+    finished = cache.read_manifest(spark, out).count()
+    assert cache.refresh_cache(spark, listing(t0), before, out).count() == 3 - finished
+    assert sorted(r.particle_id for r in cache.read_cache(spark, out).collect()) == [1, 2, 3, 4]
+    cache.refresh_cache(spark, listing(t1), rows((2, 0, t1), (1, 1, t1), (3, 1, t1)), out)
+    assert sorted((r.particle_id, r.file_id) for r in cache.read_cache(spark, out).collect()) == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_saved_grids_stay_apart_and_keep_their_shape(spark):
+    root, out = data_dir("sf0.001"), scratch()
+    for axis, bins in (("z", 50), ("x", 50), ("z", 20)):
+        grid_files.save_slab_projection(spark, root, out, axis=axis, bins=bins)
+    back = gf.parse_grid_texts(gf.read_grid_files(spark, f"{out}/*/*/*/*/*.txt"))
+    found = {(r.axis, r.lo, r.hi, r.bins): r["count"] for r in back.groupBy("axis", "lo", "hi", "bins").count().collect()}
+    assert found == {("z", 0, 10, 50): 2500, ("x", 0, 10, 50): 2500, ("z", 0, 10, 20): 400}
+    merged = grids.merge_grids(back)
+    assert {(r.bins, r.n_grids) for r in merged.select("bins", "n_grids").distinct().collect()} == {(50, 2), (20, 1)}
+    with pytest.raises(Exception, match="without a known shape"):
+        grids.merge_grids(back.withColumn("bins", F.lit(None).cast("int"))).collect()
+
+
 def test_sampling_is_repeatable_across_partitionings(spark):
     listing = read_table(spark, data_dir("sf0.01"), "snap_files")
     a = sorted(r.file_id for r in sample_files(listing.repartition(1), 2, seed=11).collect())
@@ -208,20 +253,16 @@ def test_quarantine_list_and_sampled_grid_record_their_inputs(spark):
 def test_projection_from_the_clean_table_equals_the_flagship(spark):
     root, out = data_dir("sf0.001"), scratch()
     ingest.run_ingest_dm_particles(spark, root, out)
-    got = projections.slab_projection_from_clean(spark, out + "/status=clean")
+    got = projections.slab_projection_from_ingested(spark, out, axis="x")
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(z" in plan
-    assert_frames_match(got.toPandas(), projections.slab_projection(spark, root).toPandas())
+    assert "GreaterThanOrEqual(x" in plan
+    assert_frames_match(got.toPandas(), projections.slab_projection(spark, root, axis="x").toPandas())
 
 
 def test_all_axes_projection_equals_three_single_axis_jobs_and_saves_three_grids(spark):
     root, out = data_dir("odd"), scratch()
     got = projections.slab_projection_all_axes(spark, root)
-    spark.conf.set(FILTER_FIRST_SETTING, "0")
-    try:
-        plan = projections.slab_projection_all_axes(spark, root)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset(FILTER_FIRST_SETTING)
+    plan = projections.slab_projection_all_axes(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in plan and "ArrowEvalPython" not in plan
     union = None
     for axis in "xyz":
@@ -230,7 +271,7 @@ def test_all_axes_projection_equals_three_single_axis_jobs_and_saves_three_grids
     assert_frames_match(got.toPandas(), union.toPandas())
     grid_files.save_slab_projection_all_axes(spark, root, out)
     for axis in "xyz":
-        back = gf.parse_grid_texts(gf.read_grid_files(spark, f"{out}/axis={axis}/lo=0.0/hi=10.0/*")).toPandas()
+        back = gf.parse_grid_texts(gf.read_grid_files(spark, f"{out}/axis={axis}/lo=0.0/hi=10.0/bins=500/*")).toPandas()
         assert len(back) == 500 * 500
         expected = got.where(F.col("axis") == axis).toPandas()
         assert back.value.sum() == expected["count"].sum()
