@@ -30,7 +30,7 @@ from cosmoslab.session import scratch_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 PACKAGE_BYTES = 1 << 30  # of WARC data, after which a task starts its next package
-RANGE_BYTES = 8 << 20  # that one read of neighbouring records takes
+RANGE_BYTES = 2 << 20  # that one read of neighbouring records takes
 DATE = "2000-01-01T00:00:00Z"  # of records whose capture time is not known
 PAGE = "urn:page:"
 
@@ -199,7 +199,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     Payloads are checked against their digests; a broken record is an error.
     """
     ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(
+    # Ranges are few rows with much to read, so their number of tasks is fixed.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         _records, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                   "payload_digest string, payload binary")
 

@@ -3,14 +3,12 @@
 A line is cut into one segment more than the edits allowed, so a line within
 that distance holds at least one segment unchanged, near its old place. Lines are
 indexed by length, segment number and segment; longer or equal lines look up the
-few substrings that could be that segment. Matches are confirmed by the banded
-edit distance. All of it is column expressions.
+few substrings that could be that segment. Matches whose frequent characters agree
+in number are confirmed by the banded edit distance. All of it is column expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,39 +18,53 @@ EDITS = 2
 MIN_CHARS = 20  # of lines that are compared by edits; shorter ones must be equal
 
 
-def _segment(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment of a line; the last segments take the remainder."""
-    size, rest = F.floor(length / (EDITS + 1)).cast("int"), length % (EDITS + 1)
-    before = F.greatest(rest + number - (EDITS + 1), F.lit(0))  # longer segments in front of this one
-    return size * number + before + 1, size + F.when(rest + number >= EDITS + 1, 1).otherwise(0)
+# (segment number, how much shorter the indexed line is, shift of the segment's place).
+INDEXED = [(number, 0, 0) for number in range(EDITS + 1)]
+PROBED = [(number, shorter, shift) for shorter in range(EDITS + 1) for number in range(EDITS + 1)
+          for shift in range(max(-number, shorter - EDITS + number), min(number, shorter + EDITS - number) + 1)]
+
+# Frequent characters whose counts two similar lines must nearly share.
+COUNTED = "entario "
 
 
-def _key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(number), length, F.substring(line, start, size))
+def _keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """A row (line_id, counts, key) for each of ``places`` in each line; the last segments of a line take its remainder."""
+    place = F.explode(F.array(*(F.struct(*(F.lit(x).alias(c) for x, c in zip(p, ("number", "shorter", "shift"))))
+                                for p in places)))
+    rows = lines.select("line_id", "counts", "line", "length", place.alias("place")).select(
+        "line_id", "counts", "line", "place.number", "place.shift", (F.col("length") - F.col("place.shorter")).alias("length"))
+    size, rest = F.floor(F.col("length") / (EDITS + 1)).cast("int"), F.col("length") % (EDITS + 1)
+    longer = rest + F.col("number") - (EDITS + 1)  # segments in front that are one character longer, if any
+    start = size * F.col("number") + F.greatest(longer, F.lit(0)) + 1 + F.col("shift")
+    segment = F.substring("line", start, size + F.when(longer >= 0, 1).otherwise(0))
+    return rows.select("line_id", "counts", F.xxhash64("number", "length", segment).alias("key"))
 
 
-def _indexed(line: Column, length: Column) -> Iterator[Column]:
-    for number in range(EDITS + 1):
-        yield _key(line, length, number, *_segment(length, number))
+def _counts(line: Column) -> Column:
+    """Counts of the ``COUNTED`` characters, up to 255 each, a byte for each."""
+    packed = F.lit(0).cast("long")
+    for i, character in enumerate(COUNTED):
+        count = F.length(line) - F.length(F.replace(line, F.lit(character), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(F.least(count, F.lit(255)).cast("long"), 8 * i))
+    return packed
 
 
-def _probed(line: Column, length: Column) -> Iterator[Column]:
-    """Keys of all places where a segment of a line that is at most ``EDITS`` shorter can stand."""
-    for shorter in range(EDITS + 1):
-        for number in range(EDITS + 1):
-            start, size = _segment(length - shorter, number)
-            after = EDITS - number  # segments behind this one
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                yield _key(line, length - shorter, number, start + shift, size)
+def _counts_agree(a: str, b: str) -> Column:
+    """True for all lines within ``EDITS`` edits: an edit changes two counts by one at most."""
+    byte = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(255) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(255))
+            for i in range(len(COUNTED))]
+    return sum(byte[1:], byte[0]) <= 2 * EDITS
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` whose lines differ by one or two edits, from rows of distinct (line_id, line)."""
-    lines = lines.filter(F.length("line") >= MIN_CHARS)
-    line, length = F.col("line"), F.length("line")
-    index = lines.select(F.col("line_id").alias("a"), F.explode(F.array(*_indexed(line, length))).alias("key"))
-    probes = lines.select(F.col("line_id").alias("b"), F.explode(F.array(*_probed(line, length))).alias("key"))
-    pairs = stored(index.join(probes, "key").filter("a <> b").select(
+    lines = lines.withColumn("length", F.length("line")).filter(F.col("length") >= MIN_CHARS)
+    counted = lines.withColumn("counts", _counts(F.col("line")))
+    index = _keys(counted, INDEXED).select("key", F.col("line_id").alias("a"), F.col("counts").alias("a_counts"))
+    probes = _keys(counted, PROBED).select(F.col("key").alias("probe"), F.col("line_id").alias("b"),
+                                           F.col("counts").alias("b_counts"))
+    same = (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & _counts_agree("a_counts", "b_counts")
+    pairs = stored(index.join(probes, same).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = lines.join(wanted, "line_id", "left_semi")
