@@ -24,42 +24,44 @@ PROBED = [(number, shorter, shift) for shorter in range(EDITS + 1) for number in
           for shift in range(max(-number, shorter - EDITS + number), min(number, shorter + EDITS - number) + 1)]
 
 # Frequent characters whose counts two similar lines must nearly share.
-COUNTED = "entario "
+COUNTED = "etaoinsrhldcumg "
 
 
 def _keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
     """A row (line_id, counts, key) for each of ``places`` in each line; the last segments of a line take its remainder."""
     place = F.explode(F.array(*(F.struct(*(F.lit(x).alias(c) for x, c in zip(p, ("number", "shorter", "shift"))))
                                 for p in places)))
-    rows = lines.select("line_id", "counts", "line", "length", place.alias("place")).select(
-        "line_id", "counts", "line", "place.number", "place.shift", (F.col("length") - F.col("place.shorter")).alias("length"))
+    rows = lines.select("line_id", "counts", "code", "length", place.alias("place")).select(
+        "line_id", "counts", "code", "place.number", "place.shift", (F.col("length") - F.col("place.shorter")).alias("length"))
     size, rest = F.floor(F.col("length") / (EDITS + 1)).cast("int"), F.col("length") % (EDITS + 1)
     longer = rest + F.col("number") - (EDITS + 1)  # segments in front that are one character longer, if any
     start = size * F.col("number") + F.greatest(longer, F.lit(0)) + 1 + F.col("shift")
-    segment = F.substring("line", start, size + F.when(longer >= 0, 1).otherwise(0))
+    segment = F.substring("code", start * 4 - 3, (size + F.when(longer >= 0, 1).otherwise(0)) * 4)
     return rows.select("line_id", "counts", F.xxhash64("number", "length", segment).alias("key"))
 
 
 def _counts(line: Column) -> Column:
-    """Counts of the ``COUNTED`` characters, up to 255 each, a byte for each."""
+    """Counts of the ``COUNTED`` characters, four bits of each."""
     packed = F.lit(0).cast("long")
     for i, character in enumerate(COUNTED):
         count = F.length(line) - F.length(F.replace(line, F.lit(character), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(F.least(count, F.lit(255)).cast("long"), 8 * i))
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("long"), 4 * i))
     return packed
 
 
 def _counts_agree(a: str, b: str) -> Column:
     """True for all lines within ``EDITS`` edits: an edit changes two counts by one at most."""
-    byte = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(255) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(255))
-            for i in range(len(COUNTED))]
-    return sum(byte[1:], byte[0]) <= 2 * EDITS
+    apart = [(F.shiftrightunsigned(a, 4 * i) - F.shiftrightunsigned(b, 4 * i)).bitwiseAND(15) for i in range(len(COUNTED))]
+    apart = [F.least(d, 16 - d) for d in apart]  # at least, since only the last four bits are known
+    return sum(apart[1:], apart[0]) <= 2 * EDITS
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``line_id`` whose lines differ by one or two edits, from rows of distinct (line_id, line)."""
-    lines = lines.withColumn("length", F.length("line")).filter(F.col("length") >= MIN_CHARS)
-    counted = lines.withColumn("counts", _counts(F.col("line")))
+    """Pairs (a, b) of ``line_id`` whose lines differ by one or two edits, from rows of distinct (line_id, line, counts)."""
+    lines = lines.filter(F.length("line") >= MIN_CHARS)
+    # Four bytes a character, so that segments are cut without counting characters.
+    counted = lines.withColumn("code", F.encode("line", "UTF-32")).withColumn(
+        "length", (F.octet_length("code") / 4).cast("int"))
     index = _keys(counted, INDEXED).select("key", F.col("line_id").alias("a"), F.col("counts").alias("a_counts"))
     probes = _keys(counted, PROBED).select(F.col("key").alias("probe"), F.col("line_id").alias("b"),
                                            F.col("counts").alias("b_counts"))
@@ -90,8 +92,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lines = _numbered_lines(docs, key, text).withColumns(
         {"line_id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
     distinct = stored(lines.groupBy("line_id", "check").agg(
-        F.min(F.struct(key, "at")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")), "lines")
-    pairs = similar_lines(distinct.select("line_id", "line"))
+        F.min(F.struct(key, "at")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")).withColumn(
+            "counts", _counts(F.col("line"))), "lines")
+    pairs = similar_lines(distinct.select("line_id", "line", "counts"))
     firsts = distinct.select("line_id", "first")
     later = (pairs.join(firsts.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
              .join(firsts.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")
