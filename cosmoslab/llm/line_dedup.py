@@ -51,7 +51,8 @@ def _counts(line: Column) -> Column:
 
 def _counts_agree(a: str, b: str) -> Column:
     """True for all lines within ``EDITS`` edits: an edit changes two counts by one at most."""
-    apart = [(F.shiftrightunsigned(a, 4 * i) - F.shiftrightunsigned(b, 4 * i)).bitwiseAND(15) for i in range(len(COUNTED))]
+    count = [[F.shiftrightunsigned(c, 4 * i).bitwiseAND(15) for c in (a, b)] for i in range(len(COUNTED))]
+    apart = [(x - y).bitwiseAND(15) for x, y in count]
     apart = [F.least(d, 16 - d) for d in apart]  # at least, since only the last four bits are known
     return sum(apart[1:], apart[0]) <= 2 * EDITS
 
