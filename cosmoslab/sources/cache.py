@@ -22,6 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 from cosmoslab.operators.deliveries import latest_rows
 from cosmoslab.operators.points import scale_coordinates
+from cosmoslab.session import scratch_path
+from cosmoslab.sources.tables import read_table
 
 MANIFEST_SCHEMA = "path STRING, n_bytes BIGINT, modified_at TIMESTAMP, file_id INT, run STRING"
 ROW_SCHEMA = "particle_id BIGINT, x DOUBLE, y DOUBLE, z DOUBLE, written_at TIMESTAMP, run STRING, file_id INT"
@@ -89,6 +91,16 @@ def convert_files(files: DataFrame, raw_particles: DataFrame, cache_dir: str) ->
      .write.mode("append").parquet(os.path.join(cache_dir, "manifest")))
 
 
+def cached_coordinates(spark: SparkSession, root: str, cache_dir: str | None = None) -> DataFrame:
+    """Bring the cache of all snapshot files up to date and read the scaled coordinates from it.
+
+    Without ``cache_dir`` a new cache is made below the shared checkpoint folder.
+    """
+    cache_dir = cache_dir or scratch_path(spark, f"coordinates-{uuid.uuid4().hex}")
+    refresh_cache(spark, read_table(spark, root, "snap_files"), read_table(spark, root, "dm_particles"), cache_dir)
+    return read_cache(spark, cache_dir).select("file_id", "particle_id", "x", "y", "z")
+
+
 def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
     """The cached scaled coordinates ``(particle_id, x, y, z, written_at, file_id)``, one row per particle."""
     runs = latest_rows(read_manifest(spark, cache_dir), "path", ["file_id", "run"], ts="modified_at")
