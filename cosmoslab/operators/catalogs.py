@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cosmoslab.functions import physics
@@ -18,6 +18,16 @@ from cosmoslab.functions.units import HUBBLE, array_entry, finite, safe_log10, s
 from cosmoslab.operators.ranking import global_rank
 from cosmoslab.sources.listing import seeded_uniform
 
+# Keys over which the subhalos of one halo are spread.
+SPREAD = 32
+
+
+def _centrals(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
+    """Halos with the fields of their central subhalo; only the columns that a caller keeps are read."""
+    h = halos.where(F.col("first_sub") >= 0).select("halo_id", "first_sub", "n_subs", "m_crit200")
+    s = subhalos.select("subhalo_id", "mass", "mass_in_half_rad_type")
+    return h.join(s, h["first_sub"] == s["subhalo_id"])
+
 
 def central_subhalos(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
     """Each halo with a central, joined to that subhalo.
@@ -25,10 +35,8 @@ def central_subhalos(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
     Returns ``(halo_id, subhalo_id, n_subs, m_crit200, sub_mass)`` plus nothing
     else; halos whose ``first_sub`` is -1 or names no subhalo are left out.
     """
-    h = halos.where(F.col("first_sub") >= 0).select("halo_id", "first_sub", "n_subs", "m_crit200")
-    s = subhalos.select(F.col("subhalo_id"), F.col("mass").alias("sub_mass"))
-    return (h.join(s, h["first_sub"] == s["subhalo_id"])
-            .select("halo_id", "subhalo_id", "n_subs", "m_crit200", "sub_mass"))
+    return _centrals(halos, subhalos).select("halo_id", "subhalo_id", "n_subs", "m_crit200",
+                                             F.col("mass").alias("sub_mass"))
 
 
 def rank_centrals(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
@@ -37,43 +45,40 @@ def rank_centrals(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
     return global_rank(c, "halo_id").select("rank", "halo_id", "subhalo_id")
 
 
-def with_gas_fraction(subhalos: DataFrame) -> DataFrame:
-    return subhalos.select("subhalo_id",
-                           physics.gas_fraction("mass_in_half_rad_type").alias("gas_fraction"))
-
-
 def gas_fraction(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
     """Gas fraction within the stellar half-mass radius of every central."""
-    c = central_subhalos(halos, subhalos).select("halo_id", "subhalo_id")
-    return c.join(with_gas_fraction(subhalos), "subhalo_id").select("halo_id", "subhalo_id", "gas_fraction")
+    return _centrals(halos, subhalos).select(
+        "halo_id", "subhalo_id", physics.gas_fraction("mass_in_half_rad_type").alias("gas_fraction"))
 
 
 def top_centrals(halos: DataFrame, subhalos: DataFrame, offset: int = 0, count: int = 10) -> DataFrame:
-    """Centrals ranked ``offset`` to ``offset + count - 1`` with their gas fractions."""
-    ranked = rank_centrals(halos, subhalos)
-    window = ranked.where((F.col("rank") >= offset) & (F.col("rank") < offset + count))
-    return (window.join(with_gas_fraction(subhalos), "subhalo_id")
+    """Centrals ranked ``offset`` to ``offset + count - 1`` with their gas fractions.
+
+    Only the first ``offset + count`` centrals are kept and numbered.
+    """
+    first = gas_fraction(halos, subhalos).orderBy("halo_id").limit(offset + count)
+    rank = F.row_number().over(Window.orderBy("halo_id")).cast("long") - 1
+    return (first.withColumn("rank", rank).where(F.col("rank") >= offset)
             .select("rank", "halo_id", "subhalo_id", "gas_fraction"))
 
 
 def satellite_gap_check(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
     """For each halo with subhalos: do its subhalos form exactly its id block?
 
-    Subhalos are counted per halo first (a partial aggregate, so a halo with a
-    very large number of subhalos never lands in one task whole), then joined
-    to the halo rows.
+    A halo's subhalos are spread over ``SPREAD`` keys, each with a copy of the
+    halo's row, and their counts are added up, so the largest halo is shared by
+    many tasks.
     """
     h = halos.where(F.col("n_subs") > 0).select("halo_id", "first_sub", "n_subs")
-    s = subhalos.select("subhalo_id", "halo_id")
+    copies = h.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    s = subhalos.select("subhalo_id", "halo_id", F.pmod(F.hash("subhalo_id"), F.lit(SPREAD)).alias("part"))
     in_block = ((F.col("subhalo_id") >= F.col("first_sub"))
                 & (F.col("subhalo_id") < F.col("first_sub") + F.col("n_subs")))
-    counted = (s.join(h, "halo_id")
-               .groupBy("halo_id")
-               .agg(F.count(F.lit(1)).alias("n_found"), F.count_if(in_block).alias("n_in_block")))
-    out = h.join(counted, "halo_id", "left").select(
-        "halo_id", "first_sub", "n_subs",
-        F.coalesce("n_found", F.lit(0)).alias("n_found"),
-        F.coalesce("n_in_block", F.lit(0)).alias("n_in_block"))
+    counted = (copies.join(s, ["halo_id", "part"], "left")
+               .groupBy("halo_id", "part", "first_sub", "n_subs")
+               .agg(F.count("subhalo_id").alias("n_found"), F.count_if(in_block).alias("n_in_block")))
+    out = counted.groupBy("halo_id", "first_sub", "n_subs").agg(
+        F.sum("n_found").alias("n_found"), F.sum("n_in_block").alias("n_in_block"))
     ok = (F.col("n_found") == F.col("n_subs")) & (F.col("n_in_block") == F.col("n_subs"))
     return out.withColumn("ok", ok)
 
@@ -103,12 +108,18 @@ def lookup_halos(halos: DataFrame, subhalos: DataFrame, ids: Iterable[int]) -> D
     h = halos.where(F.col("halo_id").isin(wanted))
     c = subhalos.select(F.col("subhalo_id").alias("_c"), F.col("mass").alias("central_mass"),
                         F.col("sfr").alias("central_sfr"), F.col("flag").alias("central_flag"))
-    # The listed halos are at most len(ids) rows, so the central lookup joins
-    # against that small set rather than shuffling the subhalo catalog twice.
+    # The listed halos are few, so the subhalos are cut down to their centrals
+    # where they are read, and only those reach the join.
+    c = c.join(F.broadcast(h.select(F.col("first_sub").alias("_c"))), "_c", "left_semi")
     return (h.join(c, (h["first_sub"] == c["_c"]) & (h["first_sub"] >= 0), "left")
             .select(*halos.columns, "central_mass", "central_sfr", "central_flag"))
 
 
+def lookup_subhalos(subhalos: DataFrame, ids: Iterable[int]) -> DataFrame:
+    """Every field of the listed subhalos."""
+    return subhalos.where(F.col("subhalo_id").isin(sorted({int(i) for i in ids})))
+
+
 def stellar_properties(subhalos: DataFrame, h: float = HUBBLE) -> DataFrame:
     """``(subhalo_id, halo_id, star_mass_msun, ssfr, sfr_in_rad)`` within twice the half-mass radius."""
     sm = physics.stellar_mass_msun("mass_in_rad_type", h)
@@ -122,6 +133,22 @@ def quenched_flag(star_mass_msun: Column, sfr_in_rad: Column) -> Column:
     return F.coalesce((star_mass_msun > 0) & (sfr_in_rad == 0), F.lit(False))
 
 
+def galaxy_properties(halos: DataFrame, subhalos: DataFrame) -> DataFrame:
+    """One row per galaxy: stellar mass, sSFR, quenched, central, gas fraction of centrals.
+
+    One join on the halos' central ids gives the last two.
+    """
+    h = halos.where(F.col("first_sub") >= 0).select(F.col("halo_id").alias("_h"), "first_sub")
+    star_mass = physics.stellar_mass_msun("mass_in_rad_type")
+    gas = F.when(F.col("first_sub").isNotNull(), physics.gas_fraction("mass_in_half_rad_type"))
+    return (subhalos.join(h, subhalos["subhalo_id"] == h["first_sub"], "left")
+            .select("subhalo_id", "halo_id", star_mass.alias("star_mass_msun"),
+                    physics.specific_sfr("sfr_in_rad", star_mass).alias("ssfr"),
+                    quenched_flag(star_mass, F.col("sfr_in_rad")).alias("quenched"),
+                    F.coalesce(F.col("_h") == F.col("halo_id"), F.lit(False)).alias("is_central"),
+                    gas.alias("gas_fraction")))
+
+
 def select_quenched(subhalos: DataFrame) -> DataFrame:
     p = stellar_properties(subhalos)
     return (p.where(quenched_flag(F.col("star_mass_msun"), F.col("sfr_in_rad")))
@@ -147,10 +174,19 @@ def mass_components(subhalos: DataFrame) -> DataFrame:
 
 def scaling_relation(subhalos: DataFrame, h: float = HUBBLE) -> DataFrame:
     """SFR against total mass in solar masses, for pairs plottable on log axes."""
-    m = solar_mass("mass", h)
-    sfr = F.col("sfr").cast("double")
-    return (subhalos.select("subhalo_id", m.alias("mass_msun"), sfr.alias("sfr"))
-            .where(finite("mass_msun") & (F.col("mass_msun") > 0) & finite("sfr") & (F.col("sfr") > 0))
+    return _log_pairs(subhalos.select("subhalo_id", solar_mass("mass", h).alias("mass_msun"),
+                                      F.col("sfr").cast("double").alias("sfr")))
+
+
+def stellar_scaling_relation(subhalos: DataFrame, h: float = HUBBLE) -> DataFrame:
+    """SFR and specific SFR against stellar mass, all within twice the half-mass radius, as in :func:`scaling_relation`."""
+    p = stellar_properties(subhalos, h).select("subhalo_id", F.col("star_mass_msun").alias("mass_msun"),
+                                               F.col("sfr_in_rad").cast("double").alias("sfr"))
+    return _log_pairs(p).withColumn("log_ssfr", F.col("log_sfr") - F.col("log_mass"))
+
+
+def _log_pairs(pairs: DataFrame) -> DataFrame:
+    return (pairs.where(finite("mass_msun") & (F.col("mass_msun") > 0) & finite("sfr") & (F.col("sfr") > 0))
             .select("subhalo_id", "mass_msun", "sfr", F.log10("mass_msun").alias("log_mass"),
                     F.log10("sfr").alias("log_sfr")))
 

@@ -228,16 +228,20 @@ def per_file_projections(points: DataFrame, bins: int = 500, key: str = "file_id
             .groupBy(key, "plane", "i", "j").agg(F.count(F.lit(1)).alias("count")))
 
 
-def stacked_histogram(points: DataFrame, bins: int = 500, axis: str = "z", lo: float = 100.0,
-                      hi: float = 105.0, closed: str = "both", key: str = "file_id") -> DataFrame:
+def stacked_histogram(points: DataFrame, bins: int = 500, axis: str = "z", lo: float | None = 100.0,
+                      hi: float | None = 105.0, closed: str = "both", key: str = "file_id") -> DataFrame:
     """Legacy grid: bin each file's slab on the file's own range, add cells by index.
 
+    Without ``lo`` and ``hi`` whole files are binned.
+
     Cells of different files with equal ``(i, j)`` cover different regions of
     space, so the sum is not a map; it reproduces the older scripts' output.
     """
     u, v = PLANES[check_axis(axis)]
     clean = points.where(finite("x") & finite("y") & finite("z"))
-    in_slab = slab_filter(clean, axis, lo, hi, closed).select(key, u, v)
+    if lo is not None and hi is not None:
+        clean = slab_filter(clean, axis, lo, hi, closed)
+    in_slab = clean.select(key, u, v)
     joined = in_slab.join(_per_file_ranges(in_slab, (u, v), key), key)
     inside = (in_range(u, F.col(f"_{u}_lo"), F.col(f"_{u}_hi"))
               & in_range(v, F.col(f"_{v}_lo"), F.col(f"_{v}_hi")))

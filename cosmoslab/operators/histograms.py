@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cosmoslab.functions.binning import auto_range, bin_of_in_range, in_range
 from cosmoslab.functions.units import finite
 
+# Narrow cells in a running bin, of which one or two hold its median.
+CELLS = 1024
+
 
 def histogram1d(values: DataFrame, col: str, bins: int) -> DataFrame:
     """Counts in ``bins`` equal bins between the min and max of non-NULL, non-NaN ``col``.
@@ -73,9 +76,29 @@ def running_bins(values: DataFrame, col: str, bin_size: float,
 
 
 def running_histogram(values: DataFrame, col: str, bin_size: float) -> DataFrame:
-    """Per non-empty running bin: ``(bin, median, count)``; the median is exact."""
-    return (running_bins(values, col, bin_size).groupBy("bin")
-            .agg(F.median("v").alias("median"), F.count(F.lit(1)).alias("count")))
+    """Per non-empty running bin: ``(bin, median, count)``; the median is exact.
+
+    Equal values are counted first. Counts of ``CELLS`` narrow cells to a bin
+    then tell which cell holds the middle ranks, and only that cell's values are
+    put in order, so a bin with most of the rows needs no large task.
+    """
+    cell = F.floor(F.col("v") * F.lit(CELLS / float(bin_size)))
+    counted = (running_bins(values, col, bin_size).groupBy("bin", "v").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("cell", cell))
+    in_bin = Window.partitionBy("bin")
+    upto = in_bin.orderBy("cell")
+    cells = (counted.groupBy("bin", "cell").agg(F.sum("n").alias("n"))
+             .select("bin", "cell", F.sum("n").over(in_bin).alias("count"),
+                     (F.sum("n").over(upto) - F.col("n")).alias("before"), F.sum("n").over(upto).alias("until")))
+    low, high = F.floor((F.col("count") - 1) / 2), F.floor(F.col("count") / 2)
+    middle = cells.where((F.col("before") <= high) & (F.col("until") > low)).drop("until")
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("bin", "cell").orderBy("v"))
+    ranked = counted.join(middle, ["bin", "cell"]).withColumn("last", last)
+    # The value at a rank is the least one whose last rank lies beyond it.
+    return (ranked.groupBy("bin", "count")
+            .agg(F.min(F.when(F.col("last") > low, F.col("v"))).alias("a"),
+                 F.min(F.when(F.col("last") > high, F.col("v"))).alias("b"))
+            .select("bin", (F.col("a") * 0.5 + F.col("b") * 0.5).alias("median"), "count"))
 
 
 def per_dex_density(counts: DataFrame, box_kpc: float, dex: float, count: str = "count") -> DataFrame:

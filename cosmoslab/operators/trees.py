@@ -40,12 +40,17 @@ def star_mass(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("star_mass", array_entry("mass_type", STARS))
 
 
-def main_branch_history(nodes: DataFrame, snap: int = ROOT_SNAP) -> DataFrame:
+def main_branch_history(nodes: DataFrame, snap: int = ROOT_SNAP,
+                        subhalo_ids: Iterable[int] | None = None) -> DataFrame:
     """Mass by snapshot along each root's main progenitor branch.
 
-    Returns ``(tree_id, root_subhalo_id, node_id, snap, mass, star_mass)``.
+    ``subhalo_ids`` limits the roots to those subhalos. Returns
+    ``(tree_id, root_subhalo_id, node_id, snap, mass, star_mass)``.
     """
     r = roots(nodes, snap)
+    if subhalo_ids is not None:
+        # No more rows than listed ids, so the nodes are filtered where they are read.
+        r = F.broadcast(r.where(F.col("root_subhalo_id").isin(sorted({int(i) for i in subhalo_ids}))))
     n = star_mass(nodes).select("tree_id", "node_id", "snap", "mass", "star_mass")
     on_branch = (F.col("node_id") >= F.col("root_id")) & (F.col("node_id") <= F.col("root_main_leaf"))
     return (n.join(r, "tree_id").where(on_branch)
@@ -55,8 +60,8 @@ def main_branch_history(nodes: DataFrame, snap: int = ROOT_SNAP) -> DataFrame:
 def _peaks(nodes: DataFrame) -> DataFrame:
     w = (Window.partitionBy("tree_id", "main_leaf").orderBy(F.col("node_id").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (star_mass(nodes).select("tree_id", "main_leaf", "node_id", "snap", "star_mass")
-            .select("node_id", "snap", F.max("star_mass").over(w).alias("peak_star_mass")))
+    return (star_mass(nodes).select("tree_id", "main_leaf", "node_id", "snap", "descendant", "star_mass")
+            .withColumn("peak_star_mass", F.max("star_mass").over(w)))
 
 
 def peak_past_mass(nodes: DataFrame) -> DataFrame:
@@ -69,31 +74,39 @@ def peak_past_mass(nodes: DataFrame) -> DataFrame:
     return _peaks(nodes).select("node_id", "peak_star_mass")
 
 
+def _progenitor_pairs(nodes: DataFrame) -> DataFrame:
+    """Each other progenitor beside the first one of the same descendant, in all branches.
+
+    A first progenitor is the node after its descendant, so every other node
+    stands in one pair at most and the pairs never outnumber the nodes.
+    """
+    # Roots have no descendant (-1); dropping them keeps that key from
+    # gathering every root into one task.
+    progs = _peaks(nodes).where(F.col("descendant") != NONE)
+    first = F.col("node_id") == F.col("descendant") + 1
+    firsts = progs.where(first).select("tree_id", F.col("descendant").alias("desc_node_id"),
+                                       F.col("node_id").alias("first_prog_id"), "main_leaf", "snap",
+                                       F.col("peak_star_mass").alias("peak_first"))
+    others = progs.where(~first).select("tree_id", F.col("descendant").alias("desc_node_id"),
+                                        F.col("node_id").alias("sibling_id"),
+                                        F.col("peak_star_mass").alias("peak_sibling"))
+    ratio = F.when(F.col("peak_first") != 0, F.col("peak_sibling") / F.col("peak_first"))
+    return firsts.join(others, ["tree_id", "desc_node_id"]).withColumn("ratio", ratio)
+
+
 def merger_pairs(nodes: DataFrame, snap: int = ROOT_SNAP) -> DataFrame:
     """Every (first progenitor, other progenitor) pair on each root's main branch.
 
+    A first progenitor is on that branch when it shares the root's main leaf.
     Returns ``(tree_id, desc_node_id, first_prog_id, sibling_id, snap, ratio,
     peak_first, peak_sibling, root_subhalo_id)`` with
     ``ratio = peak(sibling) / peak(first)``, NULL when a peak is NULL or the
     first progenitor's peak is 0; ``snap`` is the first progenitor's.
     """
-    branch = main_branch_history(nodes, snap).select("tree_id", "root_subhalo_id",
-                                                     F.col("node_id").alias("desc_node_id"))
-    links = nodes.select(F.col("node_id").alias("desc_node_id"), F.col("first_prog").alias("first_prog_id"))
-    descs = branch.join(links, "desc_node_id").where(F.col("first_prog_id") != NONE)
-    # Roots have no descendant (-1); dropping them keeps that key from
-    # gathering every root into one task.
-    progs = (nodes.where(F.col("descendant") != NONE)
-             .select(F.col("descendant").alias("desc_node_id"), F.col("node_id").alias("sibling_id")))
-    pairs = descs.join(progs, "desc_node_id").where(F.col("sibling_id") != F.col("first_prog_id"))
-    peaks = _peaks(nodes)
-    pf = peaks.select(F.col("node_id").alias("first_prog_id"), "snap", F.col("peak_star_mass").alias("peak_first"))
-    ps = peaks.select(F.col("node_id").alias("sibling_id"), F.col("peak_star_mass").alias("peak_sibling"))
-    ratio = F.when(F.col("peak_first").isNotNull() & F.col("peak_sibling").isNotNull()
-                   & (F.col("peak_first") != 0), F.col("peak_sibling") / F.col("peak_first"))
-    return (pairs.join(pf, "first_prog_id").join(ps, "sibling_id")
+    r = roots(nodes, snap).select("tree_id", F.col("root_main_leaf").alias("main_leaf"), "root_subhalo_id")
+    return (_progenitor_pairs(nodes).join(r, ["tree_id", "main_leaf"])
             .select("tree_id", "desc_node_id", "first_prog_id", "sibling_id", "snap",
-                    ratio.alias("ratio"), "peak_first", "peak_sibling", "root_subhalo_id"))
+                    "ratio", "peak_first", "peak_sibling", "root_subhalo_id"))
 
 
 def count_mergers(nodes: DataFrame, ratio: float = 0.25, inclusive: bool = True,
@@ -106,10 +119,11 @@ def count_mergers(nodes: DataFrame, ratio: float = 0.25, inclusive: bool = True,
     lo, hi = float(ratio), 1.0 / float(ratio)
     q = F.col("ratio")
     inside = (q >= lo) & (q <= hi) if inclusive else (q > lo) & (q < hi)
-    major = (F.col("peak_first") > 0) & (F.col("peak_sibling") > 0) & inside
-    counted = (merger_pairs(nodes, snap).groupBy("tree_id")
-               .agg(F.count_if(F.coalesce(major, F.lit(False))).alias("n_mergers")))
-    return (roots(nodes, snap).select("tree_id", "root_subhalo_id").join(counted, "tree_id", "left")
+    counted = (_progenitor_pairs(nodes)
+               .where((F.col("peak_first") > 0) & (F.col("peak_sibling") > 0) & inside)
+               .groupBy("tree_id", "main_leaf").agg(F.count(F.lit(1)).alias("n_mergers")))
+    r = roots(nodes, snap).select("tree_id", F.col("root_main_leaf").alias("main_leaf"), "root_subhalo_id")
+    return (r.join(counted, ["tree_id", "main_leaf"], "left")
             .select("tree_id", "root_subhalo_id", F.coalesce("n_mergers", F.lit(0)).alias("n_mergers")))
 
 

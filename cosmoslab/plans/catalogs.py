@@ -59,6 +59,11 @@ def lookup_object(spark: SparkSession, root: str, ids: Sequence[int] = (0,)) ->
     return cat.lookup_halos(*_cats(spark, root), ids)
 
 
+def lookup_subhalos(spark: SparkSession, root: str, ids: Sequence[int] = (0,)) -> DataFrame:
+    """Every field of the listed subhalos."""
+    return cat.lookup_subhalos(read_table(spark, root, "subhalos"), ids)
+
+
 def specific_sfr(spark: SparkSession, root: str) -> DataFrame:
     """Stellar mass (solar masses) and specific SFR of every subhalo."""
     return cat.stellar_properties(read_table(spark, root, "subhalos")).select(
@@ -70,6 +75,11 @@ def scaling_relation(spark: SparkSession, root: str) -> DataFrame:
     return cat.scaling_relation(read_table(spark, root, "subhalos"))
 
 
+def stellar_scaling_relation(spark: SparkSession, root: str) -> DataFrame:
+    """SFR and specific SFR against stellar mass for subhalos with both positive and finite."""
+    return cat.stellar_scaling_relation(read_table(spark, root, "subhalos"))
+
+
 def select_quenched(spark: SparkSession, root: str) -> DataFrame:
     """Galaxies with stars but no star formation."""
     return cat.select_quenched(read_table(spark, root, "subhalos"))
@@ -149,17 +159,9 @@ def halo_mass_function(spark: SparkSession, root: str, width: float = HMF_BIN_DE
 def galaxy_property_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per galaxy: stellar mass, sSFR, quenched, central, gas fraction, mergers."""
     halos, subs = _cats(spark, root)
-    props = cat.stellar_properties(subs)
-    member = cat.subhalo_membership(halos, subs).select("subhalo_id", "is_central")
-    gf = cat.gas_fraction(halos, subs).select("subhalo_id", "gas_fraction")
     mergers = (trees.count_mergers(read_table(spark, root, "tree_nodes"))
                .select(F.col("root_subhalo_id").alias("subhalo_id"), "n_mergers"))
-    return (props.join(member, "subhalo_id", "left").join(gf, "subhalo_id", "left")
-            .join(mergers, "subhalo_id", "left")
-            .select("subhalo_id", "halo_id", "star_mass_msun", "ssfr",
-                    cat.quenched_flag(F.col("star_mass_msun"), F.col("sfr_in_rad")).alias("quenched"),
-                    F.coalesce("is_central", F.lit(False)).alias("is_central"),
-                    "gas_fraction", "n_mergers"))
+    return cat.galaxy_properties(halos, subs).join(mergers, "subhalo_id", "left")
 
 
 def save_galaxy_property_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -210,6 +212,8 @@ LOOKUP_OBJECT_SQL = (
 SSFR_EXPR = (f"CASE WHEN {STAR_MSUN} <> 0 AND {q.notnan('sfr_in_rad')} AND {q.notnan(STAR_MSUN)} "
              f"THEN sfr_in_rad / {STAR_MSUN} END")
 
+LOOKUP_SUBHALOS_SQL = "SELECT * FROM subhalos WHERE subhalo_id IN (0)"
+
 SPECIFIC_SFR_SQL = f"SELECT subhalo_id, {STAR_MSUN} AS star_mass_msun, {SSFR_EXPR} AS ssfr FROM subhalos"
 
 SCALING_RELATION_SQL = (
@@ -218,6 +222,13 @@ SCALING_RELATION_SQL = (
     f"WHERE {q.notnan('mass_msun')} AND mass_msun > 0 AND {q.notnan('sfr')} AND sfr > 0 "
     "AND mass_msun < 'inf'::DOUBLE AND sfr < 'inf'::DOUBLE")
 
+STELLAR_SCALING_RELATION_SQL = (
+    f"WITH t AS (SELECT subhalo_id, {STAR_MSUN} AS mass_msun, sfr_in_rad::DOUBLE AS sfr FROM subhalos) "
+    "SELECT subhalo_id, mass_msun, sfr, log10(mass_msun) AS log_mass, log10(sfr) AS log_sfr, "
+    "log10(sfr) - log10(mass_msun) AS log_ssfr FROM t "
+    f"WHERE {q.notnan('mass_msun')} AND mass_msun > 0 AND {q.notnan('sfr')} AND sfr > 0 "
+    "AND mass_msun < 'inf'::DOUBLE AND sfr < 'inf'::DOUBLE")
+
 QUENCHED_EXPR = f"coalesce({STAR_MSUN} > 0 AND sfr_in_rad = 0, false)"
 
 SELECT_QUENCHED_SQL = (

@@ -113,9 +113,11 @@ def per_file_projections(spark: SparkSession, root: str, bins: int = 500) -> Dat
     return grids.per_file_projections(cur, bins)
 
 
-def stacked_histogram(spark: SparkSession, root: str, bins: int = 500, lo: float = 100.0,
-                      hi: float = 105.0) -> DataFrame:
-    """Legacy per-file-range grid of the closed slab ``lo <= z <= hi`` (cMpc/h)."""
+def stacked_histogram(spark: SparkSession, root: str, bins: int = 500, lo: float | None = 100.0,
+                      hi: float | None = 105.0) -> DataFrame:
+    """Legacy per-file-range grid of the closed slab ``lo <= z <= hi`` (cMpc/h), or of the whole box without limits."""
+    if lo is None or hi is None:
+        return grids.stacked_histogram(scaled_particles(spark, root, extra=["file_id"]), bins, "z", None, None)
     pts = slab_particles(spark, root, "z", lo, hi, "both", extra=["file_id"])
     return grids.stacked_histogram(pts, bins, "z", lo, hi, "both")
 

@@ -18,9 +18,9 @@ def _nodes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tree_nodes")
 
 
-def main_branch_history(spark: SparkSession, root: str) -> DataFrame:
-    """Mass by snapshot along the main progenitor branch of every root."""
-    return trees.main_branch_history(_nodes(spark, root))
+def main_branch_history(spark: SparkSession, root: str, subhalo_ids: Sequence[int] | None = None) -> DataFrame:
+    """Mass by snapshot along the main progenitor branch of every root, or of the listed final subhalos."""
+    return trees.main_branch_history(_nodes(spark, root), subhalo_ids=subhalo_ids)
 
 
 def peak_past_mass(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,10 @@ JOBS = [
     ("satellite_gap_check", catalogs.satellite_gap_check, catalogs.SATELLITE_GAP_CHECK_SQL),
     ("gas_fraction", catalogs.gas_fraction, catalogs.GAS_FRACTION_SQL),
     ("lookup_object", catalogs.lookup_object, catalogs.LOOKUP_OBJECT_SQL),
+    ("lookup_subhalos", catalogs.lookup_subhalos, catalogs.LOOKUP_SUBHALOS_SQL),
     ("specific_sfr", catalogs.specific_sfr, catalogs.SPECIFIC_SFR_SQL),
     ("scaling_relation", catalogs.scaling_relation, catalogs.SCALING_RELATION_SQL),
+    ("stellar_scaling_relation", catalogs.stellar_scaling_relation, catalogs.STELLAR_SCALING_RELATION_SQL),
     ("select_quenched", catalogs.select_quenched, catalogs.SELECT_QUENCHED_SQL),
     ("mass_components", catalogs.mass_components, catalogs.MASS_COMPONENTS_SQL),
     ("solar_mass", catalogs.solar_mass, catalogs.SOLAR_MASS_SQL),
