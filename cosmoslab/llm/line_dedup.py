@@ -18,10 +18,12 @@ EDITS = 2
 MIN_CHARS = 20  # of lines that are compared by edits; shorter ones must be equal
 
 
-# (segment number, how much shorter the indexed line is, shift of the segment's place).
+# (segment number, how much shorter the indexed line is, shift of the segment's place). Of two equally long
+# lines, one gains a character before it loses one, so the other finds its segments in place or to the right.
 INDEXED = [(number, 0, 0) for number in range(EDITS + 1)]
 PROBED = [(number, shorter, shift) for shorter in range(EDITS + 1) for number in range(EDITS + 1)
-          for shift in range(max(-number, shorter - EDITS + number), min(number, shorter + EDITS - number) + 1)]
+          for shift in range(max(-number, shorter - EDITS + number), min(number, shorter + EDITS - number) + 1)
+          if shorter or shift >= 0]
 
 # Frequent characters whose counts two similar lines must nearly share.
 COUNTED = "etaoinsrhldcumg "
