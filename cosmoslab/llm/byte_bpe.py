@@ -138,6 +138,8 @@ def _bounds(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
+BLOCK = 500_000  # characters split at once; the arrays of a block take about fifty bytes for each
+
 # Rank of a pair that no token joins; bytes of a piece up to which pieces are merged together.
 NEVER, SHORT = 1 << 30, 64
 
@@ -145,7 +147,7 @@ NEVER, SHORT = 1 << 30, 64
 class Vocabulary:
     """Ranks of byte strings, with a bounded cache of pieces already merged."""
 
-    CACHE = 1_000_000
+    CACHE = 200_000  # pieces, about 40 MB in each Python worker
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -285,7 +287,7 @@ def encode(df: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text
         words = vocabulary(rank_file)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in blocks(texts):
+            for a, b in blocks(texts, BLOCK):
                 ids, counts = words.encode(texts[a:b])
                 bounds = _bounds(counts)
                 ends = _bounds(words.lengths[ids])
@@ -328,4 +330,3 @@ def token_digests(spark: SparkSession, root: str, rank_file: str | None = None)
     return decode(encoded, rank_file).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
-
