@@ -94,7 +94,3 @@ INGEST_DM_PARTICLES_SQL = (
 INGEST_GAS_CELLS_SQL = (
     "SELECT cell_id, file_id, halo_id, x, y, z, mass, internal_energy, electron_abundance, sfr, written_at "
     f"FROM ({_latest_sql('gas_cells', 'cell_id')}) WHERE {_valid_sql()}")
-
-STREAM_INGEST_DM_PARTICLES_SQL = (
-    f"SELECT particle_id, file_id, x, y, z, halo_id, written_at FROM ({_latest_sql('dm_particles', 'particle_id')}) "
-    f"WHERE {_valid_sql()}")

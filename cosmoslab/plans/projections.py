@@ -27,6 +27,7 @@ from cosmoslab.operators import grids, points
 from cosmoslab.functions.units import to_mpc
 from cosmoslab.operators.deliveries import DM_KEY, current_particles, latest_rows_where
 from cosmoslab.plans import sqltext as q
+from cosmoslab.sources.ingest import read_ingested
 from cosmoslab.sources.listing import sample_files as draw_files
 from cosmoslab.sources.tables import read_table
 
@@ -46,13 +47,13 @@ def slab_particles(spark: SparkSession, root: str, axis: str = "z", lo: float =
     """Current particles whose scaled coordinate on ``axis`` lies in the slab,
     with positions in cMpc/h: ``(particle_id, extra..., x, y, z)``.
 
-    On a large table the slab test runs on the raw rows before deduplication
+    The slab test runs on the raw rows before deduplication
     (see ``latest_rows_where``): only the ids and delivery times of all rows
     are shuffled, plus the slab's candidate rows. A wider test in raw ckpc/h on
     the bare column reaches the Parquet scan, so row groups whose range on
     ``axis`` misses the slab are skipped; the exact test is on ``c * 0.001``.
     """
-    return _current_in_slabs(spark, root, [axis], lo, hi, closed, extra)
+    return current_in_slabs(read_table(spark, root, "dm_particles"), [axis], lo, hi, closed, extra)
 
 
 def _in_slab(axis: str, lo: float, hi: float, closed: str) -> Column:
@@ -60,14 +61,14 @@ def _in_slab(axis: str, lo: float, hi: float, closed: str) -> Column:
     return points.raw_slab_prefilter(c, lo, hi) & points.slab_condition(to_mpc(c), lo, hi, closed)
 
 
-def _current_in_slabs(spark: SparkSession, root: str, axes: Sequence[str], lo: float, hi: float,
-                      closed: str = "left", extra: Sequence[str] = ()) -> DataFrame:
-    """Current particles lying in the slab along any of ``axes``, scaled to cMpc/h."""
+def current_in_slabs(deliveries: DataFrame, axes: Sequence[str], lo: float, hi: float,
+                     closed: str = "left", extra: Sequence[str] = ()) -> DataFrame:
+    """Current particles of ``deliveries`` lying in the slab along any of ``axes``, scaled to cMpc/h."""
     # Each exact test implies its raw pre-filter, so AND-ing the OR of the bare
     # pre-filters changes nothing but lets the Parquet scan evaluate it.
     near = reduce(lambda a, b: a | b, [points.raw_slab_prefilter(F.col(a), lo, hi) for a in axes])
     cond = near & reduce(lambda a, b: a | b, [_in_slab(a, lo, hi, closed) for a in axes])
-    cur = latest_rows_where(read_table(spark, root, "dm_particles"), DM_KEY, [*extra, "x", "y", "z"], cond)
+    cur = latest_rows_where(deliveries, DM_KEY, [*extra, "x", "y", "z"], cond)
     return points.scale_coordinates(cur, ("x", "y", "z")).select(DM_KEY, *extra, "x", "y", "z")
 
 
@@ -80,7 +81,7 @@ def slab_projection_all_axes(spark: SparkSession, root: str, lo: float = 0.0, hi
     any of the three slabs (the OR of three range filters reaches it), and
     the grid aggregation is keyed by axis and cell.
     """
-    pts = _current_in_slabs(spark, root, ("x", "y", "z"), lo, hi)
+    pts = current_in_slabs(read_table(spark, root, "dm_particles"), ("x", "y", "z"), lo, hi)
     return grids.slab_projections(pts, ("x", "y", "z"), lo, hi, Axis(0.0, 205.0, bins))
 
 
@@ -199,8 +200,8 @@ def slab_projection_from_ingested(spark: SparkSession, ingest_dir: str, axis: st
     rows are both read: a particle exactly on the box's upper face is
     quarantined, yet the closed last bin counts it.
     """
-    clean = spark.read.parquet(ingest_dir).select("particle_id", "x", "y", "z")
-    near = clean.where(points.raw_slab_prefilter(F.col(axis), lo, hi))
+    current = read_ingested(spark, ingest_dir).select("particle_id", "x", "y", "z")
+    near = current.where(points.raw_slab_prefilter(F.col(axis), lo, hi))
     return grids.slab_projection(points.scale_coordinates(near), axis, lo, hi, Axis(0.0, 205.0, bins))
 
 

@@ -1,28 +1,28 @@
 """Streaming jobs over particle deliveries: current rows, file arrivals and the
 flagship projection kept up to date as files arrive.
 
-Each job runs its stream until the files present are processed (an
-available-now trigger) and returns the current result; ``run_*`` functions
-take explicit log and checkpoint folders so a stopped stream resumes.
+Each job reads the deliveries that arrived since its last run and returns the
+current result. Its log, checkpoint and tables lie in ``work_dir``: run a job again
+with the same folder to go on where it stopped. Without one, it starts anew below
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.functions.binning import Axis
 from cosmoslab.operators import grids
-from cosmoslab.operators.points import scale_coordinates
-from cosmoslab.session import checkpoint_dir
-from cosmoslab.sources.ingest import invalid_reason
+from cosmoslab.plans.ingest import DM_COLUMNS
+from cosmoslab.plans.projections import current_in_slabs
+from cosmoslab.session import scratch_path
+from cosmoslab.sources import ingest
 from cosmoslab.sources.tables import DEFAULT_SNAP, read_table, snapshot_header, table_path
-from cosmoslab.streaming import deliveries as sd
-
-STREAM_DM_COLUMNS = ["file_id", "x", "y", "z", "halo_id"]
+from cosmoslab.streaming.deliveries import append_to_log, stream_source
 
 
 def table_stream_location(root: str, name: str) -> str:
@@ -32,83 +32,54 @@ def table_stream_location(root: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
-    return os.path.join(base, "log"), os.path.join(base, "checkpoint")
-
-
-def _dm_schema(spark: SparkSession, root: str):
-    return read_table(spark, root, "dm_particles").schema
-
-
-def run_stream_ingest(spark: SparkSession, location: str, schema, log_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Stream particle deliveries into a change log of current rows per particle."""
-    src = sd.stream_source(spark, location, schema, max_files_per_trigger)
-    sd.run_to_log(sd.latest_state(src, "particle_id", STREAM_DM_COLUMNS), log_dir, checkpoint)
+def _work_dir(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    return work_dir or scratch_path(spark, f"streams/{name}-{uuid.uuid4().hex}")
 
 
-def current_particles_from_log(spark: SparkSession, log_dir: str, box: float) -> DataFrame:
-    """Clean current particles from a stream change log: latest per particle, usable positions only."""
-    cur = sd.current_from_log(sd.read_log(spark, log_dir), "particle_id", STREAM_DM_COLUMNS)
-    return cur.where(invalid_reason(box).isNull())
+def logged_particles(spark: SparkSession, root: str, columns: Sequence[str], work_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the log of particle deliveries in ``work_dir`` up to date and read it."""
+    stream = stream_source(spark, table_stream_location(root, "dm_particles"),
+                           read_table(spark, root, "dm_particles").schema, max_files_per_trigger)
+    return append_to_log(stream.select("particle_id", *columns, "written_at"), f"{work_dir}/log",
+                         f"{work_dir}/checkpoint")
 
 
-def quarantine_from_log(spark: SparkSession, log_dir: str, box: float) -> DataFrame:
-    cur = sd.current_from_log(sd.read_log(spark, log_dir), "particle_id", STREAM_DM_COLUMNS)
-    return cur.withColumn("reason", invalid_reason(box)).where(F.col("reason").isNotNull())
+def stream_ingest_dm_particles(spark: SparkSession, root: str, work_dir: str | None = None,
+                               snap: int = DEFAULT_SNAP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current valid row per particle after streaming every delivery.
 
-
-def stream_ingest_dm_particles(spark: SparkSession, root: str, snap: int = DEFAULT_SNAP,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current valid row per particle after streaming every delivery."""
+    The log is folded into clean and quarantined rows below ``work_dir/tables``,
+    which ``sources.ingest.read_ingested`` reads.
+    """
+    work_dir = _work_dir(spark, work_dir, "ingest")
+    log = logged_particles(spark, root, DM_COLUMNS, work_dir, max_files_per_trigger)
     box = snapshot_header(spark, root, snap).box_size
-    log_dir, ckpt = _fresh(spark, "dm-ingest")
-    run_stream_ingest(spark, table_stream_location(root, "dm_particles"), _dm_schema(spark, root),
-                      log_dir, ckpt, max_files_per_trigger)
-    return current_particles_from_log(spark, log_dir, box).select(
-        "particle_id", "file_id", "x", "y", "z", "halo_id", "written_at")
+    ingest.write_ingested(ingest.current_with_status(log, "particle_id", box, "dm_particles"), f"{work_dir}/tables")
+    return ingest.clean_rows(ingest.read_ingested(spark, f"{work_dir}/tables")).select(
+        "particle_id", *DM_COLUMNS, "written_at")
 
 
-def stream_slab_projection(spark: SparkSession, root: str, axis: str = "z", lo: float = 0.0,
-                           hi: float = 10.0, bins: int = 500,
+def stream_slab_projection(spark: SparkSession, root: str, work_dir: str | None = None, axis: str = "z",
+                           lo: float = 0.0, hi: float = 10.0, bins: int = 500,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Flagship grid over the current particle rows of a delivery stream."""
-    log_dir, ckpt = _fresh(spark, "dm-projection")
-    run_stream_ingest(spark, table_stream_location(root, "dm_particles"), _dm_schema(spark, root),
-                      log_dir, ckpt, max_files_per_trigger)
-    cur = sd.current_from_log(sd.read_log(spark, log_dir), "particle_id", ["x", "y", "z"])
-    return grids.slab_projection(scale_coordinates(cur), axis, lo, hi, Axis(0.0, 205.0, bins))
-
-
-def run_file_arrivals(spark: SparkSession, location: str, schema, log_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Stream deliveries into per (file, particle) arrival state: first and last
-    delivery time and the set of delivery times."""
-    src = sd.stream_source(spark, location, schema, max_files_per_trigger)
-    state = src.groupBy("file_id", "particle_id").agg(
-        F.min("written_at").alias("first_written"), F.max("written_at").alias("last_written"),
-        F.collect_set("written_at").alias("times"))
-    sd.run_to_log(state, log_dir, checkpoint)
-
+    log = logged_particles(spark, root, ["x", "y", "z"], _work_dir(spark, work_dir, "projection"),
+                           max_files_per_trigger)
+    return grids.slab_projection(current_in_slabs(log, [axis], lo, hi), axis, lo, hi, Axis(0.0, 205.0, bins))
 
-def file_arrivals_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Per file: first and last arrival, distinct rows, distinct particles, re-delivery flag."""
-    log = sd.read_log(spark, log_dir)
-    cur = log.groupBy("file_id", "particle_id").agg(
-        F.max_by(F.struct("first_written", "last_written", "times"), sd.BATCH).alias("s"))
-    return cur.groupBy("file_id").agg(
-        F.min("s.first_written").alias("first_written"), F.max("s.last_written").alias("last_written"),
-        F.sum(F.size("s.times")).cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_particles"),
-        (F.max(F.size("s.times")) >= 2).alias("redelivered"))
 
-
-def stream_file_arrivals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_file_arrivals(spark: SparkSession, root: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """When each snapshot file's rows arrived, how many, and whether it was delivered again."""
-    log_dir, ckpt = _fresh(spark, "file-arrivals")
-    run_file_arrivals(spark, table_stream_location(root, "dm_particles"), _dm_schema(spark, root),
-                      log_dir, ckpt, max_files_per_trigger)
-    return file_arrivals_from_log(spark, log_dir)
+    log = logged_particles(spark, root, ["file_id"], _work_dir(spark, work_dir, "arrivals"), max_files_per_trigger)
+    particles = log.groupBy("file_id", "particle_id").agg(
+        F.min("written_at").alias("first_written"), F.max("written_at").alias("last_written"),
+        F.size(F.collect_set("written_at")).alias("deliveries"))
+    return particles.groupBy("file_id").agg(
+        F.min("first_written").alias("first_written"), F.max("last_written").alias("last_written"),
+        F.sum("deliveries").cast("long").alias("n_rows"), F.count("*").alias("n_particles"),
+        (F.max("deliveries") >= 2).alias("redelivered"))
 
 
 STREAM_FILE_ARRIVALS_SQL = (

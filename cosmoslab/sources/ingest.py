@@ -5,20 +5,23 @@ A delivery row is usable when its position is finite and inside the box
 and splits those rows into the clean table and a quarantine of unusable rows
 with a reason; an older valid row never stands in for an invalid current one.
 
-Both outputs come from one pass: one scan, one shuffle (the latest-row
-aggregate) and one write, partitioned by ``status`` and ``file_id``. Rows are
-range-partitioned on ``(status, file_id, z)`` before writing, so a very large
+Both outputs come from one scan: a shuffle for the latest-row aggregate, a second
+one that orders the rows, and one write, partitioned by ``status`` and ``file_id``.
+Rows are range-partitioned on ``(status, file_id, z)`` before writing, so a very large
 file is split across many tasks and every output file covers a narrow z range:
 Parquet statistics then let slab queries on the clean table skip whole files
-and row groups. A write commits atomically per job and ``overwrite`` replaces
-the previous output, so a stopped run is simply run again.
+and row groups. Each run writes a new version and names it in ``versions`` when
+its rows are complete. Readers take the newest version named there, so a stopped
+run leaves the previous table in use, and is simply run again. Older versions stay
+until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.operators.deliveries import latest_rows
@@ -63,10 +66,19 @@ def quarantined_rows(with_status: DataFrame) -> DataFrame:
 
 
 def write_ingested(with_status: DataFrame, out_dir: str, sort_col: str = "z") -> None:
-    """Write clean and quarantined rows in one job under ``out_dir/status=.../file_id=...``.
-
-    Read the clean table with ``spark.read.parquet(out_dir + '/status=clean')``.
-    """
+    """Write clean and quarantined rows as the new version of the table in ``out_dir``."""
+    version = uuid.uuid4().hex
     (with_status.repartitionByRange("status", "file_id", sort_col)
      .sortWithinPartitions("status", "file_id", sort_col)
-     .write.mode("overwrite").partitionBy("status", "file_id").parquet(out_dir))
+     .write.partitionBy("status", "file_id").parquet(f"{out_dir}/data/{version}"))
+    (with_status.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("finished_at"))
+     .write.mode("append").parquet(f"{out_dir}/versions"))
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All current rows of the newest version in ``out_dir``, with ``status`` and ``reason``.
+
+    :func:`clean_rows` and :func:`quarantined_rows` tell them apart; either reads only its own files.
+    """
+    version = spark.read.parquet(f"{out_dir}/versions").agg(F.max_by("version", "finished_at")).first()[0]
+    return spark.read.parquet(f"{out_dir}/data/{version}")

@@ -1,31 +1,17 @@
-"""Structured Streaming ingest of particle deliveries.
+"""Structured Streaming log of particle deliveries.
 
-Deliveries arrive as new Parquet files in any order and batching. A streaming
-aggregation keyed by id keeps each id's latest row in the state store
-(checkpointed, so a restarted query resumes where it stopped). In update mode
-every micro-batch emits the new current rows of the ids it touched; the sink
-appends them to a change log, one folder per batch id, overwritten if a batch
-is replayed after a failure, so replays never duplicate rows. The current
-table is the latest row per id over the log: a late re-delivery replaces the
-earlier row whenever it arrives.
-
-For very many ids, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state lives on disk.
+Deliveries arrive as new Parquet files in any order and batching. The stream
+appends their rows to a log and keeps no state, so its memory does not grow with
+the particles. The log's own metadata names the files of each finished batch:
+a batch that is repeated after a stop counts once. Current rows are found when
+the log is read, by delivery time, so the order of arrival does not matter.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cosmoslab.operators.deliveries import latest_rows
-
-BATCH = "batch_id"
-
 
 def stream_source(spark: SparkSession, location: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,39 +22,8 @@ def stream_source(spark: SparkSession, location: str, schema: StructType,
     return reader.parquet(location)
 
 
-def latest_state(stream: DataFrame, key: str, columns: Sequence[str], ts: str = "written_at") -> DataFrame:
-    """Streaming aggregate: the latest row per ``key`` seen so far."""
-    aggs = [F.max(ts).alias(ts)] + [F.max_by(c, ts).alias(c) for c in columns]
-    return stream.groupBy(key).agg(*aggs)
-
-
-def _append_batch(log_dir: str, transform: Callable[[DataFrame], DataFrame] | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        (out.withColumn(BATCH, F.lit(int(batch_id)))
-         .write.mode("overwrite").parquet(os.path.join(log_dir, f"{BATCH}={int(batch_id)}")))
-    return write
-
-
-def run_to_log(state: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True,
-               transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Run a streaming aggregate in update mode, appending each batch's changed rows to ``log_dir``.
-
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running (the caller manages the returned query's life).
-    """
-    writer = (state.writeStream.outputMode("update").foreachBatch(_append_batch(log_dir, transform))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        return writer.start()
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.parquet(log_dir)
-
-
-def current_from_log(log: DataFrame, key: str, columns: Sequence[str], ts: str = "written_at") -> DataFrame:
-    """Latest row per ``key`` across all logged batches."""
-    return latest_rows(log, key, list(columns), ts)
+def append_to_log(stream: DataFrame, log_dir: str, checkpoint: str) -> DataFrame:
+    """Append everything present that ``checkpoint`` has not seen to ``log_dir``; returns the whole log."""
+    (stream.writeStream.format("parquet").outputMode("append").option("path", log_dir)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return stream.sparkSession.read.schema(stream.schema).parquet(log_dir)

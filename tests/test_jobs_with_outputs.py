@@ -3,7 +3,7 @@ order, the incremental cache, grid CSV files; plus sampling and plan shape."""
 
 import datetime as dt
 import os
-import random
+import shutil
 import tempfile
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cosmoslab.operators import grids, trees as T
 from cosmoslab.plans import grid_files, ingest, projections, streams
-from cosmoslab.sources import cache, grid_files as gf
+from cosmoslab.sources import cache, grid_files as gf, ingest as ing
 from cosmoslab.sources.listing import sample_files
 from cosmoslab.sources.tables import read_table
 from conftest import assert_frames_match, data_dir
@@ -23,18 +23,27 @@ def scratch():
     return tempfile.mkdtemp(prefix="cosmoslab-test-")
 
 
-def test_ingest_writes_clean_and_quarantine_and_reruns_identically(spark):
+def test_ingest_writes_clean_and_quarantine_and_survives_a_stopped_rerun(spark, monkeypatch):
     root, out = data_dir("odd"), scratch()
-    ingest.run_ingest_dm_particles(spark, root, out)
-    clean = spark.read.parquet(out + "/status=clean").toPandas()
-    quarantine = spark.read.parquet(out + "/status=quarantine").toPandas()
-    assert clean.particle_id.is_unique and quarantine.reason.notna().all()
-    assert not set(clean.particle_id) & set(quarantine.particle_id)
-    want = ingest.ingest_dm_particles(spark, root).toPandas()
-    assert_frames_match(clean[list(want.columns)], want)
-    ingest.run_ingest_dm_particles(spark, root, out)
-    again = spark.read.parquet(out + "/status=clean").toPandas()
-    assert_frames_match(again[list(want.columns)], want)
+    for run, job, key in ((ingest.run_ingest_dm_particles, ingest.ingest_dm_particles, "particle_id"),
+                          (ingest.run_ingest_gas_cells, ingest.ingest_gas_cells, "cell_id")):
+        folder = f"{out}/{key}"
+        run(spark, root, folder)
+        want = job(spark, root).toPandas()
+
+        def clean():
+            return ing.clean_rows(ing.read_ingested(spark, folder)).toPandas()[list(want.columns)]
+        quarantine = ing.quarantined_rows(ing.read_ingested(spark, folder)).toPandas()
+        assert quarantine.reason.notna().all() and not set(clean()[key]) & set(quarantine[key])
+        assert_frames_match(clean(), want)
+        # A rerun that stops after writing its rows, before it names the new version.
+        with monkeypatch.context() as patch:
+            patch.setattr(ing.F, "current_timestamp", lambda: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                run(spark, data_dir("sf0.001"), folder)
+        assert_frames_match(clean(), want)
+        run(spark, root, folder)
+        assert_frames_match(clean(), want)
 
 
 def test_ingest_rejects_a_wrong_schema(spark):
@@ -48,40 +57,41 @@ def test_ingest_rejects_a_wrong_schema(spark):
         raise AssertionError("schema check did not fail")
 
 
-def split_into_files(spark, root, name, n_files, seed):
-    """Copy a table into several Parquet files, rows shuffled, under a new folder."""
-    pdf = read_table(spark, root, name).toPandas().sample(frac=1.0, random_state=seed)
-    folder = scratch()
-    parts = [pdf.iloc[k::n_files] for k in range(n_files)]
-    order = list(range(n_files))
-    random.Random(seed).shuffle(order)
-    for k, idx in enumerate(order):
-        spark.createDataFrame(parts[idx], read_table(spark, root, name).schema) \
-            .coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part{k:03d}"))
-    return folder
-
-
-def test_stream_over_many_files_equals_batch_and_resumes(spark):
-    root = data_dir("sf0.001")
-    src = split_into_files(spark, root, "dm_particles", 6, seed=5)
-    schema = read_table(spark, root, "dm_particles").schema
-    work = scratch()
-    log, ckpt = os.path.join(work, "log"), os.path.join(work, "ckpt")
-    streams.run_stream_ingest(spark, src + "/*/*.parquet", schema, log, ckpt, max_files_per_trigger=1)
-    n_batches = len([d for d in os.listdir(log) if d.startswith("batch_id=")])
-    assert n_batches >= 6
-    box = 205000.0
-    got = streams.current_particles_from_log(spark, log, box).select(
-        "particle_id", "file_id", "x", "y", "z", "halo_id", "written_at").toPandas()
-    want = ingest.ingest_dm_particles(spark, root).select(
-        "particle_id", "file_id", "x", "y", "z", "halo_id", "written_at").toPandas()
-    assert_frames_match(got, want)
-    streams.run_stream_ingest(spark, src + "/*/*.parquet", schema, log, ckpt, max_files_per_trigger=1)
-    assert len([d for d in os.listdir(log) if d.startswith("batch_id=")]) == n_batches
-    proj = streams.grids.slab_projection(
-        streams.scale_coordinates(streams.sd.current_from_log(streams.sd.read_log(spark, log), "particle_id",
-                                                             ["x", "y", "z"])))
-    assert_frames_match(proj.toPandas(), projections.slab_projection(spark, root).toPandas())
+def test_streams_go_on_where_they_stopped_and_equal_the_batch_jobs(spark):
+    # Deliveries in six files of mixed rows; half of them arrive after the first run.
+    source, root, work = data_dir("sf0.001"), scratch(), scratch()
+    rows = read_table(spark, source, "dm_particles")
+    shutil.copytree(f"{source}/snap_headers.parquet", f"{root}/snap_headers.parquet") if os.path.isdir(
+        f"{source}/snap_headers.parquet") else shutil.copy(f"{source}/snap_headers.parquet", root)
+
+    def deliver(parts):
+        for part in parts:
+            (rows.where(F.pmod(F.hash("particle_id", "written_at"), F.lit(6)) == part).coalesce(1)
+             .write.mode("append").parquet(f"{root}/dm_particles.parquet"))
+
+    jobs = [(streams.stream_ingest_dm_particles, ingest.ingest_dm_particles),
+            (streams.stream_slab_projection, projections.slab_projection)]
+    for parts in ((5, 1, 3), (0, 4, 2)):
+        deliver(parts)
+        for stream, batch in jobs:
+            got = stream(spark, root, f"{work}/{stream.__name__}", max_files_per_trigger=1)
+            assert_frames_match(got.toPandas(), batch(spark, root).toPandas())
+    for stream, _ in jobs:  # each delivered row was logged once
+        assert spark.read.parquet(f"{work}/{stream.__name__}/log").count() == rows.count()
+    stored = ing.read_ingested(spark, f"{work}/stream_ingest_dm_particles/tables")
+    assert ing.quarantined_rows(stored).count() + ing.clean_rows(stored).count() == rows.select("particle_id").distinct().count()
+
+
+def test_stream_repeats_an_unfinished_batch_once(spark):
+    root, work = data_dir("odd"), scratch()
+    streams.stream_slab_projection(spark, root, work)
+    n = spark.read.parquet(f"{work}/log").count()
+    # A stop between the log's own commit and the checkpoint's leaves the batch open.
+    for name in os.listdir(f"{work}/checkpoint/commits"):
+        os.remove(f"{work}/checkpoint/commits/{name}")
+    got = streams.stream_slab_projection(spark, root, work)
+    assert spark.read.parquet(f"{work}/log").count() == n
+    assert_frames_match(got.toPandas(), projections.slab_projection(spark, root).toPandas())
 
 
 def test_cache_converts_once_and_reconverts_a_changed_file(spark):
@@ -222,7 +232,7 @@ def test_plans_stay_in_the_jvm_and_sweeps_scan_once(spark):
         assert sweep.count("FileScan parquet") == 1
     clean_dir = scratch()
     ingest.run_ingest_dm_particles(spark, root, clean_dir)
-    clean = spark.read.parquet(clean_dir + "/status=clean")
+    clean = ing.clean_rows(ing.read_ingested(spark, clean_dir))
     from cosmoslab.operators.points import raw_slab_prefilter
     q = clean.where(raw_slab_prefilter(F.col("z"), 0.0, 10.0))
     assert "PushedFilters: [IsNotNull(z), GreaterThanOrEqual(z" in q._jdf.queryExecution().executedPlan().toString()

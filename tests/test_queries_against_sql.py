@@ -75,7 +75,7 @@ JOBS = [
     ("ingest_dm_particles", ingest.ingest_dm_particles, ingest.INGEST_DM_PARTICLES_SQL),
     ("ingest_gas_cells", ingest.ingest_gas_cells, ingest.INGEST_GAS_CELLS_SQL),
     ("stream_file_arrivals", streams.stream_file_arrivals, streams.STREAM_FILE_ARRIVALS_SQL),
-    ("stream_ingest_dm_particles", streams.stream_ingest_dm_particles, ingest.STREAM_INGEST_DM_PARTICLES_SQL),
+    ("stream_ingest_dm_particles", streams.stream_ingest_dm_particles, ingest.INGEST_DM_PARTICLES_SQL),
 ]
 
 ROOTS = ["sf0.001", "odd"]
