@@ -82,6 +82,26 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == _components_by_force(docs)
 
 
+def _two_groups(seed: int) -> list[str]:
+    """Two groups of seven near copies; of all pairs between them, only that of their first texts is similar enough."""
+    base, out = prose(seed, 400), []
+    places = iter(random.Random(seed).sample(range(5, 395, 5), 78))  # no shingle holds two of them
+    common = [next(places) for _ in range(3)]
+    for side in range(2):
+        for copy in range(7):
+            words = list(base)
+            for place in common * side + [next(places) for _ in range(5 if copy else 4)]:
+                words[place] = f"other{place}"
+            out.append(" ".join(words))
+    return out
+
+
+def test_one_link_joins_two_groups_of_near_copies(spark):
+    docs = [(100 * seed + i, text) for seed in range(1, 16) for i, text in enumerate(_two_groups(seed))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 100 * 100 for i, _ in docs}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51), (51, 50)], "u long, v long")
     assert {r.node: r.root for r in components.components(edges).collect()} == {
