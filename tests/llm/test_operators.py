@@ -102,6 +102,17 @@ def test_one_link_joins_two_groups_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 100 * 100 for i, _ in docs}
 
 
+def test_pairs_of_crowded_nodes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 1)  # so that all nodes are crowded
+    docs = []
+    for pair in range(150):
+        words = prose(1000 + pair, 400)
+        changed = [f"other{k}" if k % 36 == 20 else w for k, w in enumerate(words)]  # 11 words: a similarity of 0.756
+        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51), (51, 50)], "u long, v long")
     assert {r.node: r.root for r in components.components(edges).collect()} == {
