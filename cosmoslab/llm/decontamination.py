@@ -21,6 +21,7 @@ MASKS = ((0, 1, 2, 5, 8), (0, 1, 4, 6, 8), (0, 3, 5, 7, 8))
 # Windows of the benchmark that are broadcast at once, about 40 bytes each.
 BLOCK = 300_000
 MIN_SHARE = 0.6  # of a passage's words that a document must hold in order
+LONG_RUN = 13  # words in a row that are enough, whatever their share of the passage
 MIN_RUN = 6  # words that must agree for a stretch to count
 
 
@@ -44,7 +45,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """(key, item, matched_words, item_words) for each document that holds a benchmark passage.
 
     A document holds a passage when 60 % of its words agree in order, in
-    stretches that may be shifted against each other. Items with equal words
+    stretches that may be shifted against each other, or when 13 words in a row
+    agree. Items with equal words
     count as one, named by the least id. Items of fewer than nine words, null
     and empty texts match nothing. Repeated rows of a key give one row.
     """
@@ -64,12 +66,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     stretch = F.slice("words", start + 1, F.greatest(F.col("item_words") + F.col("shift") - start, F.lit(0)))
     stretches = (hits.select(key, item, "shift", stretch.alias("stretch")).groupBy(key, item, "shift", "stretch").agg(F.count("*").alias("n")))
     offset = F.greatest(-F.col("shift"), F.lit(0))
-    agree = F.size(F.filter(F.arrays_zip(F.col("stretch").alias("a"), F.slice("words", offset + 1, F.greatest(
-        F.size("stretch"), F.lit(0))).alias("b")), lambda p: p["a"] == p["b"]))
-    return (stretches.join(items, item).select(key, item, F.size("words").alias("item_words"), agree.alias("agree"))
+    marks = F.array_join(F.transform(F.arrays_zip(F.col("stretch").alias("a"), F.slice("words", offset + 1, F.greatest(
+        F.size("stretch"), F.lit(0))).alias("b")), lambda p: F.when(p["a"] == p["b"], "+").otherwise("-")), "")
+    agree = F.length(F.replace(F.col("marks"), F.lit("-"), F.lit("")))
+    return (stretches.join(items, item).select(key, item, F.size("words").alias("item_words"), marks.alias("marks"))
+            .select(key, item, "item_words", agree.alias("agree"), F.col("marks").contains("+" * LONG_RUN).alias("long_run"))
             .filter(F.col("agree") >= MIN_RUN).groupBy(key, item)
-            .agg(F.first("item_words").alias("item_words"), F.sum("agree").alias("matched_words"))
-            .filter(F.col("matched_words") >= MIN_SHARE * F.col("item_words"))
+            .agg(F.first("item_words").alias("item_words"), F.sum("agree").alias("matched_words"), F.max("long_run").alias("long_run"))
+            .filter((F.col("matched_words") >= MIN_SHARE * F.col("item_words")) | F.col("long_run"))
             .select(key, item, F.least("matched_words", "item_words").cast("long").alias("matched_words"),
                     F.col("item_words").cast("long").alias("item_words")))
 

@@ -165,6 +165,14 @@ def test_passages_are_found_with_replaced_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted((d + i, i) for d in (0, 10) for i in items)
 
 
+def test_a_long_run_of_a_longer_passage_is_found(spark):
+    item = prose(300, 59)
+    docs = [(n, " ".join([*prose(301, 30), *item[20:20 + n], *prose(302, 30)])) for n in (12, 13, 35)]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.matched_words) for r in found.collect()) == [(13, 13), (35, 35)]
+
+
 def test_languages_of_held_out_texts(spark):
     alphabet = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "йцукенгш"}
     rng = random.Random(2)
