@@ -59,11 +59,11 @@ def _components_by_force(docs: dict[int, str]) -> dict[int, int]:
         w = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     sets, of = {i: shingles(t) for i, t in docs.items()}, {i: i for i in docs}
-    for _ in docs:
-        for a in docs:
-            for b in docs:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    of[a] = of[b] = min(of[a], of[b])
+    links = [(a, b) for a in docs for b in docs if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    while any(of[a] != of[b] for a, b in links):
+        for a, b in links:
+            of[a] = of[b] = min(of[a], of[b])
     return of
 
 
@@ -102,6 +102,24 @@ def test_one_link_joins_two_groups_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 100 * 100 for i, _ in docs}
 
 
+def test_copies_of_all_degrees_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 80)
+    base, rng, docs = prose(3, 200), random.Random(3), {}
+    for i in range(240):
+        words = list(base)
+        for place in rng.sample(range(200), rng.randint(1, 12)):
+            words[place] = f"other{i}"
+        docs[i] = " ".join(words)
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows).collect()
+    assert {r.doc_id: r.component_id for r in found} == _components_by_force(docs)
+
+
+def test_nodes_of_a_partition_without_rows():
+    for step in (near_duplicates._best_links, near_duplicates._still_apart, near_duplicates._true_links):
+        assert sum(len(b) for b in step(iter([]))) == 0
+
+
 def test_pairs_of_crowded_nodes_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE", 1)  # so that all nodes are crowded
     docs = []
