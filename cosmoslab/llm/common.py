@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cosmoslab.session import scratch_path
@@ -40,3 +42,28 @@ def blocks(texts: Sequence[str], most: int = 2_000_000) -> Iterator[tuple[int, i
         total += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of whole groups, where each group begins and its size, from rows sorted by their first ``columns``."""
+    rest = None
+    for batch in _with_end(batches):
+        found = [x for x in (rest, batch) if x is not None and len(x)]
+        if not found:
+            continue
+        rows = pa.concat_batches(found)
+        new = np.zeros(len(rows), dtype=bool)
+        new[0] = True
+        for i in range(columns):
+            values = rows.column(i).to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        starts = np.flatnonzero(new)
+        if batch is not None:  # the last group may go on in the next batch
+            rest, rows, starts = rows.slice(starts[-1]), rows.slice(0, starts[-1]), starts[:-1]
+        if len(starts):
+            yield rows, starts, np.diff(starts, append=len(rows))
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
