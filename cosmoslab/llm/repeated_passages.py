@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cosmoslab.llm.common import read_table, stored, whole_groups
+from cosmoslab.llm.common import read_table, stored, text_bytes, whole_groups
 from cosmoslab.llm.shingles import mix
 
 LENGTH = 100  # bytes of a repeated string
@@ -45,14 +45,6 @@ _POWERS, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in a row, and where each begins and the last ends; null texts are empty."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
-    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
 def _string_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the string of LENGTH bytes at each place that has one."""
     out = np.zeros(max(0, len(data) - LENGTH + 1), dtype=np.uint64)
@@ -118,7 +110,7 @@ def _tuples(key: pa.Array, gram: np.ndarray, context: np.ndarray, text: np.ndarr
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _tuples(batch.column(0), *sampled_suffixes(*_buffer(batch.column(1))))
+        yield _tuples(batch.column(0), *sampled_suffixes(*text_bytes(batch.column(1))))
 
 
 def _told_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +154,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     has a row of its own instead, with its hash as the gram.
     """
     for batch in batches:
-        data, offsets = _buffer(batch.column(1))
+        data, offsets = text_bytes(batch.column(1))
         places = batch.column(2)
         text = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
         gram, start, count, many = (places.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
@@ -174,7 +166,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = data[np.repeat(offsets[text] + start - ends[:-1], size) + np.arange(ends[-1])]
         if many.any():
             gram = np.where(many, _string_hashes(context)[ends[:-1]].view(np.int64), gram)
-        context = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(context)])
+        context = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.pytext_bytes(ends.astype(np.int64)), pa.pytext_bytes(context)])
         yield pa.RecordBatch.from_arrays([pa.array(gram), batch.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)),
                                           context.cast(pa.binary())], names=["gram", "key", "start", "context"])
 
@@ -185,7 +177,7 @@ def _later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     The input is that of ``_contexts`` in the order of gram, key and start.
     """
     for rows, starts, sizes in whole_groups(batches, 1):
-        data, offsets = _buffer(rows.column(3))
+        data, offsets = text_bytes(rows.column(3))
         count = np.diff(offsets) - LENGTH + 1
         row = np.repeat(np.arange(len(rows)), count)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
@@ -278,7 +270,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _buffer(batch.column(1))
+            data, offsets = text_bytes(batch.column(1))
             rows = []
             for i, places in enumerate(batch.column(2)):
                 own = data[offsets[i]:offsets[i + 1]]
