@@ -185,6 +185,17 @@ def stellar_scaling_relation(subhalos: DataFrame, h: float = HUBBLE) -> DataFram
     return _log_pairs(p).withColumn("log_ssfr", F.col("log_sfr") - F.col("log_mass"))
 
 
+def star_formation_relation(subhalos: DataFrame, h: float = HUBBLE) -> DataFrame:
+    """log10 of total SFR and specific SFR beside that of stellar mass: ``(subhalo_id, log_star_mass, log_sfr, log_ssfr)``.
+
+    Galaxies need a stellar mass and one of the two rates; the other may be NULL.
+    """
+    mass = physics.stellar_mass_msun("mass_in_rad_type", h)
+    return subhalos.select("subhalo_id", safe_log10(mass).alias("log_star_mass"), safe_log10(F.col("sfr").cast("double")).alias("log_sfr"),
+                           safe_log10(physics.specific_sfr("sfr_in_rad", mass)).alias("log_ssfr")).where(
+        F.col("log_star_mass").isNotNull() & F.coalesce("log_sfr", "log_ssfr").isNotNull())
+
+
 def _log_pairs(pairs: DataFrame) -> DataFrame:
     return (pairs.where(finite("mass_msun") & (F.col("mass_msun") > 0) & finite("sfr") & (F.col("sfr") > 0))
             .select("subhalo_id", "mass_msun", "sfr", F.log10("mass_msun").alias("log_mass"),

@@ -76,29 +76,33 @@ def running_bins(values: DataFrame, col: str, bin_size: float,
 
 
 def running_histogram(values: DataFrame, col: str, bin_size: float) -> DataFrame:
-    """Per non-empty running bin: ``(bin, median, count)``; the median is exact.
+    """Per non-empty running bin: ``(bin, median, count)``; the median is exact."""
+    return exact_medians(running_bins(values, col, bin_size), "bin", "v", F.floor(F.col("v") * F.lit(CELLS / float(bin_size))))
 
-    Equal values are counted first. Counts of ``CELLS`` narrow cells to a bin
-    then tell which cell holds the middle ranks, and only that cell's values are
-    put in order, so a bin with most of the rows needs no large task.
+
+def exact_medians(values: DataFrame, by: str, col: str, cell: Column) -> DataFrame:
+    """``(by, median, count)`` of the values of each group, exact for groups of any size.
+
+    Equal values are counted first. ``cell`` numbers narrow ranges of values in
+    their order. Counts by cell then tell which one holds a group's middle ranks, and
+    only that cell's values are put in order, so a group with most of the rows needs
+    no large task.
     """
-    cell = F.floor(F.col("v") * F.lit(CELLS / float(bin_size)))
-    counted = (running_bins(values, col, bin_size).groupBy("bin", "v").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("cell", cell))
-    in_bin = Window.partitionBy("bin")
-    upto = in_bin.orderBy("cell")
-    cells = (counted.groupBy("bin", "cell").agg(F.sum("n").alias("n"))
-             .select("bin", "cell", F.sum("n").over(in_bin).alias("count"),
+    counted = values.groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n")).withColumn("cell", cell)
+    in_group = Window.partitionBy(by)
+    upto = in_group.orderBy("cell")
+    cells = (counted.groupBy(by, "cell").agg(F.sum("n").alias("n"))
+             .select(by, "cell", F.sum("n").over(in_group).alias("count"),
                      (F.sum("n").over(upto) - F.col("n")).alias("before"), F.sum("n").over(upto).alias("until")))
     low, high = F.floor((F.col("count") - 1) / 2), F.floor(F.col("count") / 2)
     middle = cells.where((F.col("before") <= high) & (F.col("until") > low)).drop("until")
-    last = F.col("before") + F.sum("n").over(Window.partitionBy("bin", "cell").orderBy("v"))
-    ranked = counted.join(middle, ["bin", "cell"]).withColumn("last", last)
+    last = F.col("before") + F.sum("n").over(Window.partitionBy(by, "cell").orderBy("v"))
+    ranked = counted.join(middle, [by, "cell"]).withColumn("last", last)
     # The value at a rank is the least one whose last rank lies beyond it.
-    return (ranked.groupBy("bin", "count")
+    return (ranked.groupBy(by, "count")
             .agg(F.min(F.when(F.col("last") > low, F.col("v"))).alias("a"),
                  F.min(F.when(F.col("last") > high, F.col("v"))).alias("b"))
-            .select("bin", (F.col("a") * 0.5 + F.col("b") * 0.5).alias("median"), "count"))
+            .select(by, (F.col("a") * 0.5 + F.col("b") * 0.5).alias("median"), "count"))
 
 
 def per_dex_density(counts: DataFrame, box_kpc: float, dex: float, count: str = "count") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cosmoslab.functions.physics import STARS
-from cosmoslab.functions.units import array_entry
+from cosmoslab.functions.units import HUBBLE, array_entry, finite, solar_mass
 
 ROOT_SNAP = 99
 NONE = -1
@@ -109,24 +109,87 @@ def merger_pairs(nodes: DataFrame, snap: int = ROOT_SNAP) -> DataFrame:
                     "ratio", "peak_first", "peak_sibling", "root_subhalo_id"))
 
 
-def count_mergers(nodes: DataFrame, ratio: float = 0.25, inclusive: bool = True,
-                  snap: int = ROOT_SNAP) -> DataFrame:
-    """Major mergers per root: pairs with both peaks > 0 and mass ratio within
-    ``[ratio, 1/ratio]`` (or strictly inside when ``inclusive`` is false).
-
-    Returns ``(tree_id, root_subhalo_id, n_mergers)``; roots with none give 0.
-    """
+def _major(nodes: DataFrame, ratio: float, inclusive: bool) -> DataFrame:
+    """The progenitor pairs with both peaks > 0 and a mass ratio within ``[ratio, 1/ratio]``, or strictly inside."""
     lo, hi = float(ratio), 1.0 / float(ratio)
     q = F.col("ratio")
     inside = (q >= lo) & (q <= hi) if inclusive else (q > lo) & (q < hi)
-    counted = (_progenitor_pairs(nodes)
-               .where((F.col("peak_first") > 0) & (F.col("peak_sibling") > 0) & inside)
-               .groupBy("tree_id", "main_leaf").agg(F.count(F.lit(1)).alias("n_mergers")))
+    return _progenitor_pairs(nodes).where((F.col("peak_first") > 0) & (F.col("peak_sibling") > 0) & inside)
+
+
+def count_mergers(nodes: DataFrame, ratio: float = 0.25, inclusive: bool = True,
+                  snap: int = ROOT_SNAP) -> DataFrame:
+    """Major mergers per root, by the rule of :func:`_major`: ``(tree_id, root_subhalo_id, n_mergers)``; 0 if none."""
+    counted = _major(nodes, ratio, inclusive).groupBy("tree_id", "main_leaf").agg(F.count(F.lit(1)).alias("n_mergers"))
     r = roots(nodes, snap).select("tree_id", F.col("root_main_leaf").alias("main_leaf"), "root_subhalo_id")
     return (r.join(counted, ["tree_id", "main_leaf"], "left")
             .select("tree_id", "root_subhalo_id", F.coalesce("n_mergers", F.lit(0)).alias("n_mergers")))
 
 
+def mass_histories(nodes: DataFrame, chosen: DataFrame, snap: int = ROOT_SNAP, h: float = HUBBLE) -> DataFrame:
+    """Total mass along the main branch of each root whose ``subhalo_id`` is in ``chosen``.
+
+    Returns ``(root_subhalo_id, node_id, snap, subhalo_id, mass_msun, is_dip)``. A dip is a node lighter than
+    both its neighbours on the branch; ends, and nodes beside or with a NaN, are none. Repeated ids count once.
+    """
+    wanted = chosen.select(F.col("subhalo_id").alias("root_subhalo_id")).distinct()
+    r = (roots(nodes, snap).join(wanted, "root_subhalo_id", "left_semi")
+         .select("tree_id", F.col("root_main_leaf").alias("main_leaf"), "root_id", "root_subhalo_id"))
+    branch = Window.partitionBy("root_id").orderBy("node_id")
+    mass, before, after = F.col("mass"), F.lag("mass").over(branch), F.lead("mass").over(branch)
+    dip = (mass < before) & (mass < after) & ~F.isnan(before) & ~F.isnan(after)
+    return (nodes.select("tree_id", "main_leaf", "node_id", "snap", "subhalo_id", "mass").join(r, ["tree_id", "main_leaf"])
+            .select("root_subhalo_id", "node_id", "snap", "subhalo_id", solar_mass("mass", h).alias("mass_msun"),
+                    F.coalesce(dip, F.lit(False)).alias("is_dip")))
+
+
+def assembly_times(nodes: DataFrame, headers: DataFrame, ratio: float = 0.25, snap: int = ROOT_SNAP) -> DataFrame:
+    """When each root's main branch first held half its mass, and when its last major merger happened.
+
+    Returns ``(tree_id, root_subhalo_id, half_mass_snap, half_mass_redshift, last_merger_snap,
+    last_merger_redshift)``; both snaps with their redshifts are NULL where nothing qualifies, as for NaN masses.
+    """
+    keys = ["tree_id", "main_leaf"]
+    final = nodes.select("tree_id", F.col("node_id").alias("root_id"), F.col("mass").cast("double").alias("final_mass"))
+    r = roots(nodes, snap).join(final, ["tree_id", "root_id"]).select(
+        "tree_id", F.col("root_main_leaf").alias("main_leaf"), "root_subhalo_id", "final_mass")
+    mass = F.col("mass").cast("double")
+    held = ~F.isnan(mass) & ~F.isnan("final_mass") & (mass >= F.col("final_mass") / 2)
+    half = (nodes.select(*keys, "snap", "mass").join(r, keys).groupBy(*keys, "root_subhalo_id")
+            .agg(F.min(F.when(held, F.col("snap"))).alias("half_mass_snap")))
+    merged = _major(nodes, ratio, True).groupBy(*keys).agg(F.max("snap").alias("last_merger_snap"))
+    found = half.join(merged, keys, "left")
+    for event in ("half_mass", "last_merger"):
+        found = found.join(headers.select(F.col("snap").alias(f"{event}_snap"), F.col("redshift").alias(f"{event}_redshift")),
+                           f"{event}_snap", "left")
+    return found.select("tree_id", "root_subhalo_id", "half_mass_snap", "half_mass_redshift", "last_merger_snap", "last_merger_redshift")
+
+
+def stellar_origins(nodes: DataFrame, headers: DataFrame, h: float, omega_m: float, omega_l: float,
+                    snap: int = ROOT_SNAP) -> DataFrame:
+    """Stars that each root formed in its main branch and in the galaxies it swallowed.
+
+    Returns ``(tree_id, root_subhalo_id, formed_in_situ, formed_ex_situ, ex_situ_fraction)`` in solar masses. A
+    progenitor forms stars at its rate until its descendant's snapshot; later mass loss is ignored. Ages follow
+    from ``scale_factor`` in a flat universe. A rate that is not finite, a missing descendant or header adds nothing.
+    """
+    grown = F.sqrt(F.lit(omega_l / omega_m)) * F.pow(F.col("scale_factor"), F.lit(1.5))
+    age = F.lit(9.77792e9 / h * 2 / (3 * omega_l ** 0.5)) * F.asinh(grown)  # years; the first factor is 1 / (100 km/s/Mpc)
+    ages = headers.select("snap", age.alias("age"))
+    aged = nodes.select("tree_id", "node_id", "descendant", "main_leaf", "snap", "sfr").join(ages, "snap", "left")
+    later = aged.select("tree_id", F.col("node_id").alias("descendant"), F.col("age").alias("later_age"))
+    r = roots(nodes, snap)
+    formed = F.when(finite("sfr"), F.col("sfr").cast("double") * (F.col("later_age") - F.col("age")))
+    inside = (F.col("node_id") > F.col("root_id")) & (F.col("node_id") <= F.col("root_last_prog"))
+    own = F.col("main_leaf") == F.col("root_main_leaf")
+    sums = (aged.join(later, ["tree_id", "descendant"], "left").join(r, "tree_id").where(inside).groupBy("tree_id", "root_id")
+            .agg(F.sum(F.when(own, formed)).alias("a"), F.sum(F.when(~own, formed)).alias("b")))
+    found = r.join(sums, ["tree_id", "root_id"], "left").select(
+        "tree_id", "root_subhalo_id", F.coalesce("a", F.lit(0.0)).alias("formed_in_situ"), F.coalesce("b", F.lit(0.0)).alias("formed_ex_situ"))
+    total = F.col("formed_in_situ") + F.col("formed_ex_situ")
+    return found.withColumn("ex_situ_fraction", F.when(total != 0, F.col("formed_ex_situ") / total))
+
+
 def progenitor_tree(nodes: DataFrame, start_ids: Iterable[int] | None = None,
                     snap: int = ROOT_SNAP) -> DataFrame:
     """The node and everything that merged into it: ids ``[start, last_prog(start)]``.

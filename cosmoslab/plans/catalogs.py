@@ -20,6 +20,7 @@ from cosmoslab.operators import trees
 from cosmoslab.operators.deliveries import latest_rows_where
 from cosmoslab.plans import sqltext as q
 from cosmoslab.sources.tables import read_table, snapshot_header
+from cosmoslab.sources.versions import saved
 
 SMF_BIN_DEX = 0.15
 HMF_BIN_DEX = 0.1
@@ -59,9 +60,13 @@ def lookup_object(spark: SparkSession, root: str, ids: Sequence[int] = (0,)) ->
     return cat.lookup_halos(*_cats(spark, root), ids)
 
 
-def lookup_subhalos(spark: SparkSession, root: str, ids: Sequence[int] = (0,)) -> DataFrame:
-    """Every field of the listed subhalos."""
-    return cat.lookup_subhalos(read_table(spark, root, "subhalos"), ids)
+def lookup_subhalos(spark: SparkSession, root: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Every field of the listed subhalos; by default the centrals of the first five halos that have one."""
+    halos, subhalos = _cats(spark, root)
+    if ids is not None:
+        return cat.lookup_subhalos(subhalos, ids)
+    first = cat.central_subhalos(halos, subhalos).orderBy("halo_id").limit(5).select("subhalo_id")
+    return subhalos.join(F.broadcast(first), "subhalo_id", "left_semi")
 
 
 def specific_sfr(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +85,11 @@ def stellar_scaling_relation(spark: SparkSession, root: str) -> DataFrame:
     return cat.stellar_scaling_relation(read_table(spark, root, "subhalos"))
 
 
+def star_formation_relation(spark: SparkSession, root: str) -> DataFrame:
+    """Total SFR and specific SFR against stellar mass, on log axes."""
+    return cat.star_formation_relation(read_table(spark, root, "subhalos"))
+
+
 def select_quenched(spark: SparkSession, root: str) -> DataFrame:
     """Galaxies with stars but no star formation."""
     return cat.select_quenched(read_table(spark, root, "subhalos"))
@@ -165,9 +175,8 @@ def galaxy_property_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_galaxy_property_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the galaxy table (Parquet) and return it as read back."""
-    galaxy_property_table(spark, root).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    """Write the galaxy table as a new version in ``out_dir`` and return it as read back."""
+    return saved(galaxy_property_table(spark, root), out_dir, "galaxies")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -212,10 +221,18 @@ LOOKUP_OBJECT_SQL = (
 SSFR_EXPR = (f"CASE WHEN {STAR_MSUN} <> 0 AND {q.notnan('sfr_in_rad')} AND {q.notnan(STAR_MSUN)} "
              f"THEN sfr_in_rad / {STAR_MSUN} END")
 
-LOOKUP_SUBHALOS_SQL = "SELECT * FROM subhalos WHERE subhalo_id IN (0)"
+LOOKUP_SUBHALOS_SQL = (
+    "SELECT * FROM subhalos WHERE subhalo_id IN (SELECT s.subhalo_id FROM halos h JOIN subhalos s "
+    "ON h.first_sub = s.subhalo_id WHERE h.first_sub <> -1 ORDER BY h.halo_id LIMIT 5)")
 
 SPECIFIC_SFR_SQL = f"SELECT subhalo_id, {STAR_MSUN} AS star_mass_msun, {SSFR_EXPR} AS ssfr FROM subhalos"
 
+STAR_FORMATION_RELATION_SQL = (
+    "WITH t AS (SELECT subhalo_id, " + ", ".join(
+        f"CASE WHEN {q.notnan(v)} AND {v} > 0 AND {v} < 'inf'::DOUBLE THEN log10({v}) END AS {name}" for v, name in (
+            (STAR_MSUN, "log_star_mass"), ("sfr::DOUBLE", "log_sfr"), (SSFR_EXPR, "log_ssfr")))
+    + " FROM subhalos) SELECT * FROM t WHERE log_star_mass IS NOT NULL AND coalesce(log_sfr, log_ssfr) IS NOT NULL")
+
 SCALING_RELATION_SQL = (
     f"WITH t AS (SELECT subhalo_id, mass * 1e10 / {H} AS mass_msun, sfr::DOUBLE AS sfr FROM subhalos) "
     "SELECT subhalo_id, mass_msun, sfr, log10(mass_msun) AS log_mass, log10(sfr) AS log_sfr FROM t "

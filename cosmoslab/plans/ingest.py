@@ -8,6 +8,7 @@ from cosmoslab.operators import catalogs as cat
 from cosmoslab.operators import trees
 from cosmoslab.sources import ingest as ing
 from cosmoslab.sources.tables import DEFAULT_SNAP, read_table, snapshot_header
+from cosmoslab.sources.versions import new_version, publish
 
 DM_COLUMNS = ["file_id", "x", "y", "z", "vx", "vy", "vz", "potential", "subfind_density",
               "subfind_hsml", "subfind_veldisp", "halo_id"]
@@ -50,29 +51,30 @@ def run_ingest_gas_cells(spark: SparkSession, root: str, out_dir: str, snap: int
 
 def run_ingest_catalogs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the halo and subhalo tables (ids are explicit columns) and the subhalos
-    outside their halo's id block; returns the membership check."""
+    outside their halo's id block as a new version; returns the membership check."""
+    version = new_version(out_dir)
     halos, subs = read_table(spark, root, "halos"), read_table(spark, root, "subhalos")
-    halos.write.mode("overwrite").parquet(f"{out_dir}/halos")
-    member = cat.subhalo_membership(halos, subs)
-    subs.join(member.select("subhalo_id", "in_range", "is_central", "rank_in_halo"), "subhalo_id") \
-        .write.mode("overwrite").parquet(f"{out_dir}/subhalos")
-    spark.read.parquet(f"{out_dir}/subhalos").where("NOT in_range") \
-        .select("subhalo_id", "halo_id").write.mode("overwrite").parquet(f"{out_dir}/subhalos_out_of_range")
-    return spark.read.parquet(f"{out_dir}/subhalos").select(
-        "subhalo_id", "halo_id", "in_range", "is_central", "rank_in_halo")
+    halos.write.parquet(f"{version}/halos")
+    member = cat.subhalo_membership(halos, subs).select("subhalo_id", "in_range", "is_central", "rank_in_halo")
+    subs.join(member, "subhalo_id").write.parquet(f"{version}/subhalos")
+    written = spark.read.parquet(f"{version}/subhalos")
+    written.where("NOT in_range").select("subhalo_id", "halo_id").write.parquet(f"{version}/subhalos_out_of_range")
+    publish(spark, out_dir, version)
+    return written.select("subhalo_id", "halo_id", "in_range", "is_central", "rank_in_halo")
 
 
 def run_ingest_merger_trees(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write tree nodes clustered by tree (range-partitioned and sorted on
-    ``tree_id, node_id``) and the list of invalid trees; returns the tree check."""
+    ``tree_id, node_id``) and the list of invalid trees as a new version; returns the tree check."""
+    version = new_version(out_dir)
     nodes = read_table(spark, root, "tree_nodes")
     (nodes.repartitionByRange("tree_id", "node_id").sortWithinPartitions("tree_id", "node_id")
-     .write.mode("overwrite").parquet(f"{out_dir}/tree_nodes"))
-    checked = trees.validate_trees(spark.read.parquet(f"{out_dir}/tree_nodes"))
-    checked.write.mode("overwrite").parquet(f"{out_dir}/tree_checks")
-    spark.read.parquet(f"{out_dir}/tree_checks").where("NOT valid").write.mode("overwrite") \
-        .parquet(f"{out_dir}/invalid_trees")
-    return spark.read.parquet(f"{out_dir}/tree_checks")
+     .write.parquet(f"{version}/tree_nodes"))
+    trees.validate_trees(spark.read.parquet(f"{version}/tree_nodes")).write.parquet(f"{version}/tree_checks")
+    checked = spark.read.parquet(f"{version}/tree_checks")
+    checked.where("NOT valid").write.parquet(f"{version}/invalid_trees")
+    publish(spark, out_dir, version)
+    return checked
 
 
 # ---------------------------------------------------------------- reference SQL

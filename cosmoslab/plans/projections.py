@@ -123,6 +123,11 @@ def stacked_histogram(spark: SparkSession, root: str, bins: int = 500, lo: float
     return grids.stacked_histogram(pts, bins, "z", lo, hi, "both")
 
 
+def stacked_histogram_whole_box(spark: SparkSession, root: str, bins: int = 200) -> DataFrame:
+    """Legacy grid of all particles, each file on its own range."""
+    return stacked_histogram(spark, root, bins, None, None)
+
+
 def slab_sweep(spark: SparkSession, root: str, axis: str = "z", start: float = 0.0,
                stop: float = 205.0, width: float = 10.0, bins: int = 500) -> DataFrame:
     """One grid per consecutive half-open slab along ``axis``, in one pass."""
@@ -263,17 +268,22 @@ PER_FILE_PROJECTIONS_SQL = (
     + ") SELECT file_id, plane, i, j, count(*) AS count FROM b "
     "WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY file_id, plane, i, j")
 
-STACKED_HISTOGRAM_SQL = (
-    f"WITH cur AS ({CURRENT_DM}), c AS (SELECT file_id, {q.mpc('x')} AS x, {q.mpc('y')} AS y, "
-    f"{q.mpc('z')} AS z FROM cur), s AS (SELECT * FROM c WHERE x IS NOT NULL AND y IS NOT NULL "
-    "AND z IS NOT NULL AND z >= 100.0 AND z <= 105.0), "
-    "r0 AS (SELECT file_id, min(x) x0, max(x) x1, min(y) y0, max(y) y1 FROM s GROUP BY file_id), "
-    "r AS (SELECT file_id, CASE WHEN x0 = x1 THEN x0 - 0.5 ELSE x0 END xlo, "
-    "CASE WHEN x0 = x1 THEN x1 + 0.5 ELSE x1 END xhi, CASE WHEN y0 = y1 THEN y0 - 0.5 ELSE y0 END ylo, "
-    "CASE WHEN y0 = y1 THEN y1 + 0.5 ELSE y1 END yhi FROM r0), "
-    f"b AS (SELECT {q.bin_expr('x', 'xlo', 'xhi', 500)} AS i, {q.bin_expr('y', 'ylo', 'yhi', 500)} AS j "
-    "FROM s JOIN r USING (file_id)) "
-    "SELECT i, j, count(*) AS count FROM b WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j")
+def _stacked_sql(bins: int, slab: str) -> str:
+    return (
+        f"WITH cur AS ({CURRENT_DM}), c AS (SELECT file_id, {q.mpc('x')} AS x, {q.mpc('y')} AS y, "
+        f"{q.mpc('z')} AS z FROM cur), s AS (SELECT * FROM c WHERE x IS NOT NULL AND y IS NOT NULL "
+        f"AND z IS NOT NULL AND {slab}), "
+        "r0 AS (SELECT file_id, min(x) x0, max(x) x1, min(y) y0, max(y) y1 FROM s GROUP BY file_id), "
+        "r AS (SELECT file_id, CASE WHEN x0 = x1 THEN x0 - 0.5 ELSE x0 END xlo, "
+        "CASE WHEN x0 = x1 THEN x1 + 0.5 ELSE x1 END xhi, CASE WHEN y0 = y1 THEN y0 - 0.5 ELSE y0 END ylo, "
+        "CASE WHEN y0 = y1 THEN y1 + 0.5 ELSE y1 END yhi FROM r0), "
+        f"b AS (SELECT {q.bin_expr('x', 'xlo', 'xhi', bins)} AS i, {q.bin_expr('y', 'ylo', 'yhi', bins)} AS j "
+        "FROM s JOIN r USING (file_id)) "
+        "SELECT i, j, count(*) AS count FROM b WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j")
+
+
+STACKED_HISTOGRAM_SQL = _stacked_sql(500, "z >= 100.0 AND z <= 105.0")
+STACKED_HISTOGRAM_WHOLE_BOX_SQL = _stacked_sql(200, "true")
 
 SLAB_SWEEP_SQL = (
     f"WITH cur AS ({CURRENT_DM}), c AS (SELECT {q.mpc('x')} AS x, {q.mpc('y')} AS y, "

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosmoslab.operators import trees
-from cosmoslab.sources.tables import read_table
+from cosmoslab.operators.catalogs import central_subhalos
+from cosmoslab.plans import sqltext as q
+from cosmoslab.session import scratch_path
+from cosmoslab.sources.tables import read_table, snapshot_header
+from cosmoslab.sources.versions import saved
 
 MAJOR_RATIO = 0.25
 
@@ -44,6 +48,28 @@ def count_mergers_strict(spark: SparkSession, root: str, ratio: float = MAJOR_RA
     return trees.count_mergers(_nodes(spark, root), ratio, inclusive=False)
 
 
+def central_mass_histories(spark: SparkSession, root: str, subhalo_ids: Sequence[int] | None = None) -> DataFrame:
+    """Total mass along the main branches of the listed galaxies, by default all centrals, with dips marked."""
+    if subhalo_ids is None:
+        chosen = central_subhalos(read_table(spark, root, "halos"), read_table(spark, root, "subhalos"))
+    else:
+        chosen = spark.createDataFrame([(int(i),) for i in subhalo_ids], "subhalo_id long")
+    return trees.mass_histories(_nodes(spark, root), chosen)
+
+
+def galaxy_assembly_times(spark: SparkSession, root: str) -> DataFrame:
+    """When each galaxy first held half its mass, and when its last major merger happened."""
+    return trees.assembly_times(_nodes(spark, root), read_table(spark, root, "snap_headers"), MAJOR_RATIO)
+
+
+def stellar_origin_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stars formed in each galaxy's main branch and in those it swallowed, saved in ``out_dir`` or the checkpoint folder."""
+    header = snapshot_header(spark, root)
+    found = trees.stellar_origins(_nodes(spark, root), read_table(spark, root, "snap_headers"), header.hubble_param,
+                                  header.omega0, header.omega_lambda)
+    return saved(found, out_dir or scratch_path(spark, "stellar-origins"), "stellar_origins")
+
+
 def progenitor_tree(spark: SparkSession, root: str, start_ids: Sequence[int] | None = None) -> DataFrame:
     """Whole progenitor tree of the start nodes (default: every root)."""
     return trees.progenitor_tree(_nodes(spark, root), start_ids)
@@ -100,6 +126,37 @@ def _count_mergers_sql(inclusive: bool) -> str:
 COUNT_MERGERS_SQL = _count_mergers_sql(True)
 COUNT_MERGERS_STRICT_SQL = _count_mergers_sql(False)
 
+CENTRAL_MASS_HISTORIES_SQL = (
+    f"WITH r AS ({ROOTS_SQL}), c AS (SELECT DISTINCT s.subhalo_id FROM halos h JOIN subhalos s ON h.first_sub = s.subhalo_id), "
+    "b AS (SELECT r.root_subhalo_id, n.node_id, n.snap, n.subhalo_id, n.mass, "
+    "lag(n.mass) OVER w AS p, lead(n.mass) OVER w AS f FROM tree_nodes n JOIN r ON n.tree_id = r.tree_id "
+    "AND n.node_id BETWEEN r.root_id AND r.root_main_leaf WHERE r.root_subhalo_id IN (SELECT subhalo_id FROM c) "
+    "WINDOW w AS (PARTITION BY r.root_id ORDER BY n.node_id)) SELECT root_subhalo_id, node_id, snap, subhalo_id, "
+    f"mass::DOUBLE * 1e10 / 0.6774 AS mass_msun, coalesce(mass < p AND mass < f AND {q.notnan('mass')} AND {q.notnan('p')} "
+    f"AND {q.notnan('f')}, false) AS is_dip FROM b")
+
+GALAXY_ASSEMBLY_TIMES_SQL = (
+    f"WITH r AS ({ROOTS_SQL}), p AS ({MERGER_PAIRS_SQL}), pk AS ({PEAK_PAST_MASS_SQL}), "
+    "hm AS (SELECT r.tree_id, min(n.snap) AS s FROM r JOIN tree_nodes t ON t.node_id = r.root_id JOIN tree_nodes n "
+    "ON n.tree_id = r.tree_id AND n.node_id BETWEEN r.root_id AND r.root_main_leaf "
+    f"WHERE {q.notnan('n.mass')} AND {q.notnan('t.mass')} AND n.mass::DOUBLE >= t.mass::DOUBLE / 2 GROUP BY r.tree_id), "
+    "lm AS (SELECT p.tree_id, max(p.snap) AS s FROM p JOIN pk a ON a.node_id = p.first_prog_id JOIN pk b ON b.node_id = p.sibling_id "
+    "WHERE a.peak_star_mass > 0 AND b.peak_star_mass > 0 AND p.ratio BETWEEN 0.25 AND 4 GROUP BY p.tree_id) "
+    "SELECT r.tree_id, r.root_subhalo_id, hm.s AS half_mass_snap, g.redshift AS half_mass_redshift, lm.s AS last_merger_snap, "
+    "k.redshift AS last_merger_redshift FROM r LEFT JOIN hm USING (tree_id) LEFT JOIN lm USING (tree_id) "
+    "LEFT JOIN snap_headers g ON g.snap = hm.s LEFT JOIN snap_headers k ON k.snap = lm.s")
+
+STELLAR_ORIGIN_CATALOG_SQL = (
+    f"WITH r AS ({ROOTS_SQL}), u AS (SELECT hubble_param AS h, omega0 AS m, omega_lambda AS l FROM snap_headers WHERE snap = 99), "
+    "g AS (SELECT s.snap, 9.77792e9 / h * 2 / (3 * sqrt(l)) * asinh(sqrt(l / m) * pow(s.scale_factor, 1.5)) AS age FROM snap_headers s, u), "
+    "f AS (SELECT r.tree_id, n.main_leaf = r.root_main_leaf AS own, "
+    f"CASE WHEN {q.notnan('n.sfr')} THEN n.sfr::DOUBLE * (gd.age - gn.age) END AS v FROM r JOIN tree_nodes n ON n.tree_id = r.tree_id "
+    "AND n.node_id > r.root_id AND n.node_id <= (SELECT last_prog FROM tree_nodes t WHERE t.node_id = r.root_id) "
+    "LEFT JOIN tree_nodes d ON d.node_id = n.descendant LEFT JOIN g gn ON gn.snap = n.snap LEFT JOIN g gd ON gd.snap = d.snap), "
+    "s AS (SELECT r.tree_id, r.root_subhalo_id, coalesce(sum(v) FILTER (own), 0) AS a, coalesce(sum(v) FILTER (NOT own), 0) AS b "
+    "FROM r LEFT JOIN f USING (tree_id) GROUP BY ALL) SELECT tree_id, root_subhalo_id, a AS formed_in_situ, b AS formed_ex_situ, "
+    "CASE WHEN a + b <> 0 THEN b / (a + b) END AS ex_situ_fraction FROM s")
+
 # Subtrees by walking first_prog from every reached node and next_prog from
 # every reached node except the start.
 PROGENITOR_TREE_SQL = (

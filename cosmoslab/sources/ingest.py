@@ -18,7 +18,6 @@ until their owner removes them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cosmoslab.operators.deliveries import latest_rows
 from cosmoslab.sources.tables import SCHEMAS, require_columns
+from cosmoslab.sources.versions import current_version, new_version, publish
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -67,12 +67,11 @@ def quarantined_rows(with_status: DataFrame) -> DataFrame:
 
 def write_ingested(with_status: DataFrame, out_dir: str, sort_col: str = "z") -> None:
     """Write clean and quarantined rows as the new version of the table in ``out_dir``."""
-    version = uuid.uuid4().hex
+    version = new_version(out_dir)
     (with_status.repartitionByRange("status", "file_id", sort_col)
      .sortWithinPartitions("status", "file_id", sort_col)
-     .write.partitionBy("status", "file_id").parquet(f"{out_dir}/data/{version}"))
-    (with_status.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("finished_at"))
-     .write.mode("append").parquet(f"{out_dir}/versions"))
+     .write.partitionBy("status", "file_id").parquet(version))
+    publish(with_status.sparkSession, out_dir, version)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -80,5 +79,4 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
     :func:`clean_rows` and :func:`quarantined_rows` tell them apart; either reads only its own files.
     """
-    version = spark.read.parquet(f"{out_dir}/versions").agg(F.max_by("version", "finished_at")).first()[0]
-    return spark.read.parquet(f"{out_dir}/data/{version}")
+    return spark.read.parquet(current_version(spark, out_dir))

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from cosmoslab.plans import catalogs, gas, grid_files, ingest, profiling, projections, streams, trees
+from cosmoslab.plans import catalogs, gas, grid_files, ingest, profiling, projections, streams, structure, trees
 from conftest import assert_frames_match, data_dir, duck
 
 JOBS = [
@@ -74,6 +74,16 @@ JOBS = [
     ("recolor_saved_grids", grid_files.recolor_saved_grids, grid_files.RECOLOR_SAVED_GRIDS_SQL),
     ("ingest_dm_particles", ingest.ingest_dm_particles, ingest.INGEST_DM_PARTICLES_SQL),
     ("ingest_gas_cells", ingest.ingest_gas_cells, ingest.INGEST_GAS_CELLS_SQL),
+    ("stacked_histogram_whole_box", projections.stacked_histogram_whole_box, projections.STACKED_HISTOGRAM_WHOLE_BOX_SQL),
+    ("star_formation_relation", catalogs.star_formation_relation, catalogs.STAR_FORMATION_RELATION_SQL),
+    ("central_mass_histories", trees.central_mass_histories, trees.CENTRAL_MASS_HISTORIES_SQL),
+    ("galaxy_assembly_times", trees.galaxy_assembly_times, trees.GALAXY_ASSEMBLY_TIMES_SQL),
+    ("stellar_origin_catalog", trees.stellar_origin_catalog, trees.STELLAR_ORIGIN_CATALOG_SQL),
+    ("cube_histogram", structure.cube_histogram, structure.CUBE_HISTOGRAM_SQL),
+    ("density_field", structure.density_field, structure.DENSITY_FIELD_SQL),
+    ("galaxy_correlation_function", structure.galaxy_correlation_function, structure.GALAXY_CORRELATION_FUNCTION_SQL),
+    ("halo_density_profiles", structure.halo_density_profiles, structure.HALO_DENSITY_PROFILES_SQL),
+    ("halo_dynamics_catalog", structure.halo_dynamics_catalog, structure.HALO_DYNAMICS_CATALOG_SQL),
     ("stream_file_arrivals", streams.stream_file_arrivals, streams.STREAM_FILE_ARRIVALS_SQL),
     ("stream_ingest_dm_particles", streams.stream_ingest_dm_particles, ingest.INGEST_DM_PARTICLES_SQL),
 ]
