@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cosmoslab.llm.common import read_table, stored
 
 EDITS = 2
+WORDS = 1 << 18  # of 64 bits, in the table that picks out lines by their ids
 MIN_CHARS = 20  # of lines that are compared by edits; shorter ones must be equal
 
 
@@ -46,7 +47,7 @@ def _counts(line: Column) -> Column:
     """Counts of the ``COUNTED`` characters, four bits of each."""
     packed = F.lit(0).cast("long")
     for i, character in enumerate(COUNTED):
-        count = F.length(line) - F.length(F.replace(line, F.lit(character), F.lit("")))
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character), F.lit("")))
         packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("long"), 4 * i))
     return packed
 
@@ -59,6 +60,20 @@ def _counts_agree(a: str, b: str) -> Column:
     return sum(apart[1:], apart[0]) <= 2 * EDITS
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``line_id`` is in ``wanted``, and some others.
+
+    A table of bits tells, of at most ``WORDS`` rows whatever the input, so that it can go to all
+    tasks. It spares the join that follows the shuffle of most rows. If very many lines are
+    wanted it lets more through.
+    """
+    word = F.pmod(F.shiftrightunsigned("line_id", 6), F.lit(WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_id").bitwiseAND(63).cast("int"))
+    bits = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bits), "word")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` whose lines differ by one or two edits, from rows of distinct (line_id, line, counts)."""
     lines = lines.filter(F.length("line") >= MIN_CHARS)
@@ -72,7 +87,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pairs = stored(index.join(probes, same).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines.join(wanted, "line_id", "left_semi")
+    texts = _likely(lines.select("line_id", "line"), wanted).join(wanted, "line_id", "left_semi")
     a, b = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab")
     return (pairs.join(a, "a").join(b, "b")
             .filter(F.levenshtein("a_line", "b_line", EDITS) >= 0).select("a", "b"))
