@@ -1,8 +1,9 @@
 """License mentions and texts, found by a positional index of rare words.
 
 Each template is indexed by its rarest words and their places. A file's words
-are looked up in that index; every hit proposes where the template would start,
-and the template counts once its mandatory phrase stands exactly there.
+are looked up in that index; every hit proposes where the template would start.
+Starts on which several postings agree are verified: one of the template's
+mandatory phrases must stand exactly there, so one changed word does no harm.
 """
 
 from __future__ import annotations
@@ -49,8 +50,9 @@ TEMPLATES = {
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
-RARE = 3  # indexed words of a template
-MANDATORY = 5  # words around the rarest one that must stand in a file as in the template
+RARE = 6  # indexed words of a template
+AGREE = 2  # of them, or all if fewer are indexed, that must propose the same start
+MANDATORY = 5  # words of a phrase of which one must stand in a file as in the template
 
 # Everything but ASCII letters, digits and non-ASCII bytes parts words; A-Z become a-z.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -102,24 +104,33 @@ class PositionalIndex:
         self.templates = _templates()
         self.weights = [sum(map(self.idf, t.words)) or 1.0 for t in self.templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        self.mandatory: list[tuple[int, int]] = []
+        self.needed: list[int] = []
+        self.mandatory: list[list[tuple[int, int]]] = []
         for number, template in enumerate(self.templates):
-            order = sorted(range(len(template.words)), key=lambda i: (-self.idf(template.words[i]), i))
-            for i in order[:1 if template.base else RARE]:
+            size = len(template.words)
+            idf = [self.idf(w) for w in template.words]
+            order = sorted(range(size), key=lambda i: (-idf[i], i))[:1 if template.base else RARE]
+            for i in order:
                 self.postings.setdefault(template.words[i], []).append((number, i))
-            start = max(0, min(order[0] - MANDATORY // 2, len(template.words) - MANDATORY))
-            whole = (0, len(template.words))
-            self.mandatory.append(whole if template.base else (start, min(start + MANDATORY, whole[1])))
+            self.needed.append(min(AGREE, len(order)))
+            if template.base or size < 2 * MANDATORY:
+                self.mandatory.append([(0, size)])
+                continue
+            # The phrase with the rarest words, and the best one that shares no word with it.
+            phrases = sorted(range(size - MANDATORY + 1), key=lambda i: (-sum(idf[i:i + MANDATORY]), i))
+            second = [i for i in phrases if abs(i - phrases[0]) >= MANDATORY][:1]
+            self.mandatory.append([(i, i + MANDATORY) for i in phrases[:1] + second])
 
     def find(self, words: list[bytes]) -> dict[tuple[int, int], float]:
         """(template, start) of each confirmed place, with the IDF-weighted share of agreeing words."""
         rare = self.postings.keys() & words
-        starts = {(number, at - place) for at, w in enumerate(words) if w in rare
-                  for number, place in self.postings[w]} if rare else ()
+        starts = Counter((number, at - place) for at, w in enumerate(words) if w in rare
+                         for number, place in self.postings[w]) if rare else {}
         found = {}
-        for number, start in starts:
-            expected, (a, b) = self.templates[number].words, self.mandatory[number]
-            if start + a >= 0 and tuple(words[start + a:start + b]) == expected[a:b]:
+        for (number, start), agreeing in starts.items():
+            expected = self.templates[number].words
+            if agreeing >= self.needed[number] and any(
+                    start + a >= 0 and tuple(words[start + a:start + b]) == expected[a:b] for a, b in self.mandatory[number]):
                 same = sum(self.idf(w) for i, w in enumerate(expected)
                            if 0 <= start + i < len(words) and words[start + i] == w)
                 found[number, start] = min(1.0, same / self.weights[number])

@@ -15,7 +15,7 @@ SYMBOLS = r"[#*$%&|<>]"
 # What ends a sentence, with closing quotes and brackets after it.
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*$"""
 # Bars, arrows and bullets between the entries of a menu, and marks hung on words.
-MENU_MARKS = r"[|»›>•·#*$%&!]{2,}(?=\s|$)|[|»›>•·](?=\s|$)"
+MENU_MARKS = r"(?<![|»›>•·#*$%&!])[|»›>•·#*$%&!]{2,}+(?=\s|$)|[|»›>•·](?=\s|$)"
 BOILERPLATE = (r"(?i)lorem ipsum|all rights reserved|javascript|cookie policy|privacy policy|terms of (?:use|service)"
                r"|click here|sign up|log in|read more|share this|subscribe")
 

@@ -1,10 +1,12 @@
-"""Repeated lines of a corpus, equal or within two edits, by a segment-partition join.
+"""Repeated lines of a corpus, equal or within few edits, by a segment-partition join.
 
 A line is cut into one segment more than the edits allowed, so a line within
 that distance holds at least one segment unchanged, near its old place. Lines are
 indexed by length, segment number and segment; longer or equal lines look up the
 few substrings that could be that segment. Matches whose frequent characters agree
-in number are confirmed by the banded edit distance. All of it is column expressions.
+in number are confirmed by the banded edit distance. Longer lines may differ by more
+edits in one place: they are compared with the earliest line that begins or ends alike.
+All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from cosmoslab.llm.common import read_table, stored
 
 EDITS = 2
 WORDS = 1 << 18  # of 64 bits, in the table that picks out lines by their ids
+END = 40  # characters at either end by which longer lines with more edits are found
 MIN_CHARS = 20  # of lines that are compared by edits; shorter ones must be equal
 
 
@@ -74,23 +77,45 @@ def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .filter(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``line_id`` whose lines differ by one or two edits, from rows of distinct (line_id, line, counts)."""
-    lines = lines.filter(F.length("line") >= MIN_CHARS)
+def _segment_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``line_id`` that share a segment of lines within ``EDITS`` edits."""
     # Four bytes a character, so that segments are cut without counting characters.
-    counted = lines.withColumn("code", F.encode("line", "UTF-32")).withColumn(
+    counted = lines.filter(F.length("line") >= MIN_CHARS).withColumn("code", F.encode("line", "UTF-32")).withColumn(
         "length", (F.octet_length("code") / 4).cast("int"))
     index = _keys(counted, INDEXED).select("key", F.col("line_id").alias("a"), F.col("counts").alias("a_counts"))
     probes = _keys(counted, PROBED).select(F.col("key").alias("probe"), F.col("line_id").alias("b"),
                                            F.col("counts").alias("b_counts"))
     same = (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & _counts_agree("a_counts", "b_counts")
-    pairs = stored(index.join(probes, same).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    return index.join(probes, same).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _end_pairs(lines: DataFrame) -> DataFrame:
+    """(a, b): each long line b with the earliest one that has the same first or last ``END`` characters.
+
+    One replaced word leaves one of both ends as it was. A beginning that very many
+    lines share gives one pair for each of them.
+    """
+    end = F.explode(F.array(F.xxhash64(F.lit(0), F.left("line", F.lit(END))), F.xxhash64(F.lit(1), F.right("line", F.lit(END)))))
+    ends = lines.filter(F.length("line") >= 2 * END).select("line_id", "first", end.alias("end"))
+    earliest = ends.groupBy("end").agg(F.min(F.struct("first", "line_id")).alias("e"), F.count("*").alias("n")).filter("n > 1")
+    return (ends.select("line_id", "end").join(earliest.select("end", F.col("e.line_id").alias("a")), "end")
+            .filter("a <> line_id").select("a", F.col("line_id").alias("b")).distinct())
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``line_id`` whose lines are similar, from rows of distinct (line_id, line, first, counts).
+
+    These are lines within ``EDITS`` edits, and long ones within a tenth of their length of
+    the earliest line, by ``first``, that begins or ends like them.
+    """
+    pairs = stored(_segment_pairs(lines).withColumn("part", F.lit(0)).unionByName(
+        _end_pairs(lines).withColumn("part", F.lit(1))), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = _likely(lines.select("line_id", "line"), wanted).join(wanted, "line_id", "left_semi")
     a, b = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab")
+    most = F.greatest(F.lit(EDITS), F.col("part") * F.floor(F.length("b_line") / 10)).cast("int")
     return (pairs.join(a, "a").join(b, "b")
-            .filter(F.levenshtein("a_line", "b_line", EDITS) >= 0).select("a", "b"))
+            .filter(F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), most) >= 0).select("a", "b").distinct())
 
 
 def _numbered_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -103,7 +128,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """(key, repeated) for each document with repeated lines: their numbers from 0, in order.
 
     A line is repeated when an earlier line, by key and number, equals it or, from
-    20 characters on, differs by two edits at most. The first one is not. Lines
+    20 characters on, differs by two edits at most. From 80 characters on, a tenth of its
+    length in edits may also part it from the earliest line that has the same first or
+    last 40 characters. The first one is not repeated. Lines
     without a word, and null texts, never are. Rows that repeat a key count as one
     document; a null key comes first.
     """
@@ -112,7 +139,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     distinct = stored(lines.groupBy("line_id", "check").agg(
         F.min(F.struct(key, "at")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")).withColumn(
             "counts", _counts(F.col("line"))), "lines")
-    pairs = similar_lines(distinct.select("line_id", "line", "counts"))
+    pairs = similar_lines(distinct.select("line_id", "line", "first", "counts"))
     firsts = distinct.select("line_id", "first")
     later = (pairs.join(firsts.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
              .join(firsts.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")

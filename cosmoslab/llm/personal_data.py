@@ -24,30 +24,39 @@ from cosmoslab.llm.common import read_table
 # Kinds that are certain by their form, in the order in which equal starts are listed.
 CERTAIN = ("email", "ip", "card", "phone")
 # Kinds that the classifier decides on.
-UNCERTAIN = ("local_phone", "national_id", "account", "person")
+UNCERTAIN = ("local_phone", "national_id", "account", "secret", "person")
+KINDS = CERTAIN + UNCERTAIN
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")  # from the start of a run of digits only
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)"
+# Frequent first names.
+_FIRST = ("James|John|Robert|Michael|David|William|Mary|Patricia|Jennifer|Linda|Elizabeth|Sarah|Hans|Peter|Klaus|Jürgen|Ursula|Sabine|"
+          "Jean|Pierre|Michel|Marie|Nathalie|Isabelle|José|Juan|Carlos|Antonio|María|Carmen|Ana|Lucía|Anna|Maria|Thomas|Daniel")
+
 _CANDIDATES = {
-    "local_phone": re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9-])"),
+    "local_phone": re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[2-9][0-9]{2}[ .-](?=[0-9]{3}[ .-]))[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9-])"),
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "person": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\.? [A-ZÀ-Þ][^\W\d_]+(?: [A-ZÀ-Þ][^\W\d_]+)?"),
+    "secret": re.compile(r"(?<![\w+/=-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{20,}+(?![\w=])"),
+    "person": re.compile(rf"\b(?:{_TITLE}\.? |(?:{_FIRST}) |(?<=name is )|(?<=Dear )|(?<=igned, ))[A-ZÀ-Þ][^\W\d_]+(?: [A-ZÀ-Þ][^\W\d_]+)?"),
 }
-_ANY_TITLE = re.compile(r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\.? [A-ZÀ-Þ]")
+_MAYBE_PERSON = re.compile(rf"{_TITLE}\.? [A-ZÀ-Þ]|\b(?:{_FIRST}) [A-ZÀ-Þ]|name is |Dear |igned, ")
 
 # Words before a span that speak for personal data, and words that speak against it.
-_FOR = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|contact|ssn|social security|iban|account|name is|dear|signed|"
+_FOR = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|contact|ssn|social security|token|secret|password|api[ _]?key|iban|account|name is|dear|signed|"
                   r"telefon|konto|téléphone|compte|teléfono|cuenta)\W*(?:\w+\W+)?$")
 _AGAINST = re.compile(r"(?i)\b(?:isbn|issn|order|invoice|version|serial|part no|figure|page|pages|chapter)\W*(?:\w+\W+)?$")
 _COUNTRIES = frozenset("AD AE AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MC MT NL NO PL "
                        "PT RO SE SI SK SM TR".split())  # that issue IBANs
-_TITLES = re.compile(r"^(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\b")
+_NAMED = re.compile(rf"(?:{_TITLE}\.? )?(?:{_FIRST})\b")
+_TITLED = re.compile(rf"{_TITLE}\b")
+_SECRETS = ("ghp_", "sk-", "AKIA", "xox", "eyJ")  # how tokens of well-known services begin
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,7 +95,11 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _checksum(kind: str, span: str) -> int:
-    """Form: an IBAN's check digits, number ranges that are never given out."""
+    """Form: an IBAN's check digits, number ranges that are never given out, characters as random as a key's."""
+    if kind in CERTAIN:
+        return 1
+    if kind == "secret":
+        return 1 if len(set(span)) >= 10 else -1
     if kind == "account":
         s = span.replace(" ", "")
         return 1 if int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97 == 1 else -1
@@ -98,7 +111,9 @@ def _checksum(kind: str, span: str) -> int:
 def _gazetteer(kind: str, span: str) -> int:
     if kind == "account":
         return 1 if span[:2] in _COUNTRIES else -1
-    return 1 if kind == "person" and _TITLES.match(span) else 0
+    if kind == "secret":
+        return 1 if span.startswith(_SECRETS) else 0
+    return 1 if kind == "person" and _NAMED.match(span) else 0
 
 
 def _context(kind: str, before: str) -> int:
@@ -110,7 +125,16 @@ def _shape(kind: str, span: str) -> int:
     digits = [c for c in span if c.isdigit()]
     if digits and len(set(digits)) <= 2:
         return -1
-    return 1 if kind == "person" or "(" in span or "-" in span or " " in span else 0
+    if kind == "person":
+        return 1 if _TITLED.match(span) or " " in span else 0
+    if kind == "secret":
+        return 1 if len(digits) * 5 >= len(span) else -1
+    return 1 if "(" in span or "-" in span or " " in span or "." in span else 0
+
+
+def _votes(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:
+    span = text[start:end]
+    return _checksum(kind, span), _gazetteer(kind, span), _context(kind, text[max(0, start - 40):start]), _shape(kind, span)
 
 
 LABELERS = ("checksum", "gazetteer", "context", "shape")
@@ -120,13 +144,14 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[s
     """(kind, start, end, votes) of further spans, outside the certain ones; a vote is 1, 0 (abstains) or -1."""
     digits = _DIGIT.search(text)
     for kind, pattern in _CANDIDATES.items():
-        if not (_ANY_TITLE.search(text) if kind == "person" else digits):
+        if not (_MAYBE_PERSON.search(text) if kind == "person" else digits):
             continue
+        ends = 0
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in taken):
-                before = text[max(0, m.start() - 40):m.start()]
-                yield kind, m.start(), m.end(), (_checksum(kind, m[0]), _gazetteer(kind, m[0]),
-                                                 _context(kind, before), _shape(kind, m[0]))
+            while ends < len(taken) and taken[ends][2] <= m.start():
+                ends += 1
+            if not any(a < m.end() and m.start() < b for a, _, b in taken[ends:ends + len(CERTAIN)]):
+                yield kind, m.start(), m.end(), _votes(text, kind, m.start(), m.end())
 
 
 @dataclass(frozen=True)
@@ -143,7 +168,7 @@ class SpanModel:
 def features(kinds: list[str], votes: list[tuple[int, ...]]) -> np.ndarray:
     """Votes for, votes against, the kind, and a constant."""
     votes = np.array(votes, dtype=float).reshape(len(kinds), len(LABELERS))
-    kind = np.array([[k == u for u in UNCERTAIN] for k in kinds], dtype=float).reshape(len(kinds), len(UNCERTAIN))
+    kind = np.array([[k == u for u in KINDS] for k in kinds], dtype=float).reshape(len(kinds), len(KINDS))
     return np.concatenate([votes > 0, votes < 0, kind, np.ones((len(kinds), 1))], axis=1).astype(float)
 
 
@@ -174,13 +199,17 @@ def train(kinds: list[str], votes: list[tuple[int, ...]], counts: list[int]) ->
 def learn(df: DataFrame, text: str = "text") -> SpanModel:
     """Train on the votes of the whole table.
 
+    The labelers also vote on the certain spans, which show how far each can be trusted.
     Spark counts the patterns of votes; there are at most 3^4 of each kind, so
     the driver gets a few hundred rows from a table of any size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(kind, list(votes)) for t in batch.column(0).to_pylist() if t
-                    for kind, _, _, votes in candidates(t, certain_spans(t))]
+            rows = []
+            for t in filter(None, batch.column(0).to_pylist()):
+                sure = certain_spans(t)
+                rows += [(CERTAIN[k], list(_votes(t, CERTAIN[k], a, b))) for a, k, b in sure]
+                rows += [(kind, list(votes)) for kind, _, _, votes in candidates(t, sure)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.list_(pa.int32()))],
                                              names=["kind", "votes"])
@@ -201,7 +230,7 @@ def find_personal_data(df: DataFrame, model: SpanModel, key: str = "doc_id", tex
                                      T.StructField("end", T.IntegerType())]))
     schema = T.StructType([df.schema[key], T.StructField("certain", span), T.StructField("spans", span)])
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    order = {k: i for i, k in enumerate(CERTAIN + UNCERTAIN)}
+    order = {k: i for i, k in enumerate(KINDS)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import time
 import zipfile
 
 import pytest
@@ -264,6 +265,43 @@ def test_personal_data_equals_the_patterns(spark):
     assert {s.kind for s in rows[6].spans} == {"local_phone", "national_id"}
 
 
+def test_likely_personal_data_is_added(spark):
+    # Invented names, numbers and keys.
+    texts = {0: "Please call 212-555-0123 soon", 1: "my name is Ada Byrne", 2: "I met Maria Lopez there", 3: "Dr. Who came",
+             4: 'API_KEY = "9f3aB27cD0e1f4465aa0b9c2"', 5: "mail a@b.example or c@d.example", 6: "see page 2020-2021, order 1234 5678"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found = {r.doc_id: {(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans}
+             for r in personal_data.find_personal_data(docs, personal_data.learn(docs)).collect()}
+    assert found[0] == {("local_phone", "212-555-0123")} and found[1] == {("person", "Ada Byrne")}
+    assert found[2] == {("person", "Maria Lopez")} and found[3] == {("person", "Dr. Who")}
+    assert found[4] == {("secret", "9f3aB27cD0e1f4465aa0b9c2")} and len(found[5]) == 2 and not found[6]
+
+
+def test_long_runs_of_digits_and_marks_take_no_time(spark):
+    docs = spark.createDataFrame([(0, "1" * 1_000_000), (1, "#" * 1_000_000 + "a"), (2, "a" * 1_000_000 + "1")], "doc_id int, text string")
+    start = time.monotonic()
+    assert personal_data.find_personal_data(docs, personal_data.learn(docs)).filter("size(certain) = 0").count() == 3
+    assert line_cleaning.clean_lines(docs).filter("base_failed").count() == 3
+    assert time.monotonic() - start < 30
+
+
+def test_license_texts_with_a_changed_word(spark):
+    for label in ("mit", "bsd", "isc", "gpl", "unlicense"):
+        words = licenses.TEMPLATES[label].split()
+        texts = ["so " + " ".join(w if k != i else "other" for k, w in enumerate(words)) + " end" for i in range(len(words))]
+        found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+        assert all(label in r.labels.split(",") for r in found)
+
+
+def test_long_lines_may_differ_in_one_place(spark):
+    words = prose(12, 40)
+    changed = [" ".join([*words[:i], "elsewhere", *words[i + 1:]]) for i in (0, 7, 20, 39)]
+    halves = " ".join([*words[:20], *prose(13, 20)])
+    docs = [(0, " ".join(words)), *enumerate(changed, 1), (8, halves), (9, " ".join(reversed(words)))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3, 4}
+
+
 def test_lines_within_two_edits_are_repeated(spark):
     line = " ".join(prose(9, 12))
     changed = [line[:5] + "#" + line[6:], line[1:], line + "zz", line[:20] + line[22:], "#" + line[1:-1] + "#",
