@@ -18,6 +18,7 @@ from cosmoslab.llm.common import read_table, stored
 
 EDITS = 2
 WORDS = 1 << 18  # of 64 bits, in the table that picks out lines by their ids
+MOST_EDITS = 12  # of longer lines, about one replaced word
 END = 40  # characters at either end by which longer lines with more edits are found
 MIN_CHARS = 20  # of lines that are compared by edits; shorter ones must be equal
 
@@ -105,15 +106,15 @@ def _end_pairs(lines: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` whose lines are similar, from rows of distinct (line_id, line, first, counts).
 
-    These are lines within ``EDITS`` edits, and long ones within a tenth of their length of
-    the earliest line, by ``first``, that begins or ends like them.
+    These are lines within ``EDITS`` edits, and long ones that a tenth of their length in edits,
+    ``MOST_EDITS`` at most, parts from the earliest line, by ``first``, that begins or ends like them.
     """
     pairs = stored(_segment_pairs(lines).withColumn("part", F.lit(0)).unionByName(
         _end_pairs(lines).withColumn("part", F.lit(1))), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = _likely(lines.select("line_id", "line"), wanted).join(wanted, "line_id", "left_semi")
     a, b = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab")
-    most = F.greatest(F.lit(EDITS), F.col("part") * F.floor(F.length("b_line") / 10)).cast("int")
+    most = F.greatest(F.lit(EDITS), F.col("part") * F.least(F.lit(MOST_EDITS), F.floor(F.length("b_line") / 10))).cast("int")
     return (pairs.join(a, "a").join(b, "b")
             .filter(F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), most) >= 0).select("a", "b").distinct())
 
@@ -129,8 +130,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A line is repeated when an earlier line, by key and number, equals it or, from
     20 characters on, differs by two edits at most. From 80 characters on, a tenth of its
-    length in edits may also part it from the earliest line that has the same first or
-    last 40 characters. The first one is not repeated. Lines
+    length in edits, 12 at most, may also part it from the earliest line that has the same
+    first or last 40 characters. The first one is not repeated. Lines
     without a word, and null texts, never are. Rows that repeat a key count as one
     document; a null key comes first.
     """
