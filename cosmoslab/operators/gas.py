@@ -11,11 +11,11 @@ or against a single chosen halo's row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cosmoslab.functions import physics
-from cosmoslab.functions.binning import Axis
+from cosmoslab.functions.binning import Axis, bin_of_in_range, in_range
 from cosmoslab.operators import grids
 from cosmoslab.operators.histograms import histogram1d
 
@@ -98,6 +98,27 @@ def gas_mass_map(cells: DataFrame, box: float, bins: int = 600) -> DataFrame:
     return grids.weighted_grid(cells, "x", "y", "mass", ax, ax, name="mass_sum")
 
 
+def complete_map(particles: DataFrame, cells: DataFrame, box: float, bins: int = 600) -> DataFrame:
+    """Every pixel of the box with its matter: ``(i, j, n_dm, gas_mass, mean_log_temp)``.
+
+    Pixels without particles or gas have 0 of them; a mean of no temperature is NULL.
+    ``particles`` have x and y; ``cells`` also ``mass`` and ``log_temp``.
+    """
+    def placed(df: DataFrame, n_dm: int, mass: Column, log_temp: Column) -> DataFrame:
+        i, j = (bin_of_in_range(F.col(c), 0.0, float(box), bins).cast("int") for c in "xy")
+        return df.where(in_range("x", 0.0, float(box)) & in_range("y", 0.0, float(box))).select(
+            i.alias("i"), j.alias("j"), F.lit(n_dm).alias("n_dm"), mass.cast("double").alias("mass"), log_temp.cast("double").alias("log_temp"))
+
+    none = F.lit(None)
+    number = F.col("id")
+    pixels = cells.sparkSession.range(bins * bins).select(
+        F.floor(number / bins).cast("int").alias("i"), (number % bins).cast("int").alias("j"), F.lit(0).alias("n_dm"),
+        F.lit(0.0).alias("mass"), none.cast("double").alias("log_temp"))
+    matter = placed(particles, 1, F.lit(0.0), none).unionByName(placed(cells, 0, F.col("mass"), F.col("log_temp")))
+    return pixels.unionByName(matter).groupBy("i", "j").agg(
+        F.sum("n_dm").alias("n_dm"), F.sum("mass").alias("gas_mass"), F.avg("log_temp").alias("mean_log_temp"))
+
+
 def surface_density(mass_map: DataFrame, box: float, bins: int, scale_factor: float,
                     h: float) -> DataFrame:
     """log10 projected surface density in solar masses per kpc^2 of each pixel.

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from cosmoslab.functions.units import HUBBLE
 from cosmoslab.operators import catalogs as cat
 from cosmoslab.operators import histograms as hist
-from cosmoslab.operators import trees
+from cosmoslab.operators import star_masses, trees
 from cosmoslab.operators.deliveries import latest_rows_where
 from cosmoslab.plans import sqltext as q
+from cosmoslab.session import scratch_path
 from cosmoslab.sources.tables import read_table, snapshot_header
 from cosmoslab.sources.versions import saved
 
@@ -179,6 +180,16 @@ def save_galaxy_property_table(spark: SparkSession, root: str, out_dir: str) ->
     return saved(galaxy_property_table(spark, root), out_dir, "galaxies")
 
 
+def predict_stellar_mass(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stellar mass of every halo's central beside the one predicted from the halos of the other folds.
+
+    The lines learned are saved; ``operators.star_masses.predict_star_masses`` applies them to other catalogs.
+    """
+    known = star_masses.halo_star_masses(read_table(spark, root, "halos"), read_table(spark, root, "subhalos"))
+    lines = saved(star_masses.fit_star_masses(known), out_dir or scratch_path(spark, "stellar-mass-lines"), "lines")
+    return star_masses.predict_star_masses(known, lines, "fold").select("halo_id", "fold", "log_star_mass", "predicted")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 H = q.dbl(HUBBLE)
@@ -320,3 +331,10 @@ def _galaxy_property_table_sql() -> str:
 
 
 GALAXY_PROPERTY_TABLE_SQL = _galaxy_property_table_sql()
+
+PREDICT_STELLAR_MASS_SQL = (
+    f"WITH h AS (SELECT halos.halo_id, (halos.halo_id % 5)::INT AS fold, log10(m_crit200::DOUBLE) AS x, CASE WHEN {q.notnan(STAR_MSUN)} AND {STAR_MSUN} > 0 "
+    f"THEN log10({STAR_MSUN}) END AS y FROM halos LEFT JOIN subhalos ON first_sub = subhalo_id WHERE {q.notnan('m_crit200')} AND m_crit200 > 0), "
+    "l AS (SELECT range AS fold, regr_slope(y, x) AS a, regr_intercept(y, x) AS b FROM h JOIN range(5) ON h.fold <> range "
+    "WHERE y IS NOT NULL GROUP BY 1 HAVING count(DISTINCT x) > 1) "
+    "SELECT halo_id, fold, y AS log_star_mass, a * x + b AS predicted FROM h LEFT JOIN l USING (fold)")

@@ -91,6 +91,13 @@ def gas_mass_map(spark: SparkSession, root: str, bins: int = 600) -> DataFrame:
     return G.gas_mass_map(cells(spark, root, ["x", "y", "mass"]), box, bins)
 
 
+def densify_grid(spark: SparkSession, root: str, bins: int = 600) -> DataFrame:
+    """Dark matter, gas mass and gas temperature on one map of the box with a row for every pixel."""
+    dm = current_particles(read_table(spark, root, "dm_particles"), ["x", "y"])
+    gas = G.with_temperature(cells(spark, root, ["x", "y", "mass", "internal_energy", "electron_abundance"]))
+    return G.complete_map(dm, gas, snapshot_header(spark, root).box_size, bins)
+
+
 def surface_density_map(spark: SparkSession, root: str, bins: int = 600) -> DataFrame:
     """Projected gas surface density per pixel, log10 solar masses per kpc^2."""
     hdr = snapshot_header(spark, root)
@@ -180,6 +187,14 @@ HALO_TEMPERATURE_HISTOGRAM_SQL = (
     "lo + (k.bin + 1) * ((hi - lo) / 50.0) END AS bin_hi, (SELECT count(*) FROM c WHERE c.bin = k.bin) AS count "
     "FROM k, r")
 
+PIXEL_SQL = f"{q.bin_expr('x', 0.0, 'L', 600)} AS i, {q.bin_expr('y', 0.0, 'L', 600)} AS j"
+
+DENSIFY_GRID_SQL = (
+    f"WITH l AS (SELECT box_size AS L FROM snap_headers WHERE snap = 99), d AS (SELECT i, j, count(*) AS n FROM (SELECT {PIXEL_SQL} "
+    f"FROM ({CURRENT_DM}), l) GROUP BY i, j), g AS (SELECT i, j, sum(mass::DOUBLE) AS mass, avg(t) AS t FROM (SELECT {PIXEL_SQL}, mass, "
+    f"{log_temp_sql()} AS t FROM ({CURRENT_GAS}), l) GROUP BY i, j), p AS (SELECT a.range::INT AS i, b.range::INT AS j FROM range(600) a, range(600) b) "
+    "SELECT i, j, coalesce(n, 0) AS n_dm, coalesce(mass, 0) AS gas_mass, t AS mean_log_temp FROM p LEFT JOIN d USING (i, j) LEFT JOIN g USING (i, j)")
+
 GAS_MASS_MAP_SQL = (
     f"WITH c AS ({CURRENT_GAS}), b AS (SELECT {q.bin_expr('x', 0.0, 'L', 600)} AS i, "
     f"{q.bin_expr('y', 0.0, 'L', 600)} AS j, mass FROM c, (SELECT box_size AS L FROM snap_headers WHERE snap = 99)) "

@@ -21,8 +21,11 @@ from cosmoslab.plans.ingest import DM_COLUMNS
 from cosmoslab.plans.projections import current_in_slabs
 from cosmoslab.session import scratch_path
 from cosmoslab.sources import ingest
+from cosmoslab.sources.buckets import read_buckets
 from cosmoslab.sources.tables import DEFAULT_SNAP, read_table, snapshot_header, table_path
-from cosmoslab.streaming.deliveries import append_to_log, stream_source
+from cosmoslab.streaming.deliveries import append_to_log, stream_source, upsert_stream
+
+ID_BUCKETS = 64  # of the streamed table; it stays the same for as long as a folder is in use
 
 
 def table_stream_location(root: str, name: str) -> str:
@@ -36,12 +39,18 @@ def _work_dir(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return work_dir or scratch_path(spark, f"streams/{name}-{uuid.uuid4().hex}")
 
 
+def particle_stream(spark: SparkSession, root: str, columns: Sequence[str],
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Particle deliveries with ``columns`` as a stream of files."""
+    stream = stream_source(spark, table_stream_location(root, "dm_particles"),
+                           read_table(spark, root, "dm_particles").schema, max_files_per_trigger)
+    return stream.select("particle_id", *columns, "written_at")
+
+
 def logged_particles(spark: SparkSession, root: str, columns: Sequence[str], work_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the log of particle deliveries in ``work_dir`` up to date and read it."""
-    stream = stream_source(spark, table_stream_location(root, "dm_particles"),
-                           read_table(spark, root, "dm_particles").schema, max_files_per_trigger)
-    return append_to_log(stream.select("particle_id", *columns, "written_at"), f"{work_dir}/log",
+    return append_to_log(particle_stream(spark, root, columns, max_files_per_trigger), f"{work_dir}/log",
                          f"{work_dir}/checkpoint")
 
 
@@ -49,15 +58,20 @@ def stream_ingest_dm_particles(spark: SparkSession, root: str, work_dir: str | N
                                snap: int = DEFAULT_SNAP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current valid row per particle after streaming every delivery.
 
-    The log is folded into clean and quarantined rows below ``work_dir/tables``,
-    which ``sources.ingest.read_ingested`` reads.
+    Each batch is merged into the table of current rows, clean and quarantined, that
+    :func:`streamed_particles` reads; only buckets with ids of the batch are written anew.
     """
     work_dir = _work_dir(spark, work_dir, "ingest")
-    log = logged_particles(spark, root, DM_COLUMNS, work_dir, max_files_per_trigger)
     box = snapshot_header(spark, root, snap).box_size
-    ingest.write_ingested(ingest.current_with_status(log, "particle_id", box, "dm_particles"), f"{work_dir}/tables")
-    return ingest.clean_rows(ingest.read_ingested(spark, f"{work_dir}/tables")).select(
-        "particle_id", *DM_COLUMNS, "written_at")
+    rows = ingest.with_status(particle_stream(spark, root, DM_COLUMNS, max_files_per_trigger), box)
+    upsert_stream(rows, f"{work_dir}/current", f"{work_dir}/merged", "particle_id", F.pmod(F.hash("particle_id"), F.lit(ID_BUCKETS)))
+    return ingest.clean_rows(streamed_particles(spark, root, work_dir)).select("particle_id", *DM_COLUMNS, "written_at")
+
+
+def streamed_particles(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+    """Current rows that the ingest stream keeps in ``work_dir``, with ``status`` and ``reason``."""
+    schema = ingest.with_status(read_table(spark, root, "dm_particles").select("particle_id", *DM_COLUMNS, "written_at"), 1.0).schema
+    return read_buckets(spark, f"{work_dir}/current", schema).drop("bucket")
 
 
 def stream_slab_projection(spark: SparkSession, root: str, work_dir: str | None = None, axis: str = "z",

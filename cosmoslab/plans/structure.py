@@ -6,6 +6,8 @@ saved in ``out_dir``, or else below the checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from cosmoslab.functions.units import finite
 from cosmoslab.operators import clustering, fields, halo_structure
 from cosmoslab.plans import sqltext as q
 from cosmoslab.plans.catalogs import STAR_MSUN
-from cosmoslab.plans.ingest import INGEST_DM_PARTICLES_SQL, ingest_dm_particles
+from cosmoslab.plans.ingest import DM_COLUMNS, INGEST_DM_PARTICLES_SQL, ingest_dm_particles
 from cosmoslab.plans.projections import CURRENT_DM, scaled_particles
 from cosmoslab.session import scratch_path
+from cosmoslab.sources import regions
 from cosmoslab.sources.tables import read_table, snapshot_header
 from cosmoslab.sources.versions import saved
 
@@ -60,6 +63,18 @@ def halo_dynamics_catalog(spark: SparkSession, root: str, out_dir: str | None =
     return saved(found, out_dir or scratch_path(spark, "halo-dynamics"), "halo_dynamics")
 
 
+def particles_by_region(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store all particles by region of space and count them: one row per region of 10 cMpc/h a side.
+
+    ``sources.regions.particles_within`` reads a slab or cut-out of the store, and
+    ``add_deliveries`` there puts later deliveries into it.
+    """
+    box, out_dir = snapshot_header(spark, root).box_size, out_dir or scratch_path(spark, f"regions-{uuid.uuid4().hex}")
+    delivered = read_table(spark, root, "dm_particles").select("particle_id", *DM_COLUMNS, "written_at")
+    regions.add_deliveries(delivered, out_dir, box)
+    return regions.region_summary(regions.particles_within(spark, out_dir, delivered.schema, box), box)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 BOX = "(SELECT box_size FROM snap_headers WHERE snap = 99)"
@@ -91,6 +106,11 @@ GALAXY_CORRELATION_FUNCTION_SQL = (
     f"* (pow(r_hi, 3) - pow(r_lo, 3)) / pow({BOX} / 1000, 3) AS expected FROM e LEFT JOIN n USING (bin)) "
     "SELECT bin, r_lo, r_hi, n_pairs, expected, CASE WHEN expected > 0 THEN n_pairs / expected - 1 END AS xi FROM x")
 
+PARTICLES_BY_REGION_SQL = (
+    "WITH p AS (SELECT halo_id, " + ", ".join(f"{a} * 1e-3 AS {a}" for a in "xyz") + f" FROM ({INGEST_DM_PARTICLES_SQL})) SELECT "
+    + ", ".join(f"{q.bin_expr(a, 0.0, 210.0, 21)} AS {name}" for a, name in zip("xyz", "ijk")) + ", count(*) AS n_dm, count(halo_id) AS n_bound, "
+    + ", ".join(f"min({a}) AS {a}_min, max({a}) AS {a}_max" for a in "xyz") + " FROM p GROUP BY 1, 2, 3")
+
 MEMBERS_SQL = (
     f"SELECT h.*, p.vx::DOUBLE AS vx, p.vy::DOUBLE AS vy, p.vz::DOUBLE AS vz, "
     + ", ".join(f"{_wrapped(f'(p.{a} - h.c{a})')} AS o{a}" for a in "xyz")

@@ -51,9 +51,12 @@ def current_with_status(raw: DataFrame, key: str, box: float, table: str | None
     if table is not None:
         require_columns(raw, SCHEMAS[table], table)
     cols = [c for c in (columns or raw.columns) if c not in (key, "written_at")]
-    cur = latest_rows(raw, key, cols)
-    reason = invalid_reason(box)
-    return (cur.withColumn("reason", reason)
+    return with_status(latest_rows(raw, key, cols), box)
+
+
+def with_status(rows: DataFrame, box: float) -> DataFrame:
+    """``rows`` with ``status`` (clean or quarantine) and the ``reason`` for a quarantine."""
+    return (rows.withColumn("reason", invalid_reason(box))
             .withColumn("status", F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)))
 
 

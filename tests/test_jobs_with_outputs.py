@@ -76,9 +76,9 @@ def test_streams_go_on_where_they_stopped_and_equal_the_batch_jobs(spark):
         for stream, batch in jobs:
             got = stream(spark, root, f"{work}/{stream.__name__}", max_files_per_trigger=1)
             assert_frames_match(got.toPandas(), batch(spark, root).toPandas())
-    for stream, _ in jobs:  # each delivered row was logged once
-        assert spark.read.parquet(f"{work}/{stream.__name__}/log").count() == rows.count()
-    stored = ing.read_ingested(spark, f"{work}/stream_ingest_dm_particles/tables")
+    # Each delivered row was logged once.
+    assert spark.read.parquet(f"{work}/stream_slab_projection/log").count() == rows.count()
+    stored = streams.streamed_particles(spark, root, f"{work}/stream_ingest_dm_particles")
     assert ing.quarantined_rows(stored).count() + ing.clean_rows(stored).count() == rows.select("particle_id").distinct().count()
 
 

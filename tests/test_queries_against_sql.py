@@ -84,6 +84,8 @@ JOBS = [
     ("galaxy_correlation_function", structure.galaxy_correlation_function, structure.GALAXY_CORRELATION_FUNCTION_SQL),
     ("halo_density_profiles", structure.halo_density_profiles, structure.HALO_DENSITY_PROFILES_SQL),
     ("halo_dynamics_catalog", structure.halo_dynamics_catalog, structure.HALO_DYNAMICS_CATALOG_SQL),
+    ("particles_by_region", structure.particles_by_region, structure.PARTICLES_BY_REGION_SQL),
+    ("predict_stellar_mass", catalogs.predict_stellar_mass, catalogs.PREDICT_STELLAR_MASS_SQL),
     ("stream_file_arrivals", streams.stream_file_arrivals, streams.STREAM_FILE_ARRIVALS_SQL),
     ("stream_ingest_dm_particles", streams.stream_ingest_dm_particles, ingest.INGEST_DM_PARTICLES_SQL),
 ]
