@@ -7,7 +7,9 @@ choose alike, so they meet in a small node of some tree. Documents of crowded
 nodes, which may part while these branch, also go through many more trees. In a
 node all are compared by sketches, and its best pairs are confirmed on their full
 shingle sets. Where that leaves similar documents in separate groups, the node's
-documents are compared on the full sets, all with all, inside one task.
+documents are compared on the full sets, all with all. A node too large for one
+task is dealt over several, so that any two of its documents that are still in
+separate groups meet in one of them.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ HASHES = 128  # minwise values in a sketch, four bits of each
 CROWDED = 4  # trees in which a document's first node is crowded before it goes through the further trees
 CHOICES = 4  # sketch values that agree in a node of the further trees; a pair at 0.75 misses all 32 once in 700,000
 SMALL = 5  # documents of a node that are all compared at once
+COMPARED = 256  # documents whose sketches are compared with all others of a node at a time
 COLUMNS = 4096  # shingles whose documents are counted at a time
 SIMILARITY = 75  # per cent of the union that two sets must share
 DOUBT = 0.15  # how far a sketch may fall below the similarity: four standard deviations
@@ -174,9 +177,13 @@ def _still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches, roots = _sketch_rows(rows.column(4)), rows.column(3).to_numpy()
         apart = np.zeros(len(rows), dtype=bool)
         for a, n in zip(starts.tolist(), sizes.tolist()):
-            other = roots[a:a + n, None] != roots[None, a:a + n]
-            if other.any():
-                apart[a:a + n] = ((_promising(sketches[a:a + n]) > 0) & other).any(axis=1)
+            _, component, counts = np.unique(roots[a:a + n], return_inverse=True, return_counts=True)
+            few = np.flatnonzero(component != counts.argmax())  # the largest component is not compared with itself
+            for at in np.split(few, range(COMPARED, len(few), COMPARED)):
+                like = _likeness(sketches[a + at][:, None], sketches[None, a:a + n]) >= SIMILARITY / 100 - DOUBT
+                like &= component[at][:, None] != component[None]
+                apart[a + at] |= like.any(axis=1)
+                apart[a:a + n] |= like.any(axis=0)
         yield rows.select([0, 1, 2, 3]).filter(pa.array(apart))
 
 
@@ -219,15 +226,15 @@ def _true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def node_members(sets: DataFrame) -> DataFrame:
-    """(node, part, set_key): the documents that share a node.
+    """(node, part, parts, set_key, weight): the documents that share a node.
 
     ``sets`` has one row (set_key, weight, nodes, sketch) for each distinct set.
     Nodes that are still too large at the last depth, or in a further tree, hold
-    nearly equal sets; they are cut into parts, and the node's first set stands in
-    each, which links them.
+    nearly equal sets; they are cut into ``parts``, and the node's first set stands in
+    each, which links most of them. ``_meetings`` brings the others together.
     """
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.select("node", F.lit(0).alias("part"), "set_key")
+        return rows.select("node", F.lit(0).alias("part"), F.lit(1).alias("parts"), "set_key", "weight")
 
     def sizes(rows: DataFrame) -> DataFrame:
         return rows.groupBy("node").agg(F.sum("weight").alias("n"), F.count("*").alias("sets")).filter("sets > 1")
@@ -267,10 +274,30 @@ def _in_parts(rows: DataFrame) -> DataFrame:
     """Members of nodes of any size, from rows (node, set_key, weight)."""
     counts = rows.groupBy("node").agg(F.sum("weight").alias("n"), F.count("*").alias("sets"),
                                       F.min("set_key").alias("leader")).filter("sets > 1")
-    parts = F.ceil(F.col("n") / NODE).cast("int")
+    parts = F.ceil(F.col("n") / NODE).cast("int").alias("parts")
     part = F.when(F.col("set_key") == F.col("leader"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.hash("node", "set_key"), parts)))  # each node separates other pairs
-    return rows.join(counts, "node").select("node", F.explode(part).alias("part"), "set_key")
+    return rows.join(counts, "node").select("node", F.explode(part).alias("part"), parts, "set_key", "weight")
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """(node, part, set_key, root) in which any two rows of a node with different roots share a part.
+
+    ``rows`` has (node, set_key, weight, root). The node's largest component is cut
+    into slices, and so are all others together. Each slice of the others meets every
+    slice; those of the largest component do not meet each other.
+    """
+    roots = rows.groupBy("node", "root").agg(F.sum("weight").alias("n"))
+    nodes = (roots.groupBy("node").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots"))
+             .filter("roots > 1").select("node", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / NODE).alias("first"),
+                                         F.ceil((F.col("n") - F.col("main.n")) / NODE).alias("others")))
+    in_main, slices = F.col("root") == F.col("main"), F.col("first") + F.col("others")
+    place = F.xxhash64("set_key")
+    own = F.when(in_main, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "others"))
+    met = F.sequence(F.when(in_main, F.col("first")).otherwise(F.lit(0).cast("long")), slices - 1)
+    return (rows.join(nodes, "node").withColumns({"own": own, "slices": slices, "met": met})
+            .select("node", "set_key", "root", "own", "slices", F.explode("met").alias("met"))
+            .select("node", (F.least("own", "met") * F.col("slices") + F.greatest("own", "met")).alias("part"), "set_key", "root"))
 
 
 def _by_node(rows: DataFrame) -> DataFrame:
@@ -282,7 +309,7 @@ def linked_sets(sets: DataFrame, wanted_sets: Callable[[DataFrame], DataFrame])
 
     First the best pairs of each node are confirmed. Sets that still resemble one
     of another component in their node are then compared there, all with all, on
-    their full shingles.
+    their full shingles. In nodes cut into parts this goes for sets of all parts.
     """
     members = stored(node_members(sets), "members")
     sketches = sets.select("set_key", "sketch")
@@ -293,10 +320,14 @@ def linked_sets(sets: DataFrame, wanted_sets: Callable[[DataFrame], DataFrame])
     roots = stored(components(confirmed(pairs, wanted_sets(tested))), "roots")
 
     unfinished = best.filter("node is not null").select("node").distinct()
+    rows = members.join(unfinished, "node", "left_semi").filter("parts = 1").unionByName(
+        members.filter("parts > 1").withColumn("part", F.lit(0)).distinct())
     root = F.xxhash64(F.coalesce("root", "set_key")).alias("root")
-    rows = (members.join(unfinished, "node").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .join(sketches, "set_key").select("node", "part", "set_key", root, "sketch"))
-    apart = stored(_by_node(rows).mapInArrow(_still_apart, "node long, part int, set_key binary, root long"), "apart")
+    rows = stored(rows.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+                  .select("node", F.col("part").cast("long"), "parts", "set_key", "weight", root), "rooted")
+    rows = rows.filter("parts = 1").select("node", "part", "set_key", "root").unionByName(_meetings(rows.filter("parts > 1")))
+    rows = rows.join(sketches, "set_key").select("node", "part", "set_key", "root", "sketch")
+    apart = stored(_by_node(rows).mapInArrow(_still_apart, "node long, part long, set_key binary, root long"), "apart")
     if apart.isEmpty():
         return roots
     full = wanted_sets(apart.select("set_key").distinct())

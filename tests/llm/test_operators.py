@@ -132,6 +132,18 @@ def test_pairs_of_crowded_nodes_are_found(spark, monkeypatch):
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_pairs_in_separate_parts_of_a_node_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 2)  # so that nodes are cut into many parts
+    docs = {}
+    for i in range(100):  # a filled-in form, with a similarity of 0.70; 0.78 for the two that share two more words
+        words = prose(5, 204)
+        for k in range(7):
+            words[10 + 25 * k] = f"pair{i // 2}place{k}" if k < 2 else f"own{i}place{k}"
+        docs[i] = " ".join(words)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == _components_by_force(docs) == {i: i // 2 * 2 for i in docs}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51), (51, 50)], "u long, v long")
     assert {r.node: r.root for r in components.components(edges).collect()} == {
