@@ -31,7 +31,6 @@ TREES, DEPTH = 10, 5  # a pair of similarity 0.75 misses all first nodes once in
 NODE = 1000  # documents that a node may hold before it branches; very long ones count as several
 LONG = 4000  # shingles of a document that count as one more
 HASHES = 128  # minwise values in a sketch, four bits of each
-CROWDED = 4  # trees in which a document's first node is crowded before it goes through the further trees
 CHOICES = 4  # sketch values that agree in a node of the further trees; a pair at 0.75 misses all 32 once in 700,000
 SMALL = 5  # documents of a node that are all compared at once
 COMPARED = 256  # documents whose sketches are compared with all others of a node at a time
@@ -247,8 +246,7 @@ def node_members(sets: DataFrame) -> DataFrame:
     # Crowded nodes branch by the next chosen shingle, until none is left.
     crowded = stored(tops.join(counts.filter(F.col("n") > NODE).select("node"), "node"), "crowded")
     if not crowded.isEmpty():
-        often = crowded.groupBy("set_key").agg(F.count("*").alias("trees")).filter(F.col("trees") >= CROWDED)
-        members = members.unionByName(_in_parts(_further_nodes(sets.join(often.select("set_key"), "set_key"))))
+        members = members.unionByName(_in_parts(_further_nodes(sets.join(crowded.select("set_key").distinct(), "set_key"))))
     for depth in range(1, DEPTH):
         if crowded.isEmpty():
             break

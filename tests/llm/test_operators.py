@@ -144,6 +144,17 @@ def test_pairs_in_separate_parts_of_a_node_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == _components_by_force(docs) == {i: i // 2 * 2 for i in docs}
 
 
+def test_sets_that_share_one_crowded_node_meet_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 2)
+    size = near_duplicates.TREES * near_duplicates.DEPTH
+    rows = [(bytes([i]), 1, [7] + [100 * (i + 1) + k for k in range(1, size)], bytes([max(i, 1)]) * 64) for i in range(3)]
+    sets = spark.createDataFrame(rows, "set_key binary, weight int, nodes array<long>, sketch binary")
+    nodes = {}
+    for r in near_duplicates.node_members(sets).collect():
+        nodes.setdefault((r.node, r.part), set()).add(bytes(r.set_key))
+    assert {b"\0", b"\1"} in nodes.values()
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51), (51, 50)], "u long, v long")
     assert {r.node: r.root for r in components.components(edges).collect()} == {
