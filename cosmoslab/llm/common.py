@@ -15,6 +15,9 @@ from cosmoslab.session import scratch_path
 # Words are runs of anything but the six ASCII white-space characters.
 SPACES = r"[\x20\x09-\x0D]+"
 
+# Makes Spark remove a query's shuffle files when the query ends, not when the driver happens to collect garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``root``, as it is now."""
@@ -25,11 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then read files that survive lost executors, instead of
-    computing ``df`` again for each use.
+    computing ``df`` again for each use. Its shuffle files, which nothing reads
+    again, are freed as soon as it is written.
     """
     spark = df.sparkSession
     path = f"{scratch_path(spark, name)}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

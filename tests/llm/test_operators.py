@@ -1,10 +1,12 @@
 """Corpus operators against brute force, exact round trips and held-out labels. All texts are made up for the tests."""
 
+import glob
 import io
 import os
 import random
 import re
 import struct
+import tempfile
 import time
 import zipfile
 
@@ -12,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cosmoslab.llm import (archives, byte_bpe, components, decontamination, language_id, licenses, line_cleaning,
+from cosmoslab.llm import (archives, byte_bpe, common, components, decontamination, language_id, licenses, line_cleaning,
                            line_dedup, near_duplicates, personal_data, sharding)
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,6 +157,20 @@ def test_sets_that_share_one_crowded_node_meet_elsewhere(spark, monkeypatch):
     assert {b"\0", b"\1"} in nodes.values()
 
 
+def test_storing_a_table_frees_its_shuffle_files(spark):
+    local = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+
+    def files() -> set[str]:
+        return set(glob.glob(f"{os.environ.get('SPARK_LOCAL_DIRS', local)}/**/shuffle_*.data", recursive=True))
+
+    before = files()
+    table = common.stored(spark.range(1000).repartition(3, "id"), "numbers")
+    end = time.monotonic() + 10  # Spark removes them in the background
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert files() <= before and len(table.collect()) == 1000
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51), (51, 50)], "u long, v long")
     assert {r.node: r.root for r in components.components(edges).collect()} == {
