@@ -30,8 +30,8 @@ from cosmoslab.llm.shingles import shingle_sets
 TREES, DEPTH = 10, 5  # a pair of similarity 0.75 misses all first nodes once in a million
 NODE = 1000  # documents that a node may hold before it branches; very long ones count as several
 LONG = 4000  # shingles of a document that count as one more
-HASHES = 128  # minwise values in a sketch, four bits of each
-CHOICES = 4  # sketch values that agree in a node of the further trees; a pair at 0.75 misses all 32 once in 700,000
+HASHES = 144  # minwise values in a sketch, four bits of each to compare and four more to tell nodes apart
+CHOICES = 4  # sketch values that agree in a node of the further trees; a pair at 0.75 misses all 36 once in 900,000
 SMALL = 5  # documents of a node that are all compared at once
 COMPARED = 256  # documents whose sketches are compared with all others of a node at a time
 COLUMNS = 4096  # shingles whose documents are counted at a time
@@ -63,10 +63,10 @@ def _paths(least: np.ndarray) -> np.ndarray:
 
 
 def _sketches(least: np.ndarray) -> np.ndarray:
-    """Four bits of each minwise value, packed into 64-bit words."""
-    bits = (least ^ (least >> np.uint32(9)) ^ (least >> np.uint32(17))) & np.uint32(15)
-    nibbles = bits.astype(np.uint8).reshape(len(least), -1, 2)
-    return (nibbles[:, :, 0] | nibbles[:, :, 1] << 4).reshape(len(least), HASHES // 2)
+    """Four bits of each minwise value, packed into bytes, then four more of each."""
+    bits = (least ^ (least >> np.uint32(9)) ^ (least >> np.uint32(17))).astype(np.uint8)
+    nibbles = np.stack([bits & 15, bits >> 4], axis=1).reshape(len(least), HASHES, 2)
+    return nibbles[:, :, 0] | nibbles[:, :, 1] << 4
 
 
 def _set_key(shingles: np.ndarray) -> bytes | None:
@@ -261,11 +261,16 @@ def node_members(sets: DataFrame) -> DataFrame:
 
 
 def _further_nodes(sets: DataFrame) -> DataFrame:
-    """(node, set_key, weight) of more trees, each by ``CHOICES`` values of the sketch that no other tree uses."""
+    """(node, set_key, weight) of more trees, each by ``CHOICES`` values of the sketch that no other tree uses.
+
+    All eight bits of a value count: with four, unlike documents would share nodes
+    by chance, and ever more of them as crowded documents grow in number.
+    """
     size = CHOICES // 2  # bytes
     tree = F.explode(F.sequence(F.lit(0), F.lit(HASHES // CHOICES - 1))).alias("tree")
+    values = [F.substring("sketch", F.col("tree") * size + first, F.lit(size)) for first in (1, HASHES // 2 + 1)]
     return sets.select("set_key", "weight", "sketch", tree).select(
-        F.xxhash64("tree", F.substring("sketch", F.col("tree") * size + 1, F.lit(size))).alias("node"), "set_key", "weight")
+        F.xxhash64("tree", *values).alias("node"), "set_key", "weight")
 
 
 def _in_parts(rows: DataFrame) -> DataFrame:
@@ -279,9 +284,9 @@ def _in_parts(rows: DataFrame) -> DataFrame:
 
 
 def _meetings(rows: DataFrame) -> DataFrame:
-    """(node, part, set_key, root) in which any two rows of a node with different roots share a part.
+    """(node, part, set_key, root, sketch) in which any two rows of a node with different roots share a part.
 
-    ``rows`` has (node, set_key, weight, root). The node's largest component is cut
+    ``rows`` has (node, set_key, weight, root, sketch). The node's largest component is cut
     into slices, and so are all others together. Each slice of the others meets every
     slice; those of the largest component do not meet each other.
     """
@@ -294,8 +299,9 @@ def _meetings(rows: DataFrame) -> DataFrame:
     own = F.when(in_main, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "others"))
     met = F.sequence(F.when(in_main, F.col("first")).otherwise(F.lit(0).cast("long")), slices - 1)
     return (rows.join(nodes, "node").withColumns({"own": own, "slices": slices, "met": met})
-            .select("node", "set_key", "root", "own", "slices", F.explode("met").alias("met"))
-            .select("node", (F.least("own", "met") * F.col("slices") + F.greatest("own", "met")).alias("part"), "set_key", "root"))
+            .select("node", "set_key", "root", "sketch", "own", "slices", F.explode("met").alias("met"))
+            .select("node", (F.least("own", "met") * F.col("slices") + F.greatest("own", "met")).alias("part"),
+                    "set_key", "root", "sketch"))
 
 
 def _by_node(rows: DataFrame) -> DataFrame:
@@ -309,9 +315,9 @@ def linked_sets(sets: DataFrame, wanted_sets: Callable[[DataFrame], DataFrame])
     of another component in their node are then compared there, all with all, on
     their full shingles. In nodes cut into parts this goes for sets of all parts.
     """
-    members = stored(node_members(sets), "members")
-    sketches = sets.select("set_key", "sketch")
-    best = stored(_by_node(members.join(sketches, "set_key").select("node", "part", "set_key", "sketch"))
+    sketches = sets.select("set_key", F.substring("sketch", 1, HASHES // 2).alias("sketch"))
+    members = stored(node_members(sets).join(sketches, "set_key"), "members")
+    best = stored(_by_node(members.select("node", "part", "set_key", "sketch"))
                   .mapInArrow(_best_links, "u binary, v binary, node long"), "pairs")
     pairs = best.filter("u is not null").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     tested = pairs.select(F.explode(F.array("u", "v")).alias("set_key")).distinct()
@@ -319,12 +325,12 @@ def linked_sets(sets: DataFrame, wanted_sets: Callable[[DataFrame], DataFrame])
 
     unfinished = best.filter("node is not null").select("node").distinct()
     rows = members.join(unfinished, "node", "left_semi").filter("parts = 1").unionByName(
-        members.filter("parts > 1").withColumn("part", F.lit(0)).distinct())
+        members.filter("parts > 1").withColumn("part", F.lit(0)).dropDuplicates(["node", "set_key"]))
     root = F.xxhash64(F.coalesce("root", "set_key")).alias("root")
     rows = stored(rows.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-                  .select("node", F.col("part").cast("long"), "parts", "set_key", "weight", root), "rooted")
-    rows = rows.filter("parts = 1").select("node", "part", "set_key", "root").unionByName(_meetings(rows.filter("parts > 1")))
-    rows = rows.join(sketches, "set_key").select("node", "part", "set_key", "root", "sketch")
+                  .select("node", F.col("part").cast("long"), "parts", "set_key", "weight", root, "sketch"), "rooted")
+    rows = (rows.filter("parts = 1").select("node", "part", "set_key", "root", "sketch")
+            .unionByName(_meetings(rows.filter("parts > 1"))))
     apart = stored(_by_node(rows).mapInArrow(_still_apart, "node long, part long, set_key binary, root long"), "apart")
     if apart.isEmpty():
         return roots

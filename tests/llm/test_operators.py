@@ -10,6 +10,7 @@ import tempfile
 import time
 import zipfile
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -157,6 +158,16 @@ def test_sets_that_share_one_crowded_node_meet_elsewhere(spark, monkeypatch):
     assert {b"\0", b"\1"} in nodes.values()
 
 
+def test_unlike_sets_of_a_crowded_node_share_no_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 2)
+    size = near_duplicates.TREES * near_duplicates.DEPTH
+    least = np.random.default_rng(1).integers(0, 2**32, (400, near_duplicates.HASHES), dtype=np.uint32)
+    rows = [(i.to_bytes(2, "big"), 1, [7] + [100 * (i + 1) + k for k in range(1, size)], sketch.tobytes())
+            for i, sketch in enumerate(near_duplicates._sketches(least))]
+    sets = spark.createDataFrame(rows, "set_key binary, weight int, nodes array<long>, sketch binary")
+    assert near_duplicates.node_members(sets).count() == 0
+
+
 def test_storing_a_table_frees_its_shuffle_files(spark):
     local = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
 
